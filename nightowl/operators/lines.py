@@ -114,7 +114,7 @@ def with_time_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _pieces_with_bom_rule(dump_lines: DataFrame, keep) -> DataFrame:
+def _pieces_with_bom_rule(dump_lines: DataFrame, keep, piece_filter: Column | None = None) -> DataFrame:
     """Pieces passing ``keep`` (a function of a DataFrame with a ``line``
     column, returning the kept rows), de-duplicated, with the byte-order-mark
     rule applied. The filter runs before any shuffle.
@@ -125,6 +125,8 @@ def _pieces_with_bom_rule(dump_lines: DataFrame, keep) -> DataFrame:
     which cannot skew.
     """
     pieces = explode_pieces(dump_lines.select("file_id", "line_no", "line"))
+    if piece_filter is not None:
+        pieces = pieces.where(piece_filter)
     bom_led = (F.col("seq") == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
     plain = keep(pieces.where(~bom_led))
     bom_rows = pieces.where(bom_led).join(file_first_line_nos(dump_lines), ["file_id", "line_no"])
@@ -134,10 +136,12 @@ def _pieces_with_bom_rule(dump_lines: DataFrame, keep) -> DataFrame:
     return both.dropDuplicates(key).withColumn("seq", F.col("seq").cast("int"))
 
 
-def time_line_hours(dump_lines: DataFrame) -> DataFrame:
+def time_line_hours(dump_lines: DataFrame, piece_filter: Column | None = None) -> DataFrame:
     """Every counted time line: ``file_id, line_no, seq, time_line, hour, hour_bucket``.
 
     A line counts when it is a time line and its third token yields an hour.
+    ``piece_filter``, an optional predicate on ``file_id, line_no, seq``, drops
+    lines before anything is shuffled.
     """
 
     def keep(df: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ def time_line_hours(dump_lines: DataFrame) -> DataFrame:
             .select("file_id", "line_no", "seq", "time_line", "hour", "hour_bucket")
         )
 
-    return _pieces_with_bom_rule(dump_lines, keep)
+    return _pieces_with_bom_rule(dump_lines, keep, piece_filter)
 
 
 def rejected_time_lines(dump_lines: DataFrame) -> DataFrame:
