@@ -167,3 +167,104 @@ def keyword_posts_per_hour(rows, keyword="sleep") -> dict:
         if p and keyword.lower() in p[2]:
             c[label(p[3])] += 1
     return dict(c)
+
+
+def records_with_keys(rows):
+    """{(file_id, line_no, seq): [lines]} of every record."""
+    return {(f, ln, sq): rec for f, ln, sq, rec in all_records(rows)}
+
+
+def user_of(rec):
+    t = jtrim(rec[1])
+    if not t.startswith("U"):
+        return None
+    u = jtrim(t[1:])
+    return u or None
+
+
+def valid_posts(rows):
+    """[(key, time_line, user_line, content, hour, user)] of valid posts."""
+    out = []
+    for f, ln, sq, rec in all_records(rows):
+        p = post_of(rec)
+        if p:
+            out.append(((f, ln, sq), p[0], p[1], p[2], p[3], user_of(rec)))
+    return out
+
+
+ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+CLOCK = re.compile(r"([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?")
+
+
+def post_date(time_line):
+    import datetime
+
+    toks = java_split_ws(time_line)
+    if len(toks) < 2 or not ISO_DATE.fullmatch(toks[1]):
+        return None
+    try:
+        return datetime.date.fromisoformat(toks[1])
+    except ValueError:
+        return None
+
+
+def post_time(time_line):
+    import datetime
+
+    d = post_date(time_line)
+    toks = java_split_ws(time_line)
+    if d is None or len(toks) < 3:
+        return None
+    m = CLOCK.fullmatch(toks[2])
+    if not m:
+        return None
+    h, mi, s = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0)
+    if h > 23 or mi > 59 or s > 59:
+        return None
+    return datetime.datetime(d.year, d.month, d.day, h, mi, s)
+
+
+def sessions(user_times, gap_seconds=1800):
+    """{(user, start): (end, n)} from (user, datetime) pairs."""
+    by_user = defaultdict(list)
+    for u, t in user_times:
+        by_user[u].append(t)
+    out = {}
+    for u, ts in by_user.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if (t - prev).total_seconds() > gap_seconds:
+                out[(u, start)] = (prev, n)
+                start, n = t, 0
+            n += 1
+            prev = t
+        out[(u, start)] = (prev, n)
+    return out
+
+
+MENTION = re.compile(r"@([a-z0-9_]+)")
+
+
+def mentions(content):
+    return set(MENTION.findall(content))
+
+
+def components(edges):
+    """{node: least node of its component} by union-find."""
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            lo, hi = sorted([ra, rb], key=lambda s: s.encode("utf-8"))
+            parent[hi] = lo
+    return {x: find(x) for x in list(parent)}
