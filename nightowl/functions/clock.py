@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightowl.functions.text import tokens
+from nightowl.functions.text import leading_token
 
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK = r"\A([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
@@ -21,16 +21,14 @@ _CLOCK = r"\A([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 def post_date_of(time_line: Column) -> Column:
     """The POST DATE of a trimmed time line, or null."""
-    toks = tokens(time_line)
-    second = F.when(F.size(toks) >= 2, F.get(toks, 1))
+    second = leading_token(time_line, 2)
     parsed = F.try_to_date(second, "yyyy-MM-dd")
     return F.when(second.rlike(_ISO_DATE) & (F.substring(second, 1, 4) != "0000"), parsed)
 
 
 def post_time_of(time_line: Column) -> Column:
     """The POST TIME (TIMESTAMP_NTZ) of a trimmed time line, or null."""
-    toks = tokens(time_line)
-    third = F.when(F.size(toks) >= 3, F.get(toks, 2))
+    third = leading_token(time_line, 3)
     date = post_date_of(time_line)
     hh = F.regexp_extract(third, _CLOCK, 1).try_cast("int")
     mm = F.regexp_extract(third, _CLOCK, 2).try_cast("int")

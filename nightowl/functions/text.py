@@ -63,6 +63,22 @@ def tokens(trimmed: Column) -> Column:
     return F.split(trimmed, WHITESPACE_CLASS + "+", -1)
 
 
+# One character that is not Java regex whitespace.
+NON_WHITESPACE_CLASS = r"[^ \t\n\x0B\f\r]"
+
+
+def leading_token(trimmed: Column, n: int) -> Column:
+    """The n-th (1-based) whitespace token of already-trimmed text, or null
+    when it has fewer tokens.
+
+    Same result as ``tokens(trimmed)[n - 1]`` but the regex only reads the
+    first n tokens, so a long content line costs no more than a short one.
+    """
+    skip = f"(?:{NON_WHITESPACE_CLASS}+{WHITESPACE_CLASS}+){{{n - 1}}}" if n > 1 else ""
+    found = F.regexp_extract(trimmed, rf"\A{skip}({NON_WHITESPACE_CLASS}+)", 1)
+    return F.nullif(found, F.lit(""))
+
+
 def java_parse_int(text: Column) -> Column:
     """``Integer.parseInt`` semantics, null where Java would throw.
 

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from nightowl.functions.text import (
     BYTE_ORDER_MARK,
+    NON_WHITESPACE_CLASS,
     UNMATCHED_BY_DOT,
     WHITESPACE_CLASS,
     hour_label,
     java_parse_int,
     jtrim,
-    tokens,
+    leading_token,
 )
 
 LINE_KEY = ["file_id", "line_no", "seq"]
@@ -81,9 +82,16 @@ def split_lines(dump_lines: DataFrame) -> DataFrame:
 
 def time_line_pattern(trimmed: Column) -> Column:
     """A time line: 'T', one Java whitespace character, then anything but the
-    line separators U+0085, U+2028 and U+2029 (the Java regex ``T\\s+.*``)."""
-    return trimmed.rlike(
-        r"\AT" + WHITESPACE_CLASS + "[^" + UNMATCHED_BY_DOT + r"]*\z"
+    line separators U+0085, U+2028 and U+2029 (the Java regex ``T\\s+.*``),
+    with at least three whitespace tokens.
+
+    The lookahead checks for two more tokens after the tag, so the text is
+    never split; the cheap ``startswith`` runs first and rules out every line
+    that is not tagged 'T'.
+    """
+    ws, nws = WHITESPACE_CLASS, NON_WHITESPACE_CLASS
+    return trimmed.startswith("T") & trimmed.rlike(
+        rf"\AT(?={ws}+{nws}+{ws}+{nws})[^{UNMATCHED_BY_DOT}]*\z"
     )
 
 
@@ -91,9 +99,19 @@ def hour_of(trimmed: Column) -> Column:
     """Hour of a trimmed time line: the third whitespace token up to its first
     ':', parsed as a Java int; null when there is no third token or it does not
     parse. The tag is not checked here."""
-    toks = tokens(trimmed)
-    third = F.when(F.size(toks) >= 3, F.get(toks, 2))
-    return java_parse_int(F.substring_index(third, ":", 1))
+    return java_parse_int(F.substring_index(leading_token(trimmed, 3), ":", 1))
+
+
+def explode_non_null(expr: Column) -> Column:
+    """A generator column: one row holding ``expr`` when it is not null, no row
+    otherwise.
+
+    ``df.withColumn("x", expr).where("x is not null")`` makes the optimizer
+    push the filter below the projection, so an expensive ``expr`` is evaluated
+    twice per row (once to filter, once to project). A generator is a barrier
+    for that pushdown: ``expr`` is evaluated once and the filter is free.
+    """
+    return F.explode(F.filter(F.array(expr), lambda x: x.isNotNull()))
 
 
 def with_time_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -102,56 +120,88 @@ def with_time_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``hour`` is only set for lines that are time lines; ``hour_bucket`` only
     where ``hour`` is set.
     """
-    trimmed = jtrim(F.col(line_col))
     return (
-        lines.withColumn("time_line", trimmed)
-        .withColumn(
-            "is_time_line",
-            time_line_pattern(F.col("time_line")) & (F.size(tokens(F.col("time_line"))) >= 3),
-        )
+        lines.withColumn("time_line", jtrim(F.col(line_col)))
+        .withColumn("is_time_line", time_line_pattern(F.col("time_line")))
         .withColumn("hour", F.when(F.col("is_time_line"), hour_of(F.col("time_line"))))
         .withColumn("hour_bucket", F.when(F.col("hour").isNotNull(), hour_label(F.col("hour"))))
     )
 
 
-def _pieces_with_bom_rule(dump_lines: DataFrame, keep, piece_filter: Column | None = None) -> DataFrame:
-    """Pieces passing ``keep`` (a function of a DataFrame with a ``line``
-    column, returning the kept rows), de-duplicated, with the byte-order-mark
-    rule applied. The filter runs before any shuffle.
-
-    A piece starting with U+FEFF can only pass once the mark is removed, which
-    happens only on a file's first line; those few candidate rows are checked
-    against the per-file first line numbers with a join on (file_id, line_no),
-    which cannot skew.
+def _pieces_with_bom_rule(
+    dump_lines: DataFrame,
+    keep,
+    piece_filter: Column | None = None,
+) -> DataFrame:
+    """Pieces passing ``keep``, de-duplicated, with the byte-order-mark rule.
+
+    ``keep`` takes a DataFrame with ``file_id, line_no, seq, line, bom_led``
+    and returns the rows to keep (it may add and drop columns but keeps the
+    key and ``bom_led``). Every row is read once: a piece 0 that starts with
+    U+FEFF is judged with the mark removed and flagged ``bom_led``.
+
+    Kept rows are hash-partitioned by ``(file_id, line_no)`` once; that one
+    shuffle serves both the de-duplication (grouping by the finer key needs no
+    second exchange) and the join with each file's first line number, which
+    decides whether a flagged row really had its mark removed. A flagged row
+    that is not its file's first line keeps the mark, so it cannot start with
+    'T' and is dropped. The first-line table has one row per file; adaptive
+    execution broadcasts it when it is small.
     """
     pieces = explode_pieces(dump_lines.select("file_id", "line_no", "line"))
     if piece_filter is not None:
         pieces = pieces.where(piece_filter)
     bom_led = (F.col("seq") == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
-    plain = keep(pieces.where(~bom_led))
-    bom_rows = pieces.where(bom_led).join(file_first_line_nos(dump_lines), ["file_id", "line_no"])
-    bom_rows = keep(bom_rows.withColumn("line", F.substring("line", 2, 1 << 30)))
-    both = plain.unionByName(bom_rows)
-    key = ["file_id", "line_no", "seq"]
-    return both.dropDuplicates(key).withColumn("seq", F.col("seq").cast("int"))
+    pieces = pieces.select(
+        "file_id", "line_no", F.col("seq").cast("int").alias("seq"),
+        strip_bom(F.col("line"), bom_led).alias("line"),
+        bom_led.alias("bom_led"),
+    )
+    kept = keep(pieces).repartition("file_id", "line_no")
+    deduped = kept.dropDuplicates(LINE_KEY)
+    firsts = file_first_line_nos(dump_lines).withColumn("is_first", F.lit(True))
+    return (
+        deduped.join(firsts, ["file_id", "line_no"], "left")
+        .where(~F.col("bom_led") | F.col("is_first").isNotNull())
+        .drop("bom_led", "is_first")
+    )
 
 
-def time_line_hours(dump_lines: DataFrame, piece_filter: Column | None = None) -> DataFrame:
+def time_line_hours(
+    dump_lines: DataFrame,
+    piece_filter: Column | None = None,
+    keep_text: bool = True,
+    derived: dict[str, Column] | None = None,
+) -> DataFrame:
     """Every counted time line: ``file_id, line_no, seq, time_line, hour, hour_bucket``.
 
     A line counts when it is a time line and its third token yields an hour.
     ``piece_filter``, an optional predicate on ``file_id, line_no, seq``, drops
-    lines before anything is shuffled.
+    lines before anything is shuffled. With ``keep_text=False`` the trimmed
+    text is not returned, so only fixed-width columns cross the
+    de-duplicating shuffle. ``derived`` maps names to expressions over
+    ``time_line`` that are computed before the shuffle and returned (for
+    example the post date, so a date job shuffles 4 bytes instead of the text).
     """
+    derived = derived or {}
 
     def keep(df: DataFrame) -> DataFrame:
-        return (
-            with_time_fields(df)
-            .where(F.col("hour").isNotNull())
-            .select("file_id", "line_no", "seq", "time_line", "hour", "hour_bucket")
+        tagged = df.withColumn("time_line", jtrim(F.col("line"))).where(F.col("time_line").startswith("T"))
+        hour = F.when(time_line_pattern(F.col("time_line")), hour_of(F.col("time_line")))
+        timed = tagged.select(
+            "file_id", "line_no", "seq", "bom_led", "time_line", explode_non_null(hour).alias("hour")
         )
-
-    return _pieces_with_bom_rule(dump_lines, keep, piece_filter)
+        cols = ["file_id", "line_no", "seq", "hour", "bom_led"]
+        cols += [expr.alias(name) for name, expr in derived.items()]
+        if keep_text:
+            cols.append("time_line")
+        return timed.select(*cols)
+
+    out = _pieces_with_bom_rule(dump_lines, keep, piece_filter).withColumn(
+        "hour_bucket", hour_label(F.col("hour"))
+    )
+    front = ["file_id", "line_no", "seq"] + (["time_line"] if keep_text else [])
+    return out.select(*front, "hour", "hour_bucket", *derived.keys())
 
 
 def rejected_time_lines(dump_lines: DataFrame) -> DataFrame:
@@ -161,7 +211,7 @@ def rejected_time_lines(dump_lines: DataFrame) -> DataFrame:
     def keep(df: DataFrame) -> DataFrame:
         f = with_time_fields(df)
         return f.where(F.col("time_line").startswith("T") & F.col("hour").isNull()).select(
-            "file_id", "line_no", "seq", "line",
+            "file_id", "line_no", "seq", "line", "bom_led",
             F.when(F.col("is_time_line"), F.lit("hour")).otherwise(F.lit("pattern")).alias("reason"),
         )
 

@@ -28,7 +28,7 @@ from nightowl.sources import tables
 
 def hour_histogram(dump_lines: DataFrame) -> DataFrame:
     """``hour_bucket, n``: counted time lines per hour label, sorted."""
-    return sort_buckets(count_by_bucket(time_line_hours(dump_lines)))
+    return sort_buckets(count_by_bucket(time_line_hours(dump_lines, keep_text=False)))
 
 
 def keyword_hour_histogram(

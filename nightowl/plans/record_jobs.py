@@ -205,7 +205,7 @@ def dump_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.dump_lines(spark, folder)
     files = tables.dump_files(spark, folder).select("file_id").withColumn("in_manifest", F.lit(True))
     n_lines = split_lines(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    n_time = time_line_hours(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_time_lines"))
+    n_time = time_line_hours(lines, keep_text=False).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_time_lines"))
     cands = post_ops.post_candidates(lines)
     valid = F.col("tagged") & F.col("hour").isNotNull()
     n_recs = cands.groupBy("file_id").agg(
