@@ -12,21 +12,14 @@ After convergence every node points at the least node of its component.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightowl.session import shared_dir
+
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        folder = tempfile.mkdtemp(prefix="nightowl-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    shared_dir(df.sparkSession)
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:

@@ -148,20 +148,30 @@ def _pieces_with_bom_rule(
     'T' and is dropped. The first-line table has one row per file; adaptive
     execution broadcasts it when it is small.
     """
+    kept = keep(marked_pieces(dump_lines, piece_filter)).repartition("file_id", "line_no")
+    return resolve_marks(kept.dropDuplicates(LINE_KEY), file_first_line_nos(dump_lines))
+
+
+def marked_pieces(dump_lines: DataFrame, piece_filter: Column | None = None) -> DataFrame:
+    """``file_id, line_no, seq, line, bom_led``: every piece with a leading
+    U+FEFF of piece 0 removed and flagged, before de-duplication."""
     pieces = explode_pieces(dump_lines.select("file_id", "line_no", "line"))
     if piece_filter is not None:
         pieces = pieces.where(piece_filter)
     bom_led = (F.col("seq") == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
-    pieces = pieces.select(
+    return pieces.select(
         "file_id", "line_no", F.col("seq").cast("int").alias("seq"),
         strip_bom(F.col("line"), bom_led).alias("line"),
         bom_led.alias("bom_led"),
     )
-    kept = keep(pieces).repartition("file_id", "line_no")
-    deduped = kept.dropDuplicates(LINE_KEY)
-    firsts = file_first_line_nos(dump_lines).withColumn("is_first", F.lit(True))
+
+
+def resolve_marks(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Drop flagged rows that are not their file's first line (``firsts``:
+    ``file_id, line_no``), and the flag."""
+    firsts = firsts.select("file_id", "line_no").withColumn("is_first", F.lit(True))
     return (
-        deduped.join(firsts, ["file_id", "line_no"], "left")
+        rows.join(firsts, ["file_id", "line_no"], "left")
         .where(~F.col("bom_led") | F.col("is_first").isNotNull())
         .drop("bom_led", "is_first")
     )
@@ -183,6 +193,17 @@ def time_line_hours(
     ``time_line`` that are computed before the shuffle and returned (for
     example the post date, so a date job shuffles 4 bytes instead of the text).
     """
+    keep = time_line_keeper(keep_text, derived)
+    out = _pieces_with_bom_rule(dump_lines, keep, piece_filter).withColumn(
+        "hour_bucket", hour_label(F.col("hour"))
+    )
+    front = ["file_id", "line_no", "seq"] + (["time_line"] if keep_text else [])
+    return out.select(*front, "hour", "hour_bucket", *(derived or {}).keys())
+
+
+def time_line_keeper(keep_text: bool = True, derived: dict[str, Column] | None = None):
+    """The per-piece step of ``time_line_hours``: from marked pieces to
+    counted time lines with ``hour`` and ``bom_led`` (not yet de-duplicated)."""
     derived = derived or {}
 
     def keep(df: DataFrame) -> DataFrame:
@@ -197,22 +218,19 @@ def time_line_hours(
             cols.append("time_line")
         return timed.select(*cols)
 
-    out = _pieces_with_bom_rule(dump_lines, keep, piece_filter).withColumn(
-        "hour_bucket", hour_label(F.col("hour"))
-    )
-    front = ["file_id", "line_no", "seq"] + (["time_line"] if keep_text else [])
-    return out.select(*front, "hour", "hour_bucket", *derived.keys())
+    return keep
 
 
 def rejected_time_lines(dump_lines: DataFrame) -> DataFrame:
     """Lines that start with 'T' after trimming but are not counted as time
     lines, with ``reason`` 'pattern' (not a time line) or 'hour' (no hour)."""
+    return _pieces_with_bom_rule(dump_lines, rejected_line_keeper)
 
-    def keep(df: DataFrame) -> DataFrame:
-        f = with_time_fields(df)
-        return f.where(F.col("time_line").startswith("T") & F.col("hour").isNull()).select(
-            "file_id", "line_no", "seq", "line", "bom_led",
-            F.when(F.col("is_time_line"), F.lit("hour")).otherwise(F.lit("pattern")).alias("reason"),
-        )
 
-    return _pieces_with_bom_rule(dump_lines, keep)
+def rejected_line_keeper(df: DataFrame) -> DataFrame:
+    """The per-piece step of ``rejected_time_lines`` (not yet de-duplicated)."""
+    f = with_time_fields(df)
+    return f.where(F.col("time_line").startswith("T") & F.col("hour").isNull()).select(
+        "file_id", "line_no", "seq", "line", "bom_led",
+        F.when(F.col("is_time_line"), F.lit("hour")).otherwise(F.lit("pattern")).alias("reason"),
+    )
