@@ -33,21 +33,25 @@ line's position in it is ``i - E(i)``.
 
 *Distribution.* Lines are hash-partitioned by ``(file_id, chunk)`` where
 ``chunk = line_no div chunk_lines``, so no partition holds more than
-``chunk_lines`` line numbers of one file. Each prefix quantity is computed in
-two levels: a window inside the chunk, plus a carry from the earlier chunks
-of the same file, which comes from a small table with one row per chunk
-(a window over that table gives the carries). The carry tables are joined back
-on ``(file_id, chunk)``, which the lines are already partitioned by, so the
-lines are shuffled once. The result does not depend on ``chunk_lines``.
+``chunk_lines`` line numbers of one file. Each prefix quantity is a window
+inside the chunk plus a carry from the file's earlier chunks. The carries come
+from a narrow pass that shuffles only the line key and two flags (is it a 'W'
+line, is it blank) and folds each chunk into one summary row: its line and
+'W' counts, ``cw`` at its last non-'W' line, and the last line that ends a
+record, worked out for both parities the chunk's leading 'W' run can inherit.
+A window over those summary rows gives every chunk its carries. The full
+lines are then shuffled once, windowed inside their chunk and joined to the
+small chunk table on ``(file_id, chunk)``. The result does not depend on
+``chunk_lines``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightowl.functions.text import BYTE_ORDER_MARK, is_blank, jtrim
-from nightowl.operators.lines import explode_pieces
+from nightowl.operators.lines import file_first_line_nos, marked_pieces
 
 # Line numbers per chunk: bounds the rows one window partition sorts
 # (about 16 MB of typical dump text) while keeping the carry tables at one
@@ -68,30 +72,100 @@ def _earlier_chunks():
     return Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _chunk_of(line_no: str, chunk_lines: int):
+    return F.expr(f"{line_no} div {int(chunk_lines)}")
+
+
+def _deduplicated_chunk_pieces(dump_lines: DataFrame, chunk_lines: int, flags_only: bool) -> DataFrame:
+    """Pieces with ``chunk``, hash-partitioned by ``(file_id, chunk)`` and
+    de-duplicated there, with the byte-order-mark rule applied.
+
+    Pieces are cut before the shuffle; a piece 0 starting with U+FEFF is
+    stripped speculatively and flagged, and the flag is resolved after the
+    shuffle against the file's first line number (one row per file, joined on
+    ``(file_id, chunk)``). With ``flags_only`` the text is reduced to
+    ``is_w`` and ``blank`` before the shuffle.
+    """
+    pieces = marked_pieces(dump_lines).withColumn("chunk", _chunk_of("line_no", chunk_lines))
+    if flags_only:
+        pieces = pieces.select(
+            *_CHUNK, "line_no", "seq", "bom_led",
+            F.col("line").startswith("W").alias("is_w"), is_blank(F.col("line")).alias("blank"),
+        )
+    deduped = pieces.repartition(*_CHUNK).dropDuplicates(["file_id", "chunk", "line_no", "seq"])
+    firsts = file_first_line_nos(dump_lines).select(
+        "file_id", F.col("line_no").alias("first_line_no"), _chunk_of("line_no", chunk_lines).alias("chunk")
+    )
+    joined = deduped.join(firsts, _CHUNK, "left")
+    # A flagged piece that is not its file's first line keeps its mark.
+    keeps_mark = F.col("bom_led") & ~F.coalesce(F.col("line_no") == F.col("first_line_no"), F.lit(False))
+    if flags_only:
+        return joined.select(
+            *_CHUNK, "line_no", "seq",
+            (F.col("is_w") & ~keeps_mark).alias("is_w"), (F.col("blank") & ~keeps_mark).alias("blank"),
+        )
+    line = F.when(keeps_mark, F.concat(F.lit(BYTE_ORDER_MARK), F.col("line"))).otherwise(F.col("line"))
+    return joined.select(*_CHUNK, "line_no", "seq", line.alias("line"))
+
+
 def chunked_lines(dump_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """True lines (as in ``split_lines``) plus ``chunk``, hash-partitioned by
-    ``(file_id, chunk)``. Re-appended rows are dropped inside those partitions
-    and the byte-order mark is removed from each file's first line."""
-    chunk = F.expr(f"line_no div {int(chunk_lines)}")
-    rows = (
-        dump_lines.select("file_id", "line_no", "line")
-        .withColumn("chunk", chunk)
-        .repartition(*_CHUNK)
+    ``(file_id, chunk)``: ``file_id, chunk, line_no, seq, line``."""
+    return _deduplicated_chunk_pieces(dump_lines, chunk_lines, flags_only=False)
+
+
+def _local_positions(lines: DataFrame) -> DataFrame:
+    """Add ``lo`` (ordinal in the chunk), ``lcw`` ('W' lines so far, this one
+    included) and ``lbx`` (``lcw`` at the last earlier non-'W' line of the
+    chunk, null if none) to rows with ``is_w`` and ``blank``."""
+    w, upto, before = _chunk_windows()
+    a = lines.withColumn("lo", F.row_number().over(w) - 1).withColumn(
+        "lcw", F.sum(F.col("is_w").cast("long")).over(upto)
     )
-    firsts = (
-        dump_lines.groupBy("file_id")
-        .agg(F.min("line_no").alias("first_line_no"))
-        .withColumn("chunk", F.expr(f"first_line_no div {int(chunk_lines)}"))
+    return a.withColumn("lbx", F.max(F.when(~F.col("is_w"), F.col("lcw"))).over(before))
+
+
+def _closer(run) -> Column:
+    return F.when(F.col("is_w"), run % 2 == 0).otherwise(run % 2 == 1)
+
+
+def _chunk_carries(dump_lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """One row per chunk: ``file_id, chunk, line_off, parity, carried_e``.
+
+    ``line_off`` counts the file's lines before the chunk; ``parity`` is
+    ``(w_off - carried_bx) mod 2``, which decides closers in the chunk's
+    leading 'W' run (rows with null ``lbx``); ``carried_e`` is the ordinal of
+    the last record-ending line before the chunk (null if none).
+    """
+    a = _local_positions(_deduplicated_chunk_pieces(dump_lines, chunk_lines, flags_only=True))
+    lead = F.col("lbx").isNull()
+    summary = a.groupBy(*_CHUNK).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.col("is_w").cast("long")).alias("n_w"),
+        F.max(F.when(~F.col("is_w"), F.col("lcw"))).alias("last_non_w_cw"),
+        F.max(F.when(F.col("blank") | (~lead & _closer(F.col("lcw") - F.col("lbx"))), F.col("lo"))).alias("e_fixed"),
+        F.max(F.when(lead & _closer(F.col("lcw")), F.col("lo"))).alias("e_even"),
+        F.max(F.when(lead & _closer(F.col("lcw") + 1), F.col("lo"))).alias("e_odd"),
     )
-    rows = rows.join(firsts, _CHUNK, "left").dropDuplicates(["file_id", "chunk", "line_no"])
-    pieces = explode_pieces(rows)
-    is_first = (F.col("line_no") == F.col("first_line_no")) & (F.col("seq") == 0)
-    return pieces.select(
-        "file_id", "chunk", "line_no", F.col("seq").cast("int").alias("seq"),
-        F.when(is_first & F.col("line").startswith(BYTE_ORDER_MARK), F.substring("line", 2, 1 << 30))
-        .otherwise(F.col("line"))
-        .alias("line"),
+    earlier = _earlier_chunks()
+    chunks = (
+        summary.withColumn("line_off", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
+        .withColumn("w_off", F.coalesce(F.sum("n_w").over(earlier), F.lit(0)))
+        .withColumn(
+            "carried_bx",
+            F.coalesce(F.max(F.col("w_off") + F.col("last_non_w_cw")).over(earlier), F.lit(0)),
+        )
+        .withColumn("parity", F.pmod(F.col("w_off") - F.col("carried_bx"), F.lit(2)))
+        .withColumn(
+            "last_e",
+            F.col("line_off")
+            + F.greatest(
+                F.col("e_fixed"), F.when(F.col("parity") == 0, F.col("e_even")).otherwise(F.col("e_odd"))
+            ),
+        )
+        .withColumn("carried_e", F.max("last_e").over(earlier))
     )
+    return chunks.select(*_CHUNK, "line_off", "parity", "carried_e")
 
 
 def record_lines(dump_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -102,61 +176,24 @@ def record_lines(dump_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     1-based position of the line in its record. Rows stay partitioned by
     ``(file_id, chunk)``.
     """
-    w, upto, before = _chunk_windows()
-    earlier = _earlier_chunks()
-
+    _, _, before = _chunk_windows()
     lines = chunked_lines(dump_lines, chunk_lines)
-    is_w = F.col("line").startswith("W")
-    a = (
-        lines.withColumn("is_w", is_w)
-        .withColumn("blank", is_blank(F.col("line")))
-        .withColumn("lo", F.row_number().over(w) - 1)
-        .withColumn("lcw", F.sum(F.col("is_w").cast("long")).over(upto))
-    )
-    a = a.withColumn("lbx", F.max(F.when(~F.col("is_w"), F.col("lcw"))).over(before))
-
-    # Pass 1 carries: lines and 'W' lines before the chunk, and cw at the last
-    # non-'W' line before it.
-    first_carry = (
-        a.groupBy(*_CHUNK)
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.sum(F.col("is_w").cast("long")).alias("n_w"),
-            F.max(F.when(~F.col("is_w"), F.col("lcw"))).alias("last_non_w_cw"),
-        )
-        .withColumn("line_off", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-        .withColumn("w_off", F.coalesce(F.sum("n_w").over(earlier), F.lit(0)))
-        .withColumn(
-            "carried_bx",
-            F.coalesce(F.max(F.col("w_off") + F.col("last_non_w_cw")).over(earlier), F.lit(0)),
-        )
-        .select(*_CHUNK, "line_off", "w_off", "carried_bx")
+    a = _local_positions(
+        lines.withColumn("is_w", F.col("line").startswith("W")).withColumn("blank", is_blank(F.col("line")))
     )
-    run = (F.col("w_off") + F.col("lcw")) - F.coalesce(F.col("w_off") + F.col("lbx"), F.col("carried_bx"))
-    closer = F.when(F.col("is_w"), run % 2 == 0).otherwise(run % 2 == 1)
+    lead = F.col("lbx").isNull()
+    run = F.when(lead, F.col("parity") + F.col("lcw")).otherwise(F.col("lcw") - F.col("lbx"))
     b = (
-        a.join(first_carry, _CHUNK)
+        a.join(_chunk_carries(dump_lines, chunk_lines), _CHUNK)
         .withColumn("g", F.col("line_off") + F.col("lo"))
-        .withColumn("ends", F.col("blank") | closer)
+        .withColumn("ends", F.col("blank") | _closer(run))
         .withColumn("local_e", F.max(F.when(F.col("ends"), F.col("g"))).over(before))
     )
-
-    # Pass 2 carry: the last ending line before the chunk.
-    second_carry = (
-        b.groupBy(*_CHUNK)
-        .agg(F.max(F.when(F.col("ends"), F.col("g"))).alias("last_e"))
-        .withColumn("carried_e", F.max("last_e").over(earlier))
-        .select(*_CHUNK, "carried_e")
-    )
     e = F.coalesce(F.col("local_e"), F.col("carried_e"), F.lit(-1))
-    return (
-        b.where(~F.col("blank"))
-        .join(second_carry, _CHUNK)
-        .select(
-            "file_id", "chunk", "line_no", "seq", "line",
-            (e + 1).alias("rec"),
-            (F.col("g") - e).cast("int").alias("pos"),
-        )
+    return b.where(~F.col("blank")).select(
+        "file_id", "chunk", "line_no", "seq", "line",
+        (e + 1).alias("rec"),
+        (F.col("g") - e).cast("int").alias("pos"),
     )
 
 
