@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightowl.functions.text import ASCII_VALUES, NON_ASCII_DIGITS
 from nightowl.operators.histogram import count_by_bucket, sort_buckets, write_report
 from nightowl.operators.lines import time_line_hours
 from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword, valid_posts
@@ -61,3 +62,58 @@ def save_keyword_posts_per_hour(
     """Read a dump-lines table and write the keyword-posts-per-hour report to ``output``."""
     lines = spark.read.schema(tables.DUMP_LINES_SCHEMA).parquet(lines_path)
     write_report(keyword_hour_histogram(lines, keyword), output)
+
+
+def _duckdb_chars(text: str) -> str:
+    """A DuckDB expression for ``text`` built from ``chr()`` calls, so control
+    and non-ASCII characters need no escaping in the SQL text."""
+    return " || ".join(f"chr({ord(c)})" for c in text)
+
+
+_WS = r"[ \t\n\x0B\f\r]"
+_NON_WS = r"[^ \t\n\x0B\f\r]"
+
+# posts_per_hour stated in DuckDB SQL over a ``dump_lines`` view, as an
+# independent statement of the line and time-line rules for tests.
+POSTS_PER_HOUR_SQL = rf"""
+WITH raw AS (
+    SELECT DISTINCT ON (file_id, line_no) file_id, line_no, line FROM dump_lines
+),
+firsts AS (
+    SELECT file_id, min(line_no) AS first_line_no FROM dump_lines GROUP BY file_id
+),
+parts AS (
+    SELECT file_id, line_no,
+           CASE WHEN line = '' THEN ['']
+                WHEN suffix(line, chr(13)) THEN list_slice(string_split(line, chr(13)), 1, len(string_split(line, chr(13))) - 1)
+                ELSE string_split(line, chr(13)) END AS pieces
+    FROM raw
+),
+lines AS (
+    SELECT p.file_id, p.line_no,
+           unnest(generate_series(0, len(p.pieces) - 1)) AS seq,
+           unnest(p.pieces) AS piece
+    FROM parts p
+),
+clean AS (
+    SELECT l.file_id, l.line_no, l.seq,
+           trim(CASE WHEN l.seq = 0 AND l.line_no = f.first_line_no AND starts_with(l.piece, chr(65279))
+                     THEN substr(l.piece, 2) ELSE l.piece END,
+                {_duckdb_chars("".join(chr(c) for c in range(0x21)))}) AS t
+    FROM lines l JOIN firsts f USING (file_id)
+),
+timed AS (
+    SELECT t, translate(regexp_extract(t, '^T{_WS}+{_NON_WS}+{_WS}+([^ \t\n\x0B\f\r:]*)', 1),
+                        {_duckdb_chars(NON_ASCII_DIGITS)}, '{ASCII_VALUES}') AS token
+    FROM clean
+    WHERE regexp_matches(t, '^T{_WS}+{_NON_WS}+{_WS}+{_NON_WS}')
+      AND NOT regexp_matches(t, '[\x{{85}}\x{{2028}}\x{{2029}}]')
+),
+hours AS (
+    SELECT CASE WHEN regexp_full_match(token, '[+-]?[0-9]+') THEN TRY_CAST(token AS INTEGER) END AS hour
+    FROM timed
+)
+SELECT printf('%02d:00 - %02d:59', hour, hour) AS hour_bucket, count(*) AS n
+FROM hours WHERE hour IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""

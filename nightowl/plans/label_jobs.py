@@ -107,3 +107,24 @@ def watch_keyword_label_precision(spark: SparkSession, folder: str) -> DataFrame
         .withColumn("precision", F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))))
         .withColumn("recall", F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))))
     )
+
+
+# label_majority_vote stated in DuckDB SQL over a ``post_labels`` view.
+LABEL_MAJORITY_VOTE_SQL = """
+SELECT file_id, line_no,
+       CASE WHEN count_if(about_sleep) > count_if(NOT about_sleep) THEN true
+            WHEN count_if(NOT about_sleep) > count_if(about_sleep) THEN false END AS gold,
+       count(*) AS n_labels
+FROM post_labels WHERE about_sleep IS NOT NULL
+GROUP BY file_id, line_no
+"""
+
+# label_conflicts stated in DuckDB SQL over a ``post_labels`` view.
+LABEL_CONFLICTS_SQL = """
+SELECT file_id, line_no,
+       count_if(about_sleep) AS n_true, count_if(NOT about_sleep) AS n_false,
+       list_sort(list_distinct(list(annotator))) AS annotators
+FROM post_labels WHERE about_sleep IS NOT NULL
+GROUP BY file_id, line_no
+HAVING count_if(about_sleep) > 0 AND count_if(NOT about_sleep) > 0
+"""
