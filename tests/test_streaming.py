@@ -142,3 +142,26 @@ def test_stream_quarantine_in_batches(spark, odd_dir, odd_tables, tmp_path):
     got = line_streams.stream_rejected_lines_quarantine(spark, arriving, str(tmp_path / "state"), max_files_per_trigger=1)
     want = rejected_time_lines(spark.read.parquet(table_path(odd_dir, "dump_lines")))
     assert rows_of(got) == rows_of(want)
+
+
+def test_stream_keyword_posts_per_hour_with_files_spread_over_batches(spark, odd_dir, odd_tables, tmp_path):
+    lines, _ = odd_tables
+    arriving = str(tmp_path / "lines")
+    state = str(tmp_path / "state")
+    split_lines_table(lines, arriving, 3)
+    line_streams.stream_keyword_posts_per_hour(spark, arriving, state, max_files_per_trigger=1)
+    got = line_streams.stream_keyword_posts_per_hour(spark, arriving, state, max_files_per_trigger=1)
+    assert rows_of(got) == rows_of(hourly.keyword_posts_per_hour(spark, odd_dir))
+
+
+def test_stream_watch_keyword_counts(spark, odd_dir, odd_tables, tmp_path):
+    from nightowl.plans.label_jobs import watch_keyword_posts_per_hour
+    from nightowl.sources import tables
+
+    lines, _ = odd_tables
+    arriving = str(tmp_path / "lines")
+    split_lines_table(lines, arriving, 2)
+    got = line_streams.stream_watch_keyword_counts(
+        spark, arriving, tables.watch_keywords(spark, odd_dir), str(tmp_path / "state"), max_files_per_trigger=1
+    )
+    assert rows_of(got) == rows_of(watch_keyword_posts_per_hour(spark, odd_dir))
