@@ -21,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightowl.functions.clock import post_date_of
+from nightowl.functions.clock import post_date_of, post_time_of
 from nightowl.operators.histogram import count_by, count_by_bucket
 from nightowl.operators.lines import time_line_hours
 from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword, valid_posts
@@ -352,3 +352,76 @@ def keyword_alerts(spark: SparkSession, state: str) -> DataFrame:
     totals = read_batches(spark, p["counts"], DATE_HOUR_SCHEMA).groupBy("post_date", "hour").agg(F.sum("n").alias("n"))
     alerts = read_batches(spark, p["alerts"], ALERT_SCHEMA).drop("batch")
     return alerts.join(totals, ["post_date", "hour"]).select("post_date", "hour", "n", "alert_landed_at")
+
+
+OPEN_POSTS_SCHEMA = "user STRING, ts TIMESTAMP_NTZ"
+SESSIONS_SCHEMA = "user STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_posts BIGINT"
+LATE_POST_DAYS = 2
+
+
+def on_time_user_posts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``user, ts`` of valid posts with a user and a POST TIME whose file
+    landed at most 2 days after the post."""
+    from nightowl.plans.user_jobs import user_posts
+
+    posts = user_posts(lines).select("file_id", "user", post_time_of(F.col("time_line")).alias("ts"))
+    return (
+        posts.where(F.col("ts").isNotNull())
+        .join(files.select("file_id", "landed_at"), "file_id")
+        .where(F.col("landed_at") <= F.col("ts") + F.expr(f"INTERVAL {LATE_POST_DAYS} DAYS"))
+        .select("user", "ts")
+    )
+
+
+def stream_user_sessions(
+    spark: SparkSession,
+    dump_lines_path: str,
+    dump_files_path: str,
+    state: str,
+    gap_minutes: int = 30,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """User sessions over posts that landed in time, each closed session
+    emitted once; returns emitted sessions plus the still-open ones.
+
+    Files land in time order, so after a batch no later post can be older than
+    the newest landing time minus 2 days (the watermark). A session whose end
+    plus the gap lies before the watermark can never grow: it is appended to
+    the ``sessions`` store and its posts are forgotten. Only the posts of open
+    sessions are kept (``open`` store, one version per batch), so the state
+    holds about two days of posts, not the history.
+    """
+    from nightowl.plans.user_jobs import sessions
+
+    p = _paths(state)
+    open_store = os.path.join(state, "open")
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("file_id", "landed_at").dropDuplicates(["file_id"])
+        new_posts = on_time_user_posts(lines_of(read_lines(spark, dump_lines_path), files), files)
+        seen = read_batches(spark, p["files"], FILES_SCHEMA, before=batch_id).select("landed_at")
+        seen_until = seen.unionByName(files.select("landed_at")).agg(F.max("landed_at")).first()[0]
+        posts = read_latest(spark, open_store, OPEN_POSTS_SCHEMA, before=batch_id).unionByName(new_posts)
+        found = sessions(posts, gap_minutes)
+        if seen_until is None:
+            closed = found.where(F.lit(False))
+        else:
+            watermark = F.lit(seen_until) - F.expr(f"INTERVAL {LATE_POST_DAYS} DAYS")
+            closed = found.where(F.col("session_end") + gap < watermark)
+        # Closing is monotone in time, so a user's open posts are those after
+        # the end of the user's last closed session.
+        last_closed = closed.groupBy("user").agg(F.max("session_end").alias("closed_until"))
+        still_open = (
+            posts.join(last_closed, "user", "left")
+            .where(F.col("closed_until").isNull() | (F.col("ts") > F.col("closed_until")))
+            .select("user", "ts")
+        )
+        write_batch(closed, p["counts"], batch_id)
+        write_batch(still_open, open_store, batch_id)
+        write_batch(files, p["files"], batch_id)
+
+    run_available(manifest_stream(spark, dump_files_path, max_files_per_trigger), p["checkpoint"], handle)
+    emitted = read_batches(spark, p["counts"], SESSIONS_SCHEMA).drop("batch")
+    current = sessions(read_latest(spark, open_store, OPEN_POSTS_SCHEMA), gap_minutes)
+    return emitted.unionByName(current)

@@ -89,3 +89,13 @@ def test_posts_per_user_hour(spark, odd_dir, odd_rows):
         (user, bf.label(hour)) for _, _, _, _, hour, user in bf.valid_posts(odd_rows) if user is not None
     )
     assert got == dict(want)
+
+
+def test_user_sessions(spark, odd_dir, odd_rows):
+    got = {(r.user, r.session_start): (r.session_end, r.n_posts) for r in user_jobs.user_sessions(spark, odd_dir).collect()}
+    pairs = []
+    for _, time_line, _, _, _, user in bf.valid_posts(odd_rows):
+        t = bf.post_time(time_line)
+        if user is not None and t is not None:
+            pairs.append((user, t))
+    assert got == bf.sessions(pairs)

@@ -38,6 +38,9 @@ def land_manifest_in_parts(files: pa.Table, folder: str, parts: int) -> list[str
     for i in range(parts):
         p = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(files.slice(i * step, step), p)
+        # The stream takes new files in modification-time order, which for a
+        # manifest appended as files land is landing order.
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(p)
     return paths
 
@@ -121,7 +124,9 @@ def split_lines_table(lines: pa.Table, folder: str, parts: int) -> None:
     lines = lines.take(order)
     step = -(-n // parts)
     for i in range(parts):
-        pq.write_table(lines.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+        p = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(lines.slice(i * step, step), p)
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def test_stream_posts_per_hour_in_batches_with_restart(spark, odd_dir, odd_tables, tmp_path):
@@ -165,3 +170,18 @@ def test_stream_watch_keyword_counts(spark, odd_dir, odd_tables, tmp_path):
         spark, arriving, tables.watch_keywords(spark, odd_dir), str(tmp_path / "state"), max_files_per_trigger=1
     )
     assert rows_of(got) == rows_of(watch_keyword_posts_per_hour(spark, odd_dir))
+
+
+def test_stream_user_sessions_equal_batch_sessions_of_on_time_posts(spark, odd_dir, odd_tables, tmp_path):
+    from nightowl.plans.user_jobs import sessions
+
+    _, files = odd_tables
+    manifest = str(tmp_path / "manifest")
+    lines_path = table_path(odd_dir, "dump_lines")
+    land_manifest_in_parts(files, manifest, 4)
+    got = landed_files.stream_user_sessions(
+        spark, lines_path, manifest, str(tmp_path / "state"), max_files_per_trigger=1
+    )
+    listed = spark.read.parquet(manifest)
+    posts = landed_files.on_time_user_posts(listed_lines(spark, lines_path, manifest), listed)
+    assert rows_of(got) == rows_of(sessions(posts))
