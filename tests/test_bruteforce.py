@@ -99,3 +99,77 @@ def test_user_sessions(spark, odd_dir, odd_rows):
         if user is not None and t is not None:
             pairs.append((user, t))
     assert got == bf.sessions(pairs)
+
+
+def _posts(odd_rows):
+    return bf.valid_posts(odd_rows)
+
+
+def test_active_users_per_hour(spark, odd_dir, odd_rows):
+    got = {r.hour_bucket: (r.n_users, r.n_posts) for r in user_jobs.active_users_per_hour(spark, odd_dir).collect()}
+    users, posts = {}, Counter()
+    for _, _, _, _, hour, user in _posts(odd_rows):
+        if user is not None:
+            users.setdefault(bf.label(hour), set()).add(user)
+            posts[bf.label(hour)] += 1
+    assert got == {b: (len(u), posts[b]) for b, u in users.items()}
+
+
+def test_keyword_posts_per_user(spark, odd_dir, odd_rows):
+    got = {r.user: (r.n_posts, r.n_keyword) for r in user_jobs.keyword_posts_per_user(spark, odd_dir).collect()}
+    want = {}
+    for _, _, _, content, _, user in _posts(odd_rows):
+        if user is not None:
+            n, k = want.get(user, (0, 0))
+            want[user] = (n + 1, k + ("sleep" in content))
+    assert got == want
+
+
+def test_peak_hour_per_user(spark, odd_dir, odd_rows):
+    got = {r.user: (r.hour_bucket, r.n_peak, r.n_posts) for r in user_jobs.peak_hour_per_user(spark, odd_dir).collect()}
+    per = {}
+    for _, _, _, _, hour, user in _posts(odd_rows):
+        if user is not None:
+            per.setdefault(user, Counter())[bf.label(hour)] += 1
+    want = {}
+    for user, c in per.items():
+        label = min(c, key=lambda b: (-c[b], b.encode("utf-8")))
+        want[user] = (label, c[label], sum(c.values()))
+    assert got == want
+
+
+def test_top_mentioned_handles(spark, odd_dir, odd_rows):
+    from nightowl.plans import text_jobs
+
+    got = [(r.rank, r.handle, r.n_posts) for r in text_jobs.top_mentioned_handles(spark, odd_dir).orderBy("rank").collect()]
+    c = Counter()
+    for _, _, _, content, _, _ in _posts(odd_rows):
+        for h in bf.mentions(content):
+            c[h] += 1
+    ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:20]
+    assert got == [(i + 1, h, n) for i, (h, n) in enumerate(ranked)]
+
+
+def test_mention_graph_components(spark, odd_dir, odd_rows):
+    from nightowl.plans import text_jobs
+
+    got = {r.node: (r.component, r.component_size) for r in text_jobs.mention_graph_components(spark, odd_dir).collect()}
+    edges = []
+    for _, _, _, content, _, user in _posts(odd_rows):
+        if user is None:
+            continue
+        u = user.lower()
+        edges += [(u, h) for h in bf.mentions(content) if h != u]
+    root = bf.components(edges)
+    sizes = Counter(root.values())
+    assert got == {n: (r, sizes[r]) for n, r in root.items() if sizes[r] >= 2}
+
+
+def test_deduplicated_posts_per_hour(spark, odd_dir, odd_rows):
+    from nightowl.plans import record_jobs as rj
+
+    got = {r.hour_bucket: r.n for r in rj.deduplicated_posts_per_hour(spark, odd_dir).collect()}
+    distinct = {}
+    for _, time_line, user_line, content, hour, _ in _posts(odd_rows):
+        distinct.setdefault(bf.label(hour), set()).add((time_line, user_line, content))
+    assert got == {b: len(s) for b, s in distinct.items()}
