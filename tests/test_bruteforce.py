@@ -173,3 +173,57 @@ def test_deduplicated_posts_per_hour(spark, odd_dir, odd_rows):
     for _, time_line, user_line, content, hour, _ in _posts(odd_rows):
         distinct.setdefault(bf.label(hour), set()).add((time_line, user_line, content))
     assert got == {b: len(s) for b, s in distinct.items()}
+
+
+def test_daily_first_last_post_per_user(spark, odd_dir, odd_rows):
+    got = {
+        (r.user, r.post_date): (r.first_hour, r.last_hour, r.n_posts)
+        for r in user_jobs.daily_first_last_post_per_user(spark, odd_dir).collect()
+    }
+    want = {}
+    for _, time_line, _, _, hour, user in _posts(odd_rows):
+        d = bf.post_date(time_line)
+        if user is None or d is None or not 0 <= hour <= 23:
+            continue
+        lo, hi, n = want.get((user, d), (hour, hour, 0))
+        want[(user, d)] = (min(lo, hour), max(hi, hour), n + 1)
+    assert got == want
+
+
+def test_new_users_per_date(spark, odd_dir, odd_rows):
+    got = {r.post_date: (r.n_users, r.n_new_users) for r in user_jobs.new_users_per_date(spark, odd_dir).collect()}
+    by_date, first = {}, {}
+    for _, time_line, _, _, _, user in _posts(odd_rows):
+        d = bf.post_date(time_line)
+        if user is None or d is None:
+            continue
+        by_date.setdefault(d, set()).add(user)
+        first[user] = min(first.get(user, d), d)
+    new = Counter(first.values())
+    assert got == {d: (len(u), new[d]) for d, u in by_date.items()}
+
+
+def test_keyword_share_per_hour(spark, odd_dir, odd_rows):
+    from nightowl.plans import record_jobs as rj
+
+    got = {r.hour_bucket: (r.n_posts, r.n_keyword, r.share) for r in rj.keyword_share_per_hour(spark, odd_dir).collect()}
+    n, k = Counter(), Counter()
+    for _, _, _, content, hour, _ in _posts(odd_rows):
+        n[bf.label(hour)] += 1
+        k[bf.label(hour)] += "sleep" in content
+    assert got == {b: (n[b], k[b], k[b] / n[b]) for b in n}
+
+
+def test_cross_file_duplicate_posts(spark, odd_dir, odd_rows):
+    from nightowl.plans import record_jobs as rj
+
+    got = {
+        (r.time_line, r.user_line, r.content): (r.n_files, r.n_copies)
+        for r in rj.cross_file_duplicate_posts(spark, odd_dir).collect()
+    }
+    files, copies = {}, Counter()
+    for (file_id, _, _), time_line, user_line, content, _, _ in _posts(odd_rows):
+        key = (time_line, user_line, content)
+        files.setdefault(key, set()).add(file_id)
+        copies[key] += 1
+    assert got == {key: (len(f), copies[key]) for key, f in files.items() if len(f) >= 2}
