@@ -22,6 +22,19 @@ from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword, post_can
 from nightowl.session import fresh_dir
 from nightowl.sources import tables
 
+# Write tasks per output folder: a date holding a large share of all rows is
+# written by this many tasks instead of one.
+TASKS_PER_FOLDER = 16
+
+
+def spread_for_write(df: DataFrame, folder_col: str, *key_cols: str) -> DataFrame:
+    """Partition rows for a ``partitionBy(folder_col)`` write: by the folder
+    value plus a hash of the row key, so each folder gets at most
+    ``TASKS_PER_FOLDER`` files and no folder is written by a single task."""
+    salt = F.pmod(F.xxhash64(*key_cols), F.lit(TASKS_PER_FOLDER))
+    return df.repartition(folder_col, salt)
+
+
 EXPORT_COLUMNS = ["file_id", "line_no", "seq", "path", "post_date", "hour", "user", "time_line", "content"]
 
 
@@ -55,7 +68,8 @@ def write_keyword_posts_export(posts: DataFrame, output: str, keyword: str) -> s
     """Write the export for ``keyword`` partitioned by post date, replacing
     that keyword's earlier export (and only it). Returns its folder."""
     folder = export_folder(output, keyword)
-    posts.repartition("post_date").write.mode("overwrite").partitionBy("post_date").parquet(folder)
+    spread = spread_for_write(posts, "post_date", "file_id", "line_no", "seq")
+    spread.write.mode("overwrite").partitionBy("post_date").parquet(folder)
     return folder
 
 
@@ -90,7 +104,8 @@ def compact_dump_lines(spark: SparkSession, dump_lines: DataFrame, dump_files: D
         incoming = incoming.join(stored.join(touched, "file_id", "left_semi"), LINE_KEY, "left_anti")
     except AnalysisException:
         pass
-    incoming.repartition("landed_date").write.mode("append").partitionBy("landed_date").parquet(store)
+    spread = spread_for_write(incoming, "landed_date", "file_id", "line_no", "seq")
+    spread.write.mode("append").partitionBy("landed_date").parquet(store)
     return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
 
 
