@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -227,3 +228,37 @@ def test_cross_file_duplicate_posts(spark, odd_dir, odd_rows):
         files.setdefault(key, set()).add(file_id)
         copies[key] += 1
     assert got == {key: (len(f), copies[key]) for key, f in files.items() if len(f) >= 2}
+
+
+def test_approx_post_length_quantiles_rank_error(spark, odd_dir, odd_rows):
+    from nightowl.plans import text_jobs
+
+    rows = text_jobs.approx_post_length_quantiles_per_hour(spark, odd_dir).collect()
+    lengths = {}
+    for _, _, _, content, hour, _ in _posts(odd_rows):
+        lengths.setdefault(bf.label(hour), []).append(len(content))
+    assert {r.hour_bucket: r.n_posts for r in rows} == {b: len(v) for b, v in lengths.items()}
+    for r in rows:
+        vals = lengths[r.hour_bucket]
+        n = len(vals)
+        for q, est in ((0.5, r.p50_est), (0.9, r.p90_est)):
+            assert est in vals
+            assert sum(v < est for v in vals) / n <= q + 0.01
+            assert sum(v <= est for v in vals) / n >= q - 0.01
+
+
+def test_approx_top_terms_per_hour(spark, odd_dir, odd_rows):
+    from nightowl.plans import text_jobs
+
+    got = {(r.hour_bucket, r.term): r.n_est for r in text_jobs.approx_top_terms_per_hour(spark, odd_dir).collect()}
+    counts = {}
+    for _, _, _, content, hour, _ in _posts(odd_rows):
+        c = counts.setdefault(bf.label(hour), Counter())
+        c.update(t for t in re.split(r"[\x00-\x20]+", content) if t)
+    for label, c in counts.items():
+        total = sum(c.values())
+        for term, n in c.items():
+            if n >= 0.01 * total:
+                assert abs(got[(label, term)] - n) <= 0.05 * n
+            if n < 0.005 * total:
+                assert (label, term) not in got
