@@ -262,3 +262,65 @@ def test_approx_top_terms_per_hour(spark, odd_dir, odd_rows):
                 assert abs(got[(label, term)] - n) <= 0.05 * n
             if n < 0.005 * total:
                 assert (label, term) not in got
+
+
+def test_rejected_records(spark, odd_dir, odd_rows):
+    from nightowl.plans import record_jobs as rj
+
+    got = {(r.file_id, r.line_no, r.seq): (r.reason, r.record) for r in rj.rejected_records(spark, odd_dir).collect()}
+    want = {}
+    for f, ln, sq, rec in bf.all_records(odd_rows):
+        if len(rec) < 3:
+            reason = "short"
+        elif not (bf.jtrim(rec[0]).startswith("T") and bf.jtrim(rec[2]).startswith("W")):
+            reason = "tags"
+        elif bf.hour_of(bf.jtrim(rec[0])) is None:
+            reason = "hour"
+        else:
+            continue
+        want[(f, ln, sq)] = (reason, "".join(x + "\n" for x in rec))
+    assert got == want
+
+
+def test_out_of_range_hours(spark, odd_dir, odd_rows):
+    got = {r.hour: r.n for r in line_jobs.out_of_range_hours(spark, odd_dir).collect()}
+    want = Counter()
+    for _, lines in bf.true_lines(odd_rows).items():
+        for _, _, line in lines:
+            t = bf.jtrim(line)
+            h = bf.hour_of(t) if bf.is_time_line(t) else None
+            if h is not None and not 0 <= h <= 23:
+                want[h] += 1
+    assert got == dict(want)
+
+
+def test_top_users_per_hour(spark, odd_dir, odd_rows):
+    got = {(r.hour_bucket, r.rank): (r.user, r.n) for r in user_jobs.top_users_per_hour(spark, odd_dir).collect()}
+    per = {}
+    for _, _, _, _, hour, user in _posts(odd_rows):
+        if user is not None:
+            per.setdefault(bf.label(hour), Counter())[user] += 1
+    want = {}
+    for label, c in per.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+        for i, (user, n) in enumerate(ranked):
+            want[(label, i + 1)] = (user, n)
+    assert got == want
+
+
+def test_top_hours_per_date(spark, odd_dir, odd_rows):
+    got = {(r.post_date, r.rank): (r.hour, r.n) for r in line_jobs.top_hours_per_date(spark, odd_dir).collect()}
+    per = {}
+    for _, lines in bf.true_lines(odd_rows).items():
+        for _, _, line in lines:
+            t = bf.jtrim(line)
+            if not bf.is_time_line(t):
+                continue
+            h, d = bf.hour_of(t), bf.post_date(t)
+            if h is not None and d is not None and 0 <= h <= 23:
+                per.setdefault(d, Counter())[h] += 1
+    want = {}
+    for d, c in per.items():
+        for i, (h, n) in enumerate(sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:3]):
+            want[(d, i + 1)] = (h, n)
+    assert got == want
