@@ -324,3 +324,96 @@ def test_top_hours_per_date(spark, odd_dir, odd_rows):
         for i, (h, n) in enumerate(sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:3]):
             want[(d, i + 1)] = (h, n)
     assert got == want
+
+
+def _counted_time_lines(odd_rows):
+    """{(file_id, line_no, seq): (time_line, hour)} of lines posts_per_hour counts."""
+    out = {}
+    for file_id, lines in bf.true_lines(odd_rows).items():
+        for line_no, seq, line in lines:
+            t = bf.jtrim(line)
+            if bf.is_time_line(t) and bf.hour_of(t) is not None:
+                out[(file_id, line_no, seq)] = (t, bf.hour_of(t))
+    return out
+
+
+@pytest.fixture(scope="module")
+def odd_files(odd_dir):
+    t = pq.read_table(table_path(odd_dir, "dump_files"))
+    return t.to_pylist()
+
+
+def test_swallowed_time_lines(spark, odd_dir, odd_rows):
+    from nightowl.plans import record_jobs as rj
+
+    got = {
+        (r.file_id, r.line_no, r.seq): (r.time_line, r.hour, r.record_line_no, r.record_seq)
+        for r in rj.swallowed_time_lines(spark, odd_dir).collect()
+    }
+    counted = _counted_time_lines(odd_rows)
+    want = {}
+    for file_id, lines in bf.true_lines(odd_rows).items():
+        # Walk the file's records with their line keys.
+        keyed = {}
+        for (line_no, seq), rec in bf.records(lines):
+            keyed[(line_no, seq)] = len(rec)
+        order = [(ln, sq) for ln, sq, _ in lines]
+        pos = {k: i for i, k in enumerate(order)}
+        starts = sorted(keyed, key=lambda k: pos[k])
+        members = {}
+        for start in starts:
+            i, taken = pos[start], 0
+            while taken < keyed[start]:
+                ln, sq, line = lines[i]
+                if bf.jtrim(line) != "":
+                    members[(ln, sq)] = start
+                    taken += 1
+                i += 1
+        for (ln, sq), start in members.items():
+            key = (file_id, ln, sq)
+            if key in counted and (ln, sq) != start:
+                want[key] = counted[key] + start
+    assert got == want
+
+
+def test_dump_file_audit(spark, odd_dir, odd_rows, odd_files):
+    from nightowl.plans import record_jobs as rj
+
+    got = {r.file_id: tuple(r)[1:] for r in rj.dump_file_audit(spark, odd_dir).collect()}
+    lines = bf.true_lines(odd_rows)
+    counted = Counter(k[0] for k in _counted_time_lines(odd_rows))
+    recs, posts = Counter(), Counter()
+    for f, _, _, rec in bf.all_records(odd_rows):
+        recs[f] += 1
+        posts[f] += bf.post_of(rec) is not None
+    manifest = {r["file_id"] for r in odd_files}
+    want = {}
+    for f in set(lines) | manifest:
+        want[f] = (
+            f in manifest, f in lines, len(lines.get(f, [])), recs[f], counted[f], posts[f], recs[f] - posts[f]
+        )
+    assert got == want
+
+
+def test_file_landing_lag(spark, odd_dir, odd_rows, odd_files):
+    got = {r.file_id: tuple(r)[1:] for r in line_jobs.file_landing_lag(spark, odd_dir).collect()}
+    dates = {}
+    for (f, _, _), (t, _) in _counted_time_lines(odd_rows).items():
+        d = bf.post_date(t)
+        if d is not None:
+            dates.setdefault(f, []).append(d)
+    want = {}
+    for r in odd_files:
+        ds = dates.get(r["file_id"])
+        if ds:
+            want[r["file_id"]] = (min(ds), max(ds), r["landed_at"], (r["landed_at"].date() - max(ds)).days)
+    assert got == want
+
+
+def test_posts_per_hour_per_source(spark, odd_dir, odd_rows, odd_files):
+    got = {(r.source, r.hour_bucket): r.n for r in line_jobs.posts_per_hour_per_source(spark, odd_dir).collect()}
+    source = {r["file_id"]: r["source"] for r in odd_files}
+    want = Counter()
+    for (f, _, _), (_, h) in _counted_time_lines(odd_rows).items():
+        want[(source.get(f), bf.label(h))] += 1
+    assert got == dict(want)
