@@ -417,3 +417,55 @@ def test_posts_per_hour_per_source(spark, odd_dir, odd_rows, odd_files):
     for (f, _, _), (_, h) in _counted_time_lines(odd_rows).items():
         want[(source.get(f), bf.label(h))] += 1
     assert got == dict(want)
+
+
+def test_posts_per_weekday_hour(spark, odd_dir, odd_rows):
+    got = {(r.weekday, r.hour): r.n for r in line_jobs.posts_per_weekday_hour(spark, odd_dir).collect()}
+    want = Counter()
+    for (t, h) in _counted_time_lines(odd_rows).values():
+        d = bf.post_date(t)
+        if d is not None and 0 <= h <= 23:
+            want[(d.isoweekday(), h)] += 1
+    assert got == dict(want)
+
+
+def test_keyword_posts_per_date_hour(spark, odd_dir, odd_rows):
+    from nightowl.plans import record_jobs as rj
+
+    got = {(r.post_date, r.hour_bucket): r.n for r in rj.keyword_posts_per_date_hour(spark, odd_dir).collect()}
+    want = Counter()
+    for _, time_line, _, content, hour, _ in _posts(odd_rows):
+        d = bf.post_date(time_line)
+        if d is not None and "sleep" in content:
+            want[(d, bf.label(hour))] += 1
+    assert got == dict(want)
+
+
+def test_keyword_exceeds_all_buckets(spark, odd_dir, odd_rows):
+    from nightowl.plans import record_jobs as rj
+
+    got = {r.hour_bucket: (r.n_all, r.n_keyword) for r in rj.keyword_exceeds_all_buckets(spark, odd_dir).collect()}
+    every, kw = bf.posts_per_hour(odd_rows), bf.keyword_posts_per_hour(odd_rows)
+    want = {b: (every.get(b, 0), n) for b, n in kw.items() if n > every.get(b, 0)}
+    assert got == want
+
+
+def test_relanded_file_diff(spark, odd_dir, odd_rows, odd_files):
+    from nightowl.plans import record_jobs as rj
+
+    got = {r.file_id: (r.path, r.previous_file_id, r.n_kept, r.n_added, r.n_removed)
+           for r in rj.relanded_file_diff(spark, odd_dir).collect()}
+    posts = {}
+    for (f, _, _), time_line, user_line, content, _, _ in _posts(odd_rows):
+        posts.setdefault(f, Counter())[(time_line, user_line, content)] += 1
+    by_path = {}
+    for r in odd_files:
+        by_path.setdefault(r["path"].encode("utf-8"), []).append(r)
+    want = {}
+    for deliveries in by_path.values():
+        deliveries.sort(key=lambda r: (r["landed_at"], r["file_id"]))
+        for prev, cur in zip(deliveries, deliveries[1:]):
+            a, b = posts.get(prev["file_id"], Counter()), posts.get(cur["file_id"], Counter())
+            kept = sum((a & b).values())
+            want[cur["file_id"]] = (cur["path"], prev["file_id"], kept, sum((b - a).values()), sum((a - b).values()))
+    assert got == want
