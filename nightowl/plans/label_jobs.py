@@ -89,7 +89,8 @@ def watch_keyword_label_precision(spark: SparkSession, folder: str) -> DataFrame
     scored = labelled_posts(tagged, gold.select("file_id", "line_no", "gold")).select(
         "gold", matching_keywords(F.col("content"), words).alias("hits")
     )
-    n_true = scored.agg(F.count_if(F.col("gold")).alias("n_true"))
+    # One number: the matched gold posts labelled true.
+    n_true = scored.agg(F.count_if(F.col("gold"))).first()[0]
     per_kw = (
         scored.select("gold", F.explode("hits").alias("keyword"))
         .groupBy("keyword")
@@ -100,10 +101,7 @@ def watch_keyword_label_precision(spark: SparkSession, folder: str) -> DataFrame
     fp = F.coalesce(F.col("fp"), zero)
     return (
         keywords.join(per_kw, "keyword", "left")
-        .crossJoin(n_true)
-        .select(
-            "keyword", tp.alias("tp"), fp.alias("fp"), (F.col("n_true") - tp).alias("fn"),
-        )
+        .select("keyword", tp.alias("tp"), fp.alias("fp"), (F.lit(n_true).cast("long") - tp).alias("fn"))
         .withColumn("precision", F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))))
         .withColumn("recall", F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))))
     )

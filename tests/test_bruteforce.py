@@ -469,3 +469,59 @@ def test_relanded_file_diff(spark, odd_dir, odd_rows, odd_files):
             kept = sum((a & b).values())
             want[cur["file_id"]] = (cur["path"], prev["file_id"], kept, sum((b - a).values()), sum((a - b).values()))
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def odd_labels(odd_dir):
+    return pq.read_table(table_path(odd_dir, "post_labels")).to_pylist()
+
+
+def _tagged_heads(odd_rows):
+    """{(file_id, line_no): content} of tagged records whose first line is piece 0."""
+    out = {}
+    for f, ln, sq, rec in bf.all_records(odd_rows):
+        if sq != 0 or len(rec) < 3:
+            continue
+        t, c = bf.jtrim(rec[0]), bf.jtrim(rec[2])
+        if t.startswith("T") and c.startswith("W"):
+            out.setdefault((f, ln), []).append(bf.jtrim(c[1:]).lower())
+    return out
+
+
+def test_keyword_label_agreement(spark, odd_dir, odd_rows, odd_labels):
+    from nightowl.plans import label_jobs
+
+    got = {(r.keyword_match, r.about_sleep): r.n_labels for r in label_jobs.keyword_label_agreement(spark, odd_dir).collect()}
+    heads = _tagged_heads(odd_rows)
+    want = Counter()
+    for lab in odd_labels:
+        if lab["about_sleep"] is None:
+            continue
+        for content in heads.get((lab["file_id"], lab["line_no"]), []):
+            want[("sleep" in content, lab["about_sleep"])] += 1
+    assert got == dict(want)
+
+
+def test_watch_keyword_label_precision(spark, odd_dir, odd_rows, odd_labels):
+    from nightowl.plans import label_jobs
+
+    got = {r.keyword: (r.tp, r.fp, r.fn) for r in label_jobs.watch_keyword_label_precision(spark, odd_dir).collect()}
+    words = {bf.jtrim(k["keyword"]).lower() for k in pq.read_table(table_path(odd_dir, "watch_keywords")).to_pylist()
+             if k["keyword"] is not None and bf.jtrim(k["keyword"]) != ""}
+    votes = {}
+    for lab in odd_labels:
+        if lab["about_sleep"] is not None:
+            t, f = votes.get((lab["file_id"], lab["line_no"]), (0, 0))
+            votes[(lab["file_id"], lab["line_no"])] = (t + lab["about_sleep"], f + (not lab["about_sleep"]))
+    heads = _tagged_heads(odd_rows)
+    want = {w: [0, 0, 0] for w in words}
+    for key, (t, f) in votes.items():
+        if t == f:
+            continue
+        for content in heads.get(key, []):
+            for w in words:
+                if w in content:
+                    want[w][0 if t > f else 1] += 1
+                elif t > f:
+                    want[w][2] += 1
+    assert got == {w: tuple(v) for w, v in want.items()}
