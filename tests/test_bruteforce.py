@@ -525,3 +525,20 @@ def test_watch_keyword_label_precision(spark, odd_dir, odd_rows, odd_labels):
                 elif t > f:
                     want[w][2] += 1
     assert got == {w: tuple(v) for w, v in want.items()}
+
+
+def test_keyword_cooccurring_terms(spark, odd_dir, odd_rows):
+    from nightowl.plans import text_jobs
+
+    got = {(r.hour_bucket, r.rank): (r.term, r.n_posts) for r in text_jobs.keyword_cooccurring_terms(spark, odd_dir).collect()}
+    per = {}
+    for _, _, _, content, hour, _ in _posts(odd_rows):
+        if "sleep" not in content:
+            continue
+        terms = {t for t in re.split(r"[\x00-\x20]+", content) if t and "sleep" not in t}
+        per.setdefault(bf.label(hour), Counter()).update(terms)
+    want = {}
+    for label, c in per.items():
+        for i, (term, n) in enumerate(sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]):
+            want[(label, i + 1)] = (term, n)
+    assert got == want
