@@ -542,3 +542,18 @@ def test_keyword_cooccurring_terms(spark, odd_dir, odd_rows):
         for i, (term, n) in enumerate(sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]):
             want[(label, i + 1)] = (term, n)
     assert got == want
+
+
+def test_posts_per_hour_per_file(spark, odd_dir, odd_rows):
+    got = {(r.file_id, r.hour_bucket): r.n for r in line_jobs.posts_per_hour_per_file(spark, odd_dir).collect()}
+    want = Counter((f, bf.label(h)) for (f, _, _), (_, h) in _counted_time_lines(odd_rows).items())
+    assert got == dict(want)
+
+
+def test_daily_landing_histograms(spark, odd_dir, odd_rows, odd_files):
+    got = {(r.landing_date, r.hour_bucket): r.n for r in line_jobs.daily_landing_histograms(spark, odd_dir).collect()}
+    landed = {r["file_id"]: r["landed_at"].date() for r in odd_files}
+    want = Counter(
+        (landed[f], bf.label(h)) for (f, _, _), (_, h) in _counted_time_lines(odd_rows).items() if f in landed
+    )
+    assert got == dict(want)
