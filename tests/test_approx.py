@@ -25,3 +25,24 @@ def test_approx_distinct_posts_per_hour(spark, data_dir):
     est = {r.hour_bucket: r.n_est for r in text_jobs.approx_distinct_posts_per_hour(spark, folder).collect()}
     exact = {r.hour_bucket: r.n for r in record_jobs.deduplicated_posts_per_hour(spark, folder).collect()}
     _within(est, exact)
+
+
+def test_sampled_posts_per_hour_error_bound_and_partitioning(spark, data_dir):
+    from math import sqrt
+
+    from nightowl.plans import hourly, line_jobs
+
+    folder = os.path.join(data_dir, "sf0.1")
+    f = 0.05
+    est = {r.hour_bucket: r.n_est for r in line_jobs.sampled_posts_per_hour(spark, folder, fraction=f).collect()}
+    exact = {r.hour_bucket: r.n for r in hourly.posts_per_hour(spark, folder).collect()}
+    assert set(est) <= set(exact)
+    for label, n in exact.items():
+        assert abs(est.get(label, 0.0) - n) <= 5 * sqrt(n * (1 - f) / f) + 1 / f, label
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = {r.hour_bucket: r.n_est for r in line_jobs.sampled_posts_per_hour(spark, folder, fraction=f).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert again == est
