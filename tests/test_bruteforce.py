@@ -557,3 +557,18 @@ def test_daily_landing_histograms(spark, odd_dir, odd_rows, odd_files):
         (landed[f], bf.label(h)) for (f, _, _), (_, h) in _counted_time_lines(odd_rows).items() if f in landed
     )
     assert got == dict(want)
+
+
+def test_approx_top_users_per_hour(spark, odd_dir, odd_rows):
+    got = {(r.hour_bucket, r.user): r.n_est for r in user_jobs.approx_top_users_per_hour(spark, odd_dir).collect()}
+    per = {}
+    for _, _, _, _, hour, user in _posts(odd_rows):
+        if user is not None:
+            per.setdefault(bf.label(hour), Counter())[user] += 1
+    for label, c in per.items():
+        total = sum(c.values())
+        for user, n in c.items():
+            if n >= 0.01 * total:
+                assert abs(got[(label, user)] - n) <= 0.05 * n
+            if n < 0.005 * total:
+                assert (label, user) not in got
