@@ -3,8 +3,8 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
 ``groupBy(node).min`` plus a join, so no component or neighbourhood is ever
-collected into one row; the number of rounds grows with the logarithm of the
-component size. Every round's edges are checkpointed to the shared folder, so
+collected into one row; the rows of hub nodes are spread over all partitions;
+the number of rounds grows with the logarithm of the component size. Every round's edges are checkpointed to the shared folder, so
 lineage stays short and a lost executor only costs the current round.
 
 After convergence every node points at the least node of its component.
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from nightowl.session import shared_dir
 
 
+# Fewer rows than this are no burden for one task.
+LEAST_HUB_ROWS = 1000
+
+
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     shared_dir(df.sparkSession)
 
@@ -27,16 +31,41 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return both.where(F.col("a") != F.col("b")).distinct()
 
 
+def join_by_node(rows: DataFrame, per_node: DataFrame, node: str, spread: str) -> DataFrame:
+    """``rows`` joined to ``per_node`` (one row per node, with the node's number
+    of rows as ``n``) on the column ``node``, with the rows of hubs spread out.
+
+    A hub has more rows than an even partition should hold, so there are never
+    more hubs than partitions. Their list is broadcast, their rows are dealt by
+    a hash of the column ``spread``, and their row of ``per_node`` is repeated
+    for every share.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_node = per_node.checkpoint()
+    total = per_node.agg(F.sum("n")).first()[0] or 0
+    most = max(total / shares, LEAST_HUB_ROWS)
+    hubs = per_node.where(F.col("n") > most).select(node, F.lit(True).alias("hub"))
+    share = F.when(F.col("hub"), F.pmod(F.xxhash64(spread), F.lit(shares))).otherwise(F.lit(0)).cast("bigint")
+    dealt = rows.join(F.broadcast(hubs), node, "left").withColumn("share", share).drop("hub")
+    last = F.when(F.col("n") > most, F.lit(shares - 1)).otherwise(F.lit(0)).cast("bigint")
+    repeated = per_node.withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).drop("n")
+    return dealt.join(repeated, [node, "share"]).drop("share")
+
+
+def _least_neighbours(e: DataFrame) -> DataFrame:
+    return e.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = e.join(low, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _symmetric(out)
+    low = _least_neighbours(e).withColumn("m", F.least("m", "a"))
+    out = join_by_node(e.where(F.col("b") > F.col("a")), low, "a", "b")
+    return _symmetric(out.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     down = e.where(F.col("b") < F.col("a"))
-    low = down.groupBy("a").agg(F.min("b").alias("m"))
-    spokes = down.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    low = _least_neighbours(down)
+    spokes = join_by_node(down, low, "a", "b").select(F.col("b").alias("a"), F.col("m").alias("b"))
     hubs = low.select(F.col("a"), F.col("m").alias("b"))
     return _symmetric(spokes.unionByName(hubs))
 
@@ -68,5 +97,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def with_component_sizes(components: DataFrame) -> DataFrame:
     """Add ``component_size``, the number of nodes in each component."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, "component")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    return join_by_node(components, sizes.withColumn("component_size", F.col("n")), "component", "node")
