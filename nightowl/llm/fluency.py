@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from nightowl.llm.blocks import block_count, bucket_rows, flat, in_blocks, list_lengths, lists
+from nightowl.llm.blocks import block_count, bucket_rows, flat, in_blocks, lists
 from nightowl.llm.text_arrays import mix, schema_with, words_of_texts
 
 ORDER = 3
@@ -26,6 +27,25 @@ STAMP_BYTES = 5
 _ANY_WORD = np.uint64(0)
 
 
+_MANY = 255
+
+
+def _packed(counts: np.ndarray, stops: np.ndarray) -> list[pa.Array]:
+    """Counts, most of them small, as one byte each per row; counts of 255 or
+    more follow in a list."""
+    small = np.minimum(counts, _MANY).astype(np.uint8).tobytes()
+    cuts = [0, *stops.tolist()]
+    many = counts >= _MANY
+    large = lists(counts[many].astype(np.int64), np.append(0, np.cumsum(many))[stops])
+    return [pa.array([small[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()), large]
+
+
+def _unpacked(small: pa.ChunkedArray, large: pa.ChunkedArray) -> np.ndarray:
+    counts = np.frombuffer(b"".join(small.to_pylist()), np.uint8).astype(np.int64)
+    counts[counts == _MANY] = flat(large)
+    return counts
+
+
 def _ngrams(block: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """``(words per text, first word of each text, n-grams by order)``. An
     n-gram stands at the place of its last word; places without one hold 0."""
@@ -56,9 +76,10 @@ def _count_all(asked: pa.Table) -> pa.Table:
     stamps = np.zeros((len(data), 8), np.uint8)
     stamps[:, :STAMP_BYTES] = data
     _, back = np.unique(stamps.view(np.uint64).ravel(), return_inverse=True)
-    totals = np.bincount(back, weights=flat(asked.column("counts"))).astype(np.int64)[back]
-    answers = lists(totals, np.cumsum(list_lengths(asked.column("counts"))))
-    return pa.table([asked.column("block"), asked.column("bucket"), answers], names=["block", "bucket", "totals"])
+    counts = _unpacked(asked.column("counts"), asked.column("large"))
+    totals = np.bincount(back, weights=counts).astype(np.int64)[back]
+    answers = _packed(totals, np.cumsum(pc.binary_length(asked.column("counts")).to_numpy()))
+    return pa.table([asked.column("block"), asked.column("bucket"), *answers], names=["block", "bucket", "totals", "large"])
 
 
 def _word_scores(total: np.ndarray, own: np.ndarray, corpus: int) -> np.ndarray:
@@ -95,14 +116,15 @@ def score_fluency(docs: DataFrame) -> DataFrame:
         cuts = [0, *(stops * STAMP_BYTES).tolist()]
         number = np.full(len(buckets), block.column("block")[0].as_py(), np.int32)
         data = pa.array([stamps[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
-        asked = [pa.array(number), pa.array(buckets), data, lists(counts[order].astype(np.int32), stops)]
-        return pa.table(asked, names=["block", "bucket", "stamps", "counts"])
+        asked = [pa.array(number), pa.array(buckets), data, *_packed(counts[order], stops)]
+        return pa.table(asked, names=["block", "bucket", "stamps", "counts", "large"])
 
     def score(block: pa.Table, told: pa.Table) -> pa.Table:
         lengths, first, grams = _ngrams(block)
         ids, _, back, order, _, _ = _distinct(grams, count)
         totals = np.empty(len(ids), np.int64)
-        totals[order] = flat(told.sort_by("bucket").column("totals"))
+        told = told.sort_by("bucket")
+        totals[order] = _unpacked(told.column("totals"), told.column("large"))
         sums = np.zeros(len(lengths))
         for k, (start, size) in enumerate(zip(first.tolist(), lengths.tolist())):
             if size:
@@ -113,6 +135,6 @@ def score_fluency(docs: DataFrame) -> DataFrame:
         new = {"n_words": pa.array(lengths), "log_score": pa.array(sums), "word_score": means}
         return pa.table([new[c] if c in new else block.column(c) for c in schema.names], names=schema.names)
 
-    asked = docs.groupBy("block").applyInArrow(ask, "block int, bucket int, stamps binary, counts array<int>")
-    told = asked.groupBy("bucket").applyInArrow(_count_all, "block int, bucket int, totals array<bigint>")
+    asked = docs.groupBy("block").applyInArrow(ask, "block int, bucket int, stamps binary, counts binary, large array<bigint>")
+    told = asked.groupBy("bucket").applyInArrow(_count_all, "block int, bucket int, totals binary, large array<bigint>")
     return docs.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, schema)

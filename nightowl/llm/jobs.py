@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nightowl.llm.fluency import score_fluency
 from nightowl.llm.languages import identify_languages, train_language_model
+from nightowl.llm.near_duplicates import near_duplicate_groups
 from nightowl.llm.packing import pack_documents
 from nightowl.llm.repeats import remove_repeated_passages
 from nightowl.sources.tables import read_table
@@ -50,3 +51,9 @@ def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, n_words, log_score, word_score``: how expected each document's
     words are after the two words before them, judged by all other documents."""
     return score_fluency(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, group_id``: documents whose runs of five words are alike by 0.8
+    or more share the smallest ``doc_id`` of their group."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), similarity=0.8)
