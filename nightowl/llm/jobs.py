@@ -8,8 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightowl.llm.contamination import find_leaks
 from nightowl.llm.fluency import score_fluency
 from nightowl.llm.languages import identify_languages, train_language_model
+from nightowl.llm.licenses import scan_licenses
+from nightowl.llm.main_text import extract_main_text
 from nightowl.llm.near_duplicates import near_duplicate_groups
 from nightowl.llm.packing import pack_documents
 from nightowl.llm.repeats import remove_repeated_passages
@@ -57,3 +60,32 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, group_id``: documents whose runs of five words are alike by 0.8
     or more share the smallest ``doc_id`` of their group."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), similarity=0.8)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, item_id, cosine, overlap, answer_overlap``: documents that hold
+    a benchmark item, word by word or reworded."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``:
+    licences that documents name by phrase (``base``) or grant by a notice."""
+    found = scan_licenses(read_table(spark, folder, "documents"))
+    at, named = F.col("places.at"), F.col("places.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min(at).alias("first_word"),
+        F.array_max(at).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.col("notice_labels"))), ",").alias("labels"),
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the main text of every web page."""
+    found = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
