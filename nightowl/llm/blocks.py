@@ -16,11 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Blocks (and buckets) per shuffle partition, which evens out the partitions.
-PER_PARTITION = 4
 
-
-def block_count(docs: DataFrame, per_partition: int = PER_PARTITION) -> int:
+def block_count(docs: DataFrame, per_partition: int) -> int:
     """Blocks that ``docs`` are dealt into: shuffle partitions, and so blocks, follow the data's size."""
     return per_partition * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -113,11 +113,11 @@ class Passages:
     ids: list[int]
     words: list[np.ndarray]
     vectors: np.ndarray
-    columns: np.ndarray
+    places: np.ndarray
     projection: np.ndarray
-    weights: np.ndarray
     own_mass: np.ndarray
     mass: np.ndarray
+    item_mass: np.ndarray
     widths: list[int]
 
 
@@ -129,6 +129,9 @@ def _passages(benchmark: DataFrame, weights: np.ndarray, rank: int) -> Passages
     columns = np.unique(np.concatenate([_terms(w) for _, w in rows]))
     basis = latent_space(benchmark, weights, columns, rank)
     projection = (basis * weights[columns][:, None]).astype(np.float32)
+    projection = np.vstack([projection, np.zeros_like(projection[:1])])
+    places = np.full(2**TERM_BITS, -1, np.int32)
+    places[columns] = np.arange(len(columns))
     vectors = np.array([projection[np.searchsorted(columns, _terms(w))].sum(axis=0) for _, w in rows])
     mass = weights**2
     own = np.zeros_like(mass)
@@ -138,7 +141,7 @@ def _passages(benchmark: DataFrame, weights: np.ndarray, rank: int) -> Passages
     while widths[-1] < max(lengths):
         widths.append(int(widths[-1] * 1.3) + 1)
     norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Passages([i for i, _ in rows], [w for _, w in rows], vectors / norms, columns, projection, weights, own, mass, widths)
+    return Passages([i for i, _ in rows], [w for _, w in rows], vectors / norms, places, projection, own, mass, np.array([mass[_terms(w)].sum() for _, w in rows]), widths)
 
 
 def _candidates(words: np.ndarray, p: Passages, cosine: float) -> Iterator[tuple[int, int, int, float]]:
@@ -154,21 +157,21 @@ def _candidates(words: np.ndarray, p: Passages, cosine: float) -> Iterator[tuple
         start = np.arange(0, max(len(words) - width // 2, 1), max(width // 4, 1))
         stop = np.minimum(start + width, len(words))
         # Terms that no item uses add to a window's length but not to its projection.
-        share = (own[stop] - own[start]) / np.maximum(mass[stop] - mass[start], 1e-9)
-        kept = np.flatnonzero(share >= cosine**2)
+        held, whole = own[stop] - own[start], mass[stop] - mass[start]
+        # And a leak holds most of the weight of its item.
+        kept = np.flatnonzero((held >= cosine**2 * whole) & (held >= 0.4 * p.item_mass[items].min()))
         for some in np.array_split(kept, len(kept) // 2000 + 1):
             if not len(some):
                 continue
-            at = np.minimum(start[some][:, None] + np.arange(width), len(words) - 1)
-            inside = (start[some][:, None] + np.arange(width) < stop[some][:, None]) & (p.own_mass[terms[at]] > 0)
-            column = np.searchsorted(p.columns, terms[at][inside])
-            counts = inside.sum(axis=1)
-            filled = counts > 0
-            vectors = np.add.reduceat(p.projection[column], (np.cumsum(counts) - counts)[filled], axis=0)
-            length = np.sqrt(mass[stop[some]] - mass[start[some]])[filled]
-            likeness = vectors @ p.vectors[items].T.astype(np.float32) / length[:, None]
+            # Words that no item uses, and places after the window, have the empty last row.
+            vectors = np.zeros((len(some), p.projection.shape[1]), np.float32)
+            for step in range(width):
+                at = start[some] + step
+                vectors += p.projection[np.where(at < stop[some], p.places[terms[np.minimum(at, len(terms) - 1)]], -1)]
+            length = np.sqrt(mass[stop[some]] - mass[start[some]])
+            likeness = vectors @ p.vectors[items].T.astype(np.float32) / np.maximum(length, 1e-9)[:, None]
             for row, k in zip(*np.nonzero(likeness >= cosine)):
-                yield int(items[k]), int(start[some][filled][row]), width, float(likeness[row, k])
+                yield int(items[k]), int(start[some][row]), width, float(likeness[row, k])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.8, reworded: float = 0.6, cosine: float = 0.5, rank: int = 128) -> DataFrame:

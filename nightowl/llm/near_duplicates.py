@@ -9,10 +9,9 @@ arrived first, and a shingle stops once it can no longer be first anywhere.
 
 Documents with equal shingle sets are one representative from the start. Bands
 of signature slots bring candidates together. Within a band's group, members
-are compared exactly with a centre, not with each other: distance obeys the
-triangle inequality, so a member close to the centre needs no further look
-unless something that is not close could still be close to it. What is left
-gets new centres, twice as many each time, until every possible link is decided.
+are compared exactly with a centre, not with each other. What a link connects
+needs no further look; groups that still hold unconnected documents get new
+centres, twice as many each time, until every possible link is decided.
 """
 
 from __future__ import annotations
@@ -144,34 +143,44 @@ def _likeness(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.groupBy("doc", "centre").agg(F.min("distance").alias("distance"))
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``doc, label``) with smaller labels passed on along links, two steps far."""
+    for _ in range(2):
+        ends = links.join(labels, "doc").join(labels.select(F.col("doc").alias("centre"), F.col("label").alias("other")), "centre")
+        ends = ends.withColumn("least", F.least("label", "other"))
+        told = ends.select("doc", "least").unionByName(ends.select(F.col("centre").alias("doc"), "least"))
+        told = told.groupBy("doc").agg(F.min("least").alias("least"))
+        labels = labels.join(told, "doc", "left").select("doc", F.least("label", "least").alias("label"))
+    return labels
+
+
 def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """``a, b`` for documents linked to a centre. ``members`` has ``band`` and ``doc``."""
-    reach, links, turn = 1 - similarity + 1e-9, None, 0
-    members = members.withColumn("open", F.lit(True)).checkpoint()
+    """``a, b`` for linked documents. ``members`` has ``band`` and ``doc``.
+
+    Documents with one label are connected already. A group is done when one
+    label is left in it; a centre leaves it once compared with every member of
+    another label.
+    """
+    compared, turn = None, 0
+    labels = members.select("doc").distinct().withColumn("label", F.col("doc")).checkpoint()
     while not members.isEmpty():
         # Only the smallest ids of each task reach the shuffle, whatever the size of a group.
-        smallest = Window.partitionBy("band").orderBy("doc")
-        centres = members.where("open").select("band", F.col("doc").alias("centre"), F.row_number().over(smallest).alias("place"))
-        centres = centres.where(F.col("place") <= 2**turn).drop("place")
-        met = members.join(centres, "band").where(F.col("doc") != F.col("centre"))
-        pairs = met.select("doc", "centre").distinct()
-        known = _likeness(pairs, sets).checkpoint()
-        near = known.where(F.col("distance") <= reach).select(F.col("doc").alias("a"), F.col("centre").alias("b"))
-        links = near if links is None else links.unionByName(near)
-        met = met.join(known, ["doc", "centre"])
-        done = centres.select("band", F.col("centre").alias("doc"))
-        left = met.groupBy("band", "doc").agg((F.first("open") & (F.min("distance") > reach)).alias("open"))
-        left = left.join(done, ["band", "doc"], "left_anti")
-        # A linked member stays only while an open one could be within reach of it.
-        bounds = met.drop("open").join(left, ["band", "doc"]).checkpoint()
-        closest = bounds.where("open").groupBy("band", "centre").agg(F.min("distance").alias("closest"))
-        stays = bounds.join(closest, ["band", "centre"]).groupBy("band", "doc").agg(
-            F.first("open").alias("open"), F.max(F.col("closest") - F.col("distance")).alias("gap")
-        )
-        stays = stays.where(F.col("open") | (F.col("gap") <= reach)).drop("gap")
-        several = stays.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-        members, turn = stays.join(several, "band", "left_semi").checkpoint(), turn + 1
-    return links
+        place = F.row_number().over(Window.partitionBy("band").orderBy("doc"))
+        centres = members.withColumn("place", place).where(F.col("place") <= 2**turn).drop("place").checkpoint()
+        other = centres.join(labels, "doc").select("band", F.col("doc").alias("other"), F.col("label").alias("other_label"))
+        met = members.join(labels, "doc").join(other, "band").where(F.col("label") != F.col("other_label"))
+        pairs = met.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("centre")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["doc", "centre"], "left_anti")
+        found = _likeness(pairs, sets).checkpoint()
+        compared = found if compared is None else compared.unionByName(found)
+        labels = _merged(labels, found.where(F.col("distance") <= 1 - similarity + 1e-9)).checkpoint()
+        members = members.join(centres, ["band", "doc"], "left_anti")
+        mixed = members.join(labels, "doc").groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+        members, turn = members.join(mixed.select("band"), "band", "left_semi").checkpoint(), turn + 1
+    if compared is None:
+        return None
+    return compared.where(F.col("distance") <= 1 - similarity + 1e-9).select(F.col("doc").alias("a"), F.col("centre").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, words_each: int = SHINGLE_WORDS) -> DataFrame:

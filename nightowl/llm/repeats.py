@@ -27,7 +27,7 @@ from nightowl.llm.blocks import block_count, bucket_rows, flat, in_blocks, list_
 from nightowl.llm.text_arrays import mix, row_chunks, schema_with
 
 # Bytes of the first buckets' strings.
-GRAM = 20
+GRAM = 26
 _NO_ID = np.iinfo(np.int64).max
 _MIXED = -(2**63)
 
@@ -91,23 +91,25 @@ def _doc_ids(part: pa.RecordBatch | pa.Table) -> np.ndarray:
     return part.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy()
 
 
-def _smallest(ids: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the first of equal ids, which must come by growing document."""
-    found, at = np.unique(ids, return_index=True)
-    return found, at
+def _smallest(ids: np.ndarray) -> np.ndarray:
+    """Positions of the first of equal ids, in order; ids come by growing document."""
+    return np.sort(np.unique(ids, return_index=True)[1])
 
 
 def _questions(block: int, buckets: np.ndarray, ids: np.ndarray, docs: np.ndarray, count: int) -> pa.Table:
     order, own, stops = bucket_rows(buckets, count)
-    arrays = [pa.array(np.full(len(own), block, np.int32)), pa.array(own)]
-    arrays += [lists(x[order].view(np.int64), stops) for x in (buckets, ids, docs)]
+    # Part of a bucket's identifier will do: two that fall together are refined like a mixed one.
+    grams = (buckets[order] // np.uint64(count)).astype(np.uint32).view(np.int32)
+    arrays = [pa.array(np.full(len(own), block, np.int32)), pa.array(own), lists(grams, stops)]
+    arrays += [lists(x[order].view(np.int64), stops) for x in (ids, docs)]
     return pa.table(arrays, names=["block", "bucket", "grams", "ids", "docs"])
 
 
 def _settle(asked: pa.Table) -> pa.Table:
     """For each block, the identifiers whose smallest document is another
     block's, and those of mixed buckets, which need refinement."""
-    grams, ids, docs = (flat(asked.column(c)) for c in ("grams", "ids", "docs"))
+    ids, docs = flat(asked.column("ids")), flat(asked.column("docs"))
+    grams = flat(asked.column("grams")) if "grams" in asked.column_names else ids
     blocks = np.repeat(asked.column("block").to_numpy(), list_lengths(asked.column("ids")))
     order = np.lexsort((docs, ids, grams))
     grams, ids, docs, blocks = grams[order], ids[order], docs[order], blocks[order]
@@ -168,7 +170,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
     ``doc_id`` counts as larger than all others. ``length`` is 40 at least.
     """
     more = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    count = block_count(docs)
+    count = block_count(docs, 1)
     texts = in_blocks(docs.drop(*more), count)
     plain = texts.drop("block") if keep_text else texts.drop("block", "text")
     schema = schema_with(plain, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
@@ -176,7 +178,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
     def ask_runs(block: pa.Table) -> pa.Table:
         found = [(r.bucket, r.ids, _doc_ids(part)[r.row]) for part, _, _, r in _parts(block, length)]
         buckets, ids, own = (np.concatenate(x) for x in zip(*found))
-        _, at = _smallest(ids, own)
+        at = _smallest(ids)
         return _questions(block.column("block")[0].as_py(), buckets[at], ids[at], own[at], count)
 
     def ask_strings(block: pa.Table, told: pa.Table) -> pa.Table:
@@ -186,9 +188,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
                 starts, rows = _mixed_strings(runs, answers)
                 strings.append(runs.strings[starts])
                 own.append(_doc_ids(part)[rows])
-        ids, at = _smallest(np.concatenate(strings), own)
+        at = _smallest(np.concatenate(strings))
+        ids = np.concatenate(strings)[at]
         number = block.column("block")[0].as_py() if block.num_rows else 0
-        return _questions(number, ids, ids, np.concatenate(own)[at], count)
+        return _questions(number, ids, ids, np.concatenate(own)[at], count).drop_columns("grams")
 
     def cut(block: pa.Table, told: pa.Table) -> pa.Table:
         answers = _Answers(told)
@@ -243,10 +246,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
                 arrays.append(source.column(name) if source else pa.array([]))
         return pa.table(arrays, names=schema.names)
 
-    asked = "block int, bucket int, grams array<bigint>, ids array<bigint>, docs array<bigint>"
+    asked = "block int, bucket int, ids array<bigint>, docs array<bigint>"
+    asked_runs = "block int, bucket int, grams array<int>, ids array<bigint>, docs array<bigint>"
     told = "block int, ids array<bigint>, firsts array<bigint>"
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.groupBy("block").applyInArrow(ask_runs, asked).groupBy("bucket").applyInArrow(_settle, told)
+    runs = texts.groupBy("block").applyInArrow(ask_runs, asked_runs).groupBy("bucket").applyInArrow(_settle, told)
     runs = runs.repartition(partitions, "block")
     strings = texts.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(ask_strings, asked)
     strings = strings.groupBy("bucket").applyInArrow(_settle, told)
