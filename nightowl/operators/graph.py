@@ -4,7 +4,7 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
 ``groupBy(node).min`` plus a join, so no component or neighbourhood is ever
 collected into one row; the rows of hub nodes are spread over all partitions;
-the number of rounds grows with the logarithm of the component size. Every round's edges are checkpointed to the shared folder, so
+the number of rounds grows with the logarithm of the component size. Every round's edges are written to the shared folder, so
 lineage stays short and a lost executor only costs the current round.
 
 After convergence every node points at the least node of its component.
@@ -15,17 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightowl.session import shared_dir
+from nightowl.session import stored
 
 
 # Fewer rows than this are no burden for one task.
 LEAST_HUB_ROWS = 1000
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    shared_dir(df.sparkSession)
-
-
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     return both.where(F.col("a") != F.col("b")).distinct()
@@ -41,7 +37,7 @@ def join_by_node(rows: DataFrame, per_node: DataFrame, node: str, spread: str) -
     for every share.
     """
     shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_node = per_node.checkpoint()
+    per_node = stored(per_node)
     total = per_node.agg(F.sum("n")).first()[0] or 0
     most = max(total / shares, LEAST_HUB_ROWS)
     hubs = per_node.where(F.col("n") > most).select(node, F.lit(True).alias("hub"))
@@ -77,11 +73,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     repeats do not matter, self-loops are ignored. ``component`` is the least
     node of the node's component.
     """
-    _ensure_checkpoint_dir(edges)
-    e = _symmetric(edges.select("a", "b")).checkpoint()
+    e = stored(_symmetric(edges.select("a", "b")))
     previous = None
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = stored(_small_star(_large_star(e)))
         # Converged when a round no longer changes the edge set.
         signature = e.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))

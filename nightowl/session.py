@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(app_name: str = "nightowl") -> SparkSession:
@@ -47,3 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name below the shared folder."""
     return os.path.join(shared_dir(spark), f"{prefix}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet below the shared folder and read again.
+
+    Cuts lineage like ``checkpoint()``. Loops use it because the optimizer then
+    sees a plain scan with its real size, not all that earlier turns inferred.
+    """
+    written = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(written)
+    return df.sparkSession.read.schema(df.schema).parquet(written)
