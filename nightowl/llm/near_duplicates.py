@@ -26,7 +26,7 @@ from pyspark.sql import Window
 
 from nightowl.llm.text_arrays import mix, row_chunks, word_runs, words_of_texts
 from nightowl.operators.graph import connected_components
-from nightowl.session import shared_dir
+from nightowl.session import stored
 
 SHINGLE_WORDS = 5
 # 30 bands of 6 slots bring a pair of likeness 0.8 together with probability 0.9999.
@@ -144,13 +144,14 @@ def _likeness(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (``doc, label``) with smaller labels passed on along links, two steps far."""
+    """``labels`` (``doc, label``) after links have joined labels, two steps far:
+    every document of a label takes the smallest label that it is linked to."""
     for _ in range(2):
-        ends = links.join(labels, "doc").join(labels.select(F.col("doc").alias("centre"), F.col("label").alias("other")), "centre")
-        ends = ends.withColumn("least", F.least("label", "other"))
-        told = ends.select("doc", "least").unionByName(ends.select(F.col("centre").alias("doc"), "least"))
-        told = told.groupBy("doc").agg(F.min("least").alias("least"))
-        labels = labels.join(told, "doc", "left").select("doc", F.least("label", "least").alias("label"))
+        ends = links.join(labels, "doc").join(labels.select(F.col("doc").alias("centre"), F.col("label").alias("least")), "centre")
+        ends = ends.where(F.col("label") != F.col("least")).select("label", "least").distinct()
+        both = ends.unionByName(ends.select(F.col("least").alias("label"), F.col("label").alias("least")))
+        told = both.groupBy("label").agg(F.min("least").alias("least"))
+        labels = stored(labels.join(told, "label", "left").select("doc", F.least("label", "least").alias("label")))
     return labels
 
 
@@ -162,22 +163,22 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     another label.
     """
     compared, turn = None, 0
-    labels = members.select("doc").distinct().withColumn("label", F.col("doc")).checkpoint()
+    labels = stored(members.select("doc").distinct().withColumn("label", F.col("doc")))
     while not members.isEmpty():
         # Only the smallest ids of each task reach the shuffle, whatever the size of a group.
         place = F.row_number().over(Window.partitionBy("band").orderBy("doc"))
-        centres = members.withColumn("place", place).where(F.col("place") <= 2**turn).drop("place").checkpoint()
+        centres = stored(members.withColumn("place", place).where(F.col("place") <= 2**turn).drop("place"))
         other = centres.join(labels, "doc").select("band", F.col("doc").alias("other"), F.col("label").alias("other_label"))
         met = members.join(labels, "doc").join(other, "band").where(F.col("label") != F.col("other_label"))
         pairs = met.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("centre")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["doc", "centre"], "left_anti")
-        found = _likeness(pairs, sets).checkpoint()
+        found = stored(_likeness(pairs, sets))
         compared = found if compared is None else compared.unionByName(found)
-        labels = _merged(labels, found.where(F.col("distance") <= 1 - similarity + 1e-9)).checkpoint()
+        labels = _merged(labels, compared.where(F.col("distance") <= 1 - similarity + 1e-9))
         members = members.join(centres, ["band", "doc"], "left_anti")
         mixed = members.join(labels, "doc").groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-        members, turn = members.join(mixed.select("band"), "band", "left_semi").checkpoint(), turn + 1
+        members, turn = stored(members.join(mixed.select("band"), "band", "left_semi")), turn + 1
     if compared is None:
         return None
     return compared.where(F.col("distance") <= 1 - similarity + 1e-9).select(F.col("doc").alias("a"), F.col("centre").alias("b"))
@@ -191,17 +192,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, words_each:
     alike only if equal (null counts as empty). Rows without ``doc_id`` are left
     alone with a null group. Any table may be empty.
     """
-    shared_dir(docs.sparkSession)
-    signed = _signed(docs, words_each).checkpoint()
-    owners = signed.where("doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("owner")).checkpoint()
+    signed = stored(_signed(docs, words_each))
+    owners = stored(signed.where("doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("owner")))
     # Bands of one document per distinct shingle set.
     owned = signed.join(owners, (signed.doc_id == owners.owner) & (signed.set_a == owners.set_a) & (signed.set_b == owners.set_b), "left_semi")
     bands = owned.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).distinct()
     several = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = bands.join(several, "band", "left_semi").checkpoint()
+    members = stored(bands.join(several, "band", "left_semi"))
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi")
-    links = _links(members, _shingle_sets(texts, words_each).checkpoint(), similarity)
+    links = _links(members, stored(_shingle_sets(texts, words_each)), similarity)
     named = signed.select("doc_id", "set_a", "set_b").join(owners, ["set_a", "set_b"], "left")
     if links is not None:
         groups = connected_components(links).select(F.col("node").alias("owner"), "component")
