@@ -4,14 +4,9 @@ Watch-list keywords are normalised like a single keyword parameter: trimmed
 of U+0000-U+0020 and lower-cased; null and empty results are ignored, and
 spellings that normalise alike are one keyword.
 
-A match is a literal substring test. For a list of at most
-``INLINE_LIMIT`` keywords the list is placed into the plan as a literal array
-and each content is tested against it inside whole-stage codegen (no join).
-Longer lists go through an Aho-Corasick automaton in an Arrow-batched pandas
-UDF, which finds all keywords of a content in one pass over its text, so the
-cost does not grow with the number of keywords. Either way the keyword list
-itself is the only thing sent to the driver, and only after its size is
-checked.
+A match is a literal substring test by built-in expressions, for lists of any
+length: the distinct keywords, which analysts type by hand, become one array in
+the plan, and each content is tested against it. There is no join and no Python.
 """
 
 from __future__ import annotations
@@ -21,9 +16,6 @@ from pyspark.sql import functions as F
 
 from nightowl.functions.text import jtrim, lower_root
 
-INLINE_LIMIT = 256
-MAX_KEYWORDS = 1_000_000
-
 
 def normalized_keywords(watch_keywords: DataFrame) -> DataFrame:
     """Distinct normalised keywords: ``keyword``."""
@@ -33,42 +25,12 @@ def normalized_keywords(watch_keywords: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def keyword_list(keywords: DataFrame, limit: int = MAX_KEYWORDS) -> list[str]:
-    """The normalised keywords as a sorted Python list, after checking that
-    there are at most ``limit`` of them."""
-    n = keywords.count()
-    if n > limit:
-        raise ValueError(f"{n} watch keywords exceed the limit of {limit}")
+def keyword_list(keywords: DataFrame) -> list[str]:
+    """The normalised keywords as a sorted Python list."""
     return sorted(r.keyword for r in keywords.collect())
 
 
-def _aho_corasick_udf(words: list[str]):
-    import pandas as pd
-
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("array<string>")
-    def matches(contents: pd.Series) -> pd.Series:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for w in words:
-            automaton.add_word(w, w)
-        automaton.make_automaton()
-
-        def found(text):
-            if text is None:
-                return None
-            return sorted({w for _, w in automaton.iter(text)})
-
-        return contents.map(found)
-
-    return matches
-
-
 def matching_keywords(content: Column, words: list[str]) -> Column:
     """The keywords of ``words`` contained in ``content`` (an array)."""
-    if len(words) <= INLINE_LIMIT:
-        arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        return F.filter(arr, lambda w: F.contains(content, w))
-    return _aho_corasick_udf(words)(content)
+    listed = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
+    return F.filter(listed, lambda w: F.contains(content, w))

@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightowl.functions.clock import post_date_of, post_time_of
-from nightowl.operators.histogram import count_by, count_by_bucket
+from nightowl.operators.histogram import count_by
 from nightowl.operators.lines import time_line_hours
 from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword, valid_posts
 from nightowl.operators.records import dump_records
 from nightowl.sources import tables
 from nightowl.streaming.batches import (
+    latest_batch_id,
     manifest_stream,
     read_batches,
     read_latest,
@@ -35,7 +36,7 @@ from nightowl.streaming.batches import (
     write_batch,
 )
 
-HISTOGRAM_SCHEMA = "hour_bucket STRING, n BIGINT"
+FILE_COUNTS_SCHEMA = "file_id BIGINT, hour_bucket STRING, n BIGINT"
 FILES_SCHEMA = "file_id BIGINT, landed_at TIMESTAMP_NTZ"
 
 
@@ -52,54 +53,44 @@ def _paths(state: str) -> dict[str, str]:
     return {name: os.path.join(state, name) for name in ("checkpoint", "files", "histogram", "counts", "alerts", "records")}
 
 
-def _keep_histogram_current(spark, dump_lines_path, dump_files_path, state, count_files, max_files_per_trigger):
-    """Shared loop of the two incremental hour histograms.
+def _keep_histogram_current(spark: SparkSession, dump_lines_path: str, dump_files_path: str, state: str, counted_rows) -> DataFrame:
+    """Shared run of the two incremental hour histograms.
 
-    Per batch: the newly listed files are recorded in the ``files`` store and
-    the histogram of their lines is added to the previous histogram, which is
-    written as the batch's version of the ``histogram`` store. Both writes
-    belong to the batch; a replay rewrites both.
+    The ``files`` store holds the hour counts of every counted file. A run reads
+    the manifest as a table, however it grew or was rewritten, and counts the
+    listed files that the store lacks. Counts and file ids are one write, so a
+    run that stops halfway leaves neither. A listed file without lines so far is
+    looked for again in the next run.
     """
-    p = _paths(state)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_files = batch.select("file_id", "landed_at").dropDuplicates(["file_id"])
-        lines = lines_of(read_lines(spark, dump_lines_path), new_files)
-        added = count_files(lines)
-        previous = read_latest(spark, p["histogram"], HISTOGRAM_SCHEMA, before=batch_id)
-        current = (
-            previous.unionByName(added)
-            .groupBy("hour_bucket")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") > 0)
-        )
-        write_batch(current.coalesce(1), p["histogram"], batch_id)
-        write_batch(new_files, p["files"], batch_id)
-
-    run_available(manifest_stream(spark, dump_files_path, max_files_per_trigger), p["checkpoint"], handle)
+    store = _paths(state)["files"]
+    done = read_batches(spark, store, FILE_COUNTS_SCHEMA).select("file_id")
+    listed = spark.read.schema(tables.DUMP_FILES_SCHEMA).parquet(dump_files_path).select("file_id")
+    lines = lines_of(read_lines(spark, dump_lines_path), listed.join(done, "file_id", "left_anti"))
+    counts = count_by(counted_rows(lines), "file_id", "hour_bucket")
+    # A file without any counted row is counted too.
+    added = lines.select("file_id").distinct().join(counts, "file_id", "left")
+    latest = latest_batch_id(spark, store)
+    write_batch(added, store, 0 if latest is None else latest + 1)
     return stored_histogram(spark, state)
 
 
 def stored_histogram(spark: SparkSession, state: str) -> DataFrame:
-    """The stored histogram after the last finished batch, sorted by label."""
-    return read_latest(spark, _paths(state)["histogram"], HISTOGRAM_SCHEMA).orderBy("hour_bucket")
+    """The histogram of all counted files, sorted by label."""
+    counts = read_batches(spark, _paths(state)["files"], FILE_COUNTS_SCHEMA).where(F.col("n") > 0)
+    return counts.groupBy("hour_bucket").agg(F.sum("n").alias("n")).orderBy("hour_bucket")
 
 
 def counted_files(spark: SparkSession, state: str) -> DataFrame:
-    """Every file id a landed-file job has counted, with its landing time."""
-    return read_batches(spark, _paths(state)["files"], FILES_SCHEMA).drop("batch")
-
+    """``file_id`` of every file in the histogram."""
+    return read_batches(spark, _paths(state)["files"], FILE_COUNTS_SCHEMA).select("file_id").distinct()
 
-def _time_line_counts(lines: DataFrame) -> DataFrame:
-    return count_by_bucket(time_line_hours(lines, keep_text=False))
 
+def _time_lines(lines: DataFrame) -> DataFrame:
+    return time_line_hours(lines, keep_text=False)
 
-def _keyword_counts(keyword: str):
-    def count(lines: DataFrame) -> DataFrame:
-        posts = valid_posts(lines).where(contains_keyword(F.col("content"), keyword))
-        return count_by_bucket(posts)
 
-    return count
+def _keyword_posts(keyword: str):
+    return lambda lines: valid_posts(lines).where(contains_keyword(F.col("content"), keyword))
 
 
 def posts_per_hour_incremental(
@@ -107,13 +98,10 @@ def posts_per_hour_incremental(
     dump_lines_path: str,
     dump_files_path: str,
     state: str,
-    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Add the time lines of newly listed files to the stored hour histogram;
     return the stored histogram."""
-    return _keep_histogram_current(
-        spark, dump_lines_path, dump_files_path, state, _time_line_counts, max_files_per_trigger
-    )
+    return _keep_histogram_current(spark, dump_lines_path, dump_files_path, state, _time_lines)
 
 
 def keyword_posts_per_hour_incremental(
@@ -122,13 +110,10 @@ def keyword_posts_per_hour_incremental(
     dump_files_path: str,
     state: str,
     keyword: str = DEFAULT_KEYWORD,
-    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Add the keyword posts of newly listed files to the stored keyword
     histogram; return the stored histogram."""
-    return _keep_histogram_current(
-        spark, dump_lines_path, dump_files_path, state, _keyword_counts(keyword), max_files_per_trigger
-    )
+    return _keep_histogram_current(spark, dump_lines_path, dump_files_path, state, _keyword_posts(keyword))
 
 
 PER_FILE_SCHEMA = "path STRING, file_id BIGINT, landed_at TIMESTAMP_NTZ, hour_bucket STRING, n BIGINT"

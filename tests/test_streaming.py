@@ -72,16 +72,24 @@ def test_posts_per_hour_incremental_in_two_runs(spark, odd_dir, odd_tables, tmp_
     assert rows_of(again) == rows_of(second)
 
 
-def test_keyword_incremental_one_file_per_batch(spark, odd_dir, odd_tables, tmp_path):
+def test_incremental_counts_each_file_once_however_the_manifest_changes(spark, odd_dir, odd_tables, tmp_path):
     _, files = odd_tables
-    manifest = str(tmp_path / "manifest")
-    lines_path = table_path(odd_dir, "dump_lines")
-    land_manifest_in_parts(files, manifest, 4)
-    got = landed_files.keyword_posts_per_hour_incremental(
-        spark, lines_path, manifest, str(tmp_path / "state"), max_files_per_trigger=1
-    )
-    want = hourly.keyword_hour_histogram(listed_lines(spark, lines_path, manifest))
-    assert rows_of(got) == rows_of(want)
+    manifest, state, lines_path = str(tmp_path / "dump_files.parquet"), str(tmp_path / "state"), table_path(odd_dir, "dump_lines")
+    # The manifest is one file that grows in place, then the same rows in another order.
+    for part in (files.slice(0, files.num_rows // 2), files, files.take(pa.array(range(files.num_rows)[::-1]))):
+        pq.write_table(part, manifest)
+        got = landed_files.keyword_posts_per_hour_incremental(spark, lines_path, manifest, state)
+        assert rows_of(got) == rows_of(hourly.keyword_hour_histogram(listed_lines(spark, lines_path, manifest)))
+
+
+def test_incremental_counts_lines_that_arrive_after_their_file_was_listed(spark, odd_dir, odd_tables, tmp_path):
+    lines, _ = odd_tables
+    manifest, state, lines_path = table_path(odd_dir, "dump_files"), str(tmp_path / "state"), str(tmp_path / "dump_lines.parquet")
+    late = pc.equal(pc.bit_wise_and(lines["file_id"], 1), 1)
+    for part in (lines.filter(pc.invert(late)), lines):
+        pq.write_table(part, lines_path)
+        got = landed_files.posts_per_hour_incremental(spark, lines_path, manifest, state)
+        assert rows_of(got) == rows_of(hourly.hour_histogram(listed_lines(spark, lines_path, manifest)))
 
 
 def test_relanded_upsert_keeps_current_deliveries(spark, odd_dir, odd_tables, tmp_path):
