@@ -80,13 +80,14 @@ def fit(samples: list[tuple[str, np.ndarray]], landmarks_per_language: int, ridg
             landmarks.append(grams)
     known, place = np.unique(np.concatenate(landmarks)), np.full(2**GRAM_BITS, -1, np.int32)
     place[known] = np.arange(len(known))
-    presence = np.zeros((len(known), len(landmarks)), np.float32)
+    presence = np.zeros((len(known), len(landmarks)), np.uint8)
+    sizes = np.array([len(grams) for grams in landmarks], np.float64)
     for k, grams in enumerate(landmarks):
-        presence[place[grams], k] = 1 / np.sqrt(len(grams))
+        presence[place[grams], k] = 1
 
     def kernel(grams: np.ndarray) -> np.ndarray:
         at = place[grams]
-        return presence[at[at >= 0]].sum(axis=0, dtype=np.float64) / np.sqrt(len(grams))
+        return presence[at[at >= 0]].sum(axis=0, dtype=np.int32) / np.sqrt(len(grams) * sizes)
 
     values, vectors = np.linalg.eigh(np.array([kernel(g) for g in landmarks]))
     kept = values > 1e-6 * values[-1]
@@ -97,7 +98,8 @@ def fit(samples: list[tuple[str, np.ndarray]], landmarks_per_language: int, ridg
     centred = features - middle
     solved = np.linalg.solve(centred.T @ centred + ridge * np.eye(centred.shape[1]), centred.T @ (targets - mean))
     weights = np.zeros((2**GRAM_BITS, len(languages)), np.float32)
-    weights[known] = presence @ (nystroem @ solved)
+    for grams, weight in zip(landmarks, nystroem @ solved / np.sqrt(sizes)[:, None]):
+        weights[grams] += weight
     return LanguageModel(languages, weights, mean - middle @ solved, max_n)
 
 
