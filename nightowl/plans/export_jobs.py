@@ -22,19 +22,10 @@ from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword, post_can
 from nightowl.session import fresh_dir
 from nightowl.sources import tables
 
-# Write tasks per output folder: a date holding a large share of all rows is
-# written by this many tasks instead of one.
-TASKS_PER_FOLDER = 16
-
-
-def spread_for_write(df: DataFrame, folder_col: str, *key_cols: str) -> DataFrame:
-    """Partition rows for a ``partitionBy(folder_col)`` write: by the folder
-    value plus a hash of the row key, so each folder gets at most
-    ``TASKS_PER_FOLDER`` files and no folder is written by a single task."""
-    salt = F.pmod(F.xxhash64(*key_cols), F.lit(TASKS_PER_FOLDER))
-    return df.repartition(folder_col, salt)
-
-
+EXPORT_SCHEMA = (
+    "file_id BIGINT, line_no BIGINT, seq INT, path STRING, post_date DATE, hour INT, user STRING, "
+    "time_line STRING, content STRING"
+)
 EXPORT_COLUMNS = ["file_id", "line_no", "seq", "path", "post_date", "hour", "user", "time_line", "content"]
 
 
@@ -68,8 +59,8 @@ def write_keyword_posts_export(posts: DataFrame, output: str, keyword: str) -> s
     """Write the export for ``keyword`` partitioned by post date, replacing
     that keyword's earlier export (and only it). Returns its folder."""
     folder = export_folder(output, keyword)
-    spread = spread_for_write(posts, "post_date", "file_id", "line_no", "seq")
-    spread.write.mode("overwrite").partitionBy("post_date").parquet(folder)
+    # Rebalancing gives a small date one task and splits a large one by size.
+    posts.hint("rebalance", "post_date").write.mode("overwrite").partitionBy("post_date").parquet(folder)
     return folder
 
 
@@ -77,7 +68,7 @@ def keyword_posts_export(spark: SparkSession, folder: str, keyword: str = DEFAUL
     """Export the keyword posts of ``folder``'s dumps and return the export."""
     posts = keyword_posts_table(tables.dump_lines(spark, folder), tables.dump_files(spark, folder), keyword)
     written = write_keyword_posts_export(posts, fresh_dir(spark, "keyword-posts-export"), keyword)
-    return spark.read.parquet(written).select(*EXPORT_COLUMNS)
+    return spark.read.schema(EXPORT_SCHEMA).parquet(written).select(*EXPORT_COLUMNS)
 
 
 STORE_SCHEMA = "file_id BIGINT, line_no BIGINT, seq INT, line STRING, path STRING, landed_date DATE"
@@ -102,10 +93,10 @@ def compact_dump_lines(spark: SparkSession, dump_lines: DataFrame, dump_files: D
         stored = spark.read.schema(STORE_SCHEMA).parquet(store).select(*LINE_KEY)
         touched = incoming.select("file_id").distinct()
         incoming = incoming.join(stored.join(touched, "file_id", "left_semi"), LINE_KEY, "left_anti")
-    except AnalysisException:
-        pass
-    spread = spread_for_write(incoming, "landed_date", "file_id", "line_no", "seq")
-    spread.write.mode("append").partitionBy("landed_date").parquet(store)
+    except AnalysisException as error:
+        if not tables.is_missing_path(error):
+            raise
+    incoming.hint("rebalance", "landed_date").write.mode("append").partitionBy("landed_date").parquet(store)
     return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
 
 

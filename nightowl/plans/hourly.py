@@ -50,20 +50,6 @@ def keyword_posts_per_hour(spark: SparkSession, folder: str, keyword: str = DEFA
     return keyword_hour_histogram(tables.dump_lines(spark, folder), keyword)
 
 
-def save_posts_per_hour(spark: SparkSession, lines_path: str, output: str) -> None:
-    """Read a dump-lines table and write the posts-per-hour report to ``output``."""
-    lines = spark.read.schema(tables.DUMP_LINES_SCHEMA).parquet(lines_path)
-    write_report(hour_histogram(lines), output)
-
-
-def save_keyword_posts_per_hour(
-    spark: SparkSession, lines_path: str, output: str, keyword: str = DEFAULT_KEYWORD
-) -> None:
-    """Read a dump-lines table and write the keyword-posts-per-hour report to ``output``."""
-    lines = spark.read.schema(tables.DUMP_LINES_SCHEMA).parquet(lines_path)
-    write_report(keyword_hour_histogram(lines, keyword), output)
-
-
 def _duckdb_chars(text: str) -> str:
     """A DuckDB expression for ``text`` built from ``chr()`` calls, so control
     and non-ASCII characters need no escaping in the SQL text."""

@@ -10,16 +10,19 @@ a hot term or handle costs one row per task, not one per occurrence.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightowl.operators import posts as post_ops
-from nightowl.operators.graph import connected_components, with_component_sizes
+from nightowl.operators.graph import connected_components, join_by_node, with_component_sizes
 from nightowl.operators.histogram import count_by
 from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword
 from nightowl.operators.ranking import top_k, top_k_per_group
 from nightowl.plans.record_jobs import post_identity
 from nightowl.plans.user_jobs import user_posts
+from nightowl.session import stored
 from nightowl.sources import tables
 
 _TERM_SEPARATORS = r"[\x00-\x20]+"
@@ -73,14 +76,40 @@ def approx_top_terms_per_hour(spark: SparkSession, folder: str, min_share: float
     task before the shuffle, so its cost follows the number of distinct terms.
     """
     counts = term_counts_per_hour(post_ops.valid_posts(tables.dump_lines(spark, folder)))
-    totals = counts.groupBy("hour_bucket").agg(F.sum("n").alias("total"))
+    totals = counts.groupBy("hour_bucket").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("n"))
     return (
-        counts.join(totals, "hour_bucket")
+        join_by_node(counts, totals, "hour_bucket", "term")
         .where(F.col("n") >= F.col("total") * F.lit(min_share))
         .select("hour_bucket", "term", F.col("n").cast("double").alias("n_est"))
     )
 
 
+def distinctive_terms(posts: DataFrame, min_posts: int = 20, min_lift: float = 2) -> DataFrame:
+    """``hour_bucket, term, n_posts, lift`` of the terms that mark an hour label.
+
+    ``lift`` is the share of the label's posts that have the term, divided by
+    the share of all posts that have it. A post also counts under the null term,
+    which gives the number of posts in the same pass. The threshold is compared
+    in whole numbers, so a lift of exactly ``min_lift`` counts.
+    """
+    terms = F.array_append(F.array_distinct(terms_of(F.col("content"))), F.lit(None).cast("string"))
+    counts = stored(count_by(posts.select("hour_bucket", F.explode(terms).alias("term")), "hour_bucket", "term", name="n_posts"))
+    hours = counts.where("term is null").select("hour_bucket", F.col("n_posts").alias("hour_posts"))
+    n_all = F.lit(hours.agg(F.sum("hour_posts")).first()[0] or 0)
+    found = counts.where("term is not null")
+    per_term = found.groupBy("term").agg(F.sum("n_posts").alias("term_posts"))
+    # Few terms of an hour reach min_posts, so only those meet the other counts.
+    joined = found.where(F.col("n_posts") >= min_posts).join(per_term, "term").join(hours, "hour_bucket")
+    n, term, hour, every = (c.cast("decimal(17,0)") for c in (F.col("n_posts"), F.col("term_posts"), F.col("hour_posts"), n_all))
+    lift = F.col("n_posts").cast("double") * n_all / (F.col("hour_posts").cast("double") * F.col("term_posts"))
+    return joined.where(n * every >= term * hour * F.lit(Decimal(str(min_lift)))).select("hour_bucket", "term", "n_posts", lift.alias("lift"))
+
+
+def distinctive_terms_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms at least twice as common in an hour's posts as in all posts."""
+    return distinctive_terms(post_ops.valid_posts(tables.dump_lines(spark, folder)))
+
+
 def approx_post_length_quantiles_per_hour(
     spark: SparkSession, folder: str, accuracy: int = 10000
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DUMP_LINES_SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING"
@@ -20,14 +21,22 @@ POST_LABELS_SCHEMA = (
     "about_sleep BOOLEAN, labeled_at TIMESTAMP_NTZ"
 )
 
+SOURCE_TIME_ZONES_SCHEMA = "zone_id BIGINT, source STRING, time_zone STRING"
+
 SCHEMAS = {
     "dump_lines": DUMP_LINES_SCHEMA,
     "dump_files": DUMP_FILES_SCHEMA,
     "watch_keywords": WATCH_KEYWORDS_SCHEMA,
     "post_labels": POST_LABELS_SCHEMA,
+    "source_time_zones": SOURCE_TIME_ZONES_SCHEMA,
 }
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -54,3 +63,7 @@ def watch_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "post_labels")
+
+
+def source_time_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "source_time_zones")

@@ -1,6 +1,6 @@
 """Read raw dump text files into the line-table shape ``(file_id, line_no, line)``.
 
-Collectors deliver plain UTF-8 text. Spark's text source already splits LF,
+Collectors deliver plain UTF-8 text; malformed bytes are read as U+FFFD. Spark's text source already splits LF,
 CRLF and bare-CR line breaks and decompresses by file extension, but it does
 not number lines. Line numbers are rebuilt without a driver-side loop:
 
@@ -33,7 +33,7 @@ def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("mid"),
-            F.col("value").alias("line"),
+            F.make_valid_utf8("value").alias("line"),
         )
         .withColumn("row_in_task", F.col("mid").bitwiseAND(F.lit(_ID_MASK)))
     )

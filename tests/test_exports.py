@@ -41,3 +41,8 @@ def test_export_holds_every_keyword_post_and_rerun_replaces(spark, odd_dir, tmp_
         map(tuple, keyword_posts(lines, "sleep").select(*key).collect())
     )
     assert export_jobs.export_folder(out, "Sleep ") != export_jobs.export_folder(out, "sleep")
+
+
+def test_export_without_matches_has_its_columns(spark, small_dir):
+    found = export_jobs.keyword_posts_export(spark, small_dir, "no post says this")
+    assert found.columns == export_jobs.EXPORT_COLUMNS and found.count() == 0
