@@ -10,8 +10,10 @@ arrived first, and a shingle stops once it can no longer be first anywhere.
 Documents with equal shingle sets are one representative from the start. Bands
 of signature slots bring candidates together. Within a band's group, members
 are compared exactly with a centre, not with each other. What a link connects
-needs no further look; groups that still hold unconnected documents get new
-centres, twice as many each time, until every possible link is decided.
+needs no further look. Documents that are still unconnected are grouped anew by
+their rarest shingles, since a passage that many documents quote fills bands with
+documents that are not alike. These groups get new centres, four times as many
+each time, until every possible link is decided.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from nightowl.llm.text_arrays import mix, row_chunks, word_runs, words_of_texts
-from nightowl.operators.graph import connected_components
+from nightowl.operators.graph import connected_components, join_by_node
 from nightowl.session import stored
 
 SHINGLE_WORDS = 5
@@ -155,30 +157,61 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def _by_rare_shingles(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``band, doc, passed``: the documents in ``docs`` by shingles of which any two alike ones share at least one.
+
+    Take shingles from rare to common. At most ``1 - similarity`` of a document's
+    weight can lie outside of what it shares with one like it, so their rarest
+    common shingle comes before more weight than that has passed in either.
+    ``passed`` is that share of the weight, from which ``_links`` bounds the likeness.
+    """
+    weight = F.aggregate("weights", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    own = sets.join(docs, sets.doc_id == docs.doc, "left_semi").select(F.col("doc_id").alias("doc"), weight.alias("total"), F.explode(F.arrays_zip("ids", "weights")).alias("each"))
+    own = own.select("doc", "total", F.col("each.ids").cast("bigint").alias("band"), F.col("each.weights").alias("weight"))
+    counts = own.groupBy("band").agg(F.count(F.lit(1)).alias("n")).withColumn("found", F.col("n"))
+    passed = F.sum("weight").over(Window.partitionBy("doc").orderBy("found", "band").rowsBetween(Window.unboundedPreceding, -1))
+    ordered = join_by_node(own, counts, "band", "doc").withColumn("passed", F.coalesce(passed, F.lit(0)) / F.col("total"))
+    return ordered.where((F.col("found") > 1) & (F.col("passed") <= 1 - similarity + 1e-9)).select("band", "doc", "passed")
+
+
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of groups that hold more than one label."""
+    mixed = members.join(labels, "doc").groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+    return stored(members.join(mixed.select("band"), "band", "left_semi"))
+
+
 def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """``a, b`` for linked documents. ``members`` has ``band`` and ``doc``.
+    """``a, b`` for linked documents. ``members`` has ``band``, ``doc`` and ``n``, the size of the band's group.
 
+    Documents that meet the most others come first as centres: the text that
+    others were copied from links most of its copies at once. If shares ``u`` and
+    ``v`` of two documents' weights are not in common, their likeness is at most
+    ``(1 - u)(1 - v) / (1 - uv)``.
     Documents with one label are connected already. A group is done when one
     label is left in it; a centre leaves it once compared with every member of
     another label.
     """
     compared, turn = None, 0
-    labels = stored(members.select("doc").distinct().withColumn("label", F.col("doc")))
+    met_by = stored(members.groupBy("doc").agg(F.sum("n").alias("meets")))
+    labels = met_by.select("doc", F.col("doc").alias("label"))
+    members = stored(members.select("band", "doc", F.lit(0.0).alias("passed")).join(met_by, "doc"))
+    possible = (1 - F.col("passed")) * (1 - F.col("other_passed")) >= (similarity - 1e-9) * (1 - F.col("passed") * F.col("other_passed"))
     while not members.isEmpty():
-        # Only the smallest ids of each task reach the shuffle, whatever the size of a group.
-        place = F.row_number().over(Window.partitionBy("band").orderBy("doc"))
-        centres = stored(members.withColumn("place", place).where(F.col("place") <= 2**turn).drop("place"))
-        other = centres.join(labels, "doc").select("band", F.col("doc").alias("other"), F.col("label").alias("other_label"))
-        met = members.join(labels, "doc").join(other, "band").where(F.col("label") != F.col("other_label"))
+        # Only the first rows of each task reach the shuffle, whatever the size of a group.
+        place = F.row_number().over(Window.partitionBy("band").orderBy(F.col("meets").desc(), "doc"))
+        centres = stored(members.withColumn("place", place).where(F.col("place") <= 4**turn).drop("place"))
+        other = centres.join(labels, "doc").select("band", F.col("doc").alias("other"), F.col("label").alias("other_label"), F.col("passed").alias("other_passed"))
+        met = members.join(labels, "doc").join(other, "band").where((F.col("label") != F.col("other_label")) & possible)
         pairs = met.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("centre")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["doc", "centre"], "left_anti")
         found = stored(_likeness(pairs, sets))
         compared = found if compared is None else compared.unionByName(found)
         labels = _merged(labels, compared.where(F.col("distance") <= 1 - similarity + 1e-9))
-        members = members.join(centres, ["band", "doc"], "left_anti")
-        mixed = members.join(labels, "doc").groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-        members, turn = stored(members.join(mixed.select("band"), "band", "left_semi")), turn + 1
+        members = _unsettled(members.join(centres, ["band", "doc"], "left_anti"), labels)
+        if turn == 0:
+            members = _unsettled(_by_rare_shingles(members.select("doc").distinct(), sets, similarity).join(met_by, "doc"), labels)
+        turn += 1
     if compared is None:
         return None
     return compared.where(F.col("distance") <= 1 - similarity + 1e-9).select(F.col("doc").alias("a"), F.col("centre").alias("b"))
@@ -197,8 +230,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, words_each:
     # Bands of one document per distinct shingle set.
     owned = signed.join(owners, (signed.doc_id == owners.owner) & (signed.set_a == owners.set_a) & (signed.set_b == owners.set_b), "left_semi")
     bands = owned.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).distinct()
-    several = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(bands.join(several, "band", "left_semi"))
+    several = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(bands.join(several, "band"))
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi")
     links = _links(members, stored(_shingle_sets(texts, words_each)), similarity)

@@ -78,6 +78,33 @@ def test_near_duplicates(docs):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9, 10: 10, 11: 11}
 
 
+def test_near_duplicates_among_texts_that_quote_one_passage(spark):
+    passage = prose(20, 60).split()
+    texts = {}
+    for k in range(80):
+        own = prose(100 + k % 40, 12 + k % 9).split()
+        words = passage + own
+        if k >= 40:
+            words[random.Random(k).randrange(60)] = f"edit{k}"
+        texts[k] = " ".join(words)
+    parent = dict.fromkeys(texts)
+
+    def shingles(text):
+        w = text.split()
+        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+
+    sets = {k: shingles(t) for k, t in texts.items()}
+    for k in texts:
+        parent[k] = k
+    for a in texts:
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((parent[a], parent[b]))
+                parent = {k: low if v == high else v for k, v in parent.items()}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(table).collect()} == parent
+
+
 def test_probability_jaccard_is_jaccard_for_plain_sets():
     a, b = (np.arange(10), np.ones(10)), (np.arange(5, 20), np.ones(15))
     assert probability_jaccard(a, b) == pytest.approx(5 / 20)
