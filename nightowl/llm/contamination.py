@@ -1,16 +1,17 @@
 """Benchmark passages that leaked into documents, also when reworded.
 
 Words are hashed to terms; their document frequencies come from all documents.
-A distributed randomised SVD (Halko, Martinsson and Tropp, 2011) of the
-benchmark's TF-IDF passages gives the latent space. Documents are read through
-overlapping windows of several widths, and windows close to a benchmark passage
-there are candidates. The longest common subsequence of words decides: most of
-the passage in order is a leak, and so is a looser paraphrase if it keeps the
-passage's answer, its closing words.
+An index of every passage's rarest words finds the places that can hold enough
+of it: a text that lacks all but few of these words has too few of the
+passage's words in all, so no leak is passed over, however large the benchmark.
+The longest common subsequence of words decides: most of the passage in order is
+a leak, and so is a looser paraphrase if it keeps the passage's answer, its
+closing words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,10 @@ from nightowl.llm.text_arrays import row_chunks, word_fingerprints, words_of_tex
 
 TERM_BITS = 18
 _SLICES = 64
+# Of an item's rarest words, so many must stand in a stretch of text.
+_HITS = 5
+# Stretches begin every half item and overlap; a leak of up to twice its item's length is whole in one.
+_HALVES = 5
 
 
 def _terms(words: np.ndarray) -> np.ndarray:
@@ -66,32 +71,6 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     return np.log((total[-1] + 1) / (total[:-1] + 0.5)).clip(0.01)
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, columns: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """An orthonormal basis (terms of ``columns`` x ``rank``) of the leading
-    right singular vectors of the passages' TF-IDF matrix.
-
-    Tasks multiply their rows of the matrix with the current basis and back;
-    only sums of the size of the basis leave them.
-    """
-    basis = np.random.default_rng(5).standard_normal((len(columns), min(rank, len(columns))))
-    for _ in range(rounds + 1):
-        basis = np.linalg.qr(basis)[0]
-
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    terms, counts = np.unique(_terms(word_fingerprints(text)), return_counts=True)
-                    if len(terms):
-                        values = counts * weights[terms] / np.linalg.norm(counts * weights[terms])
-                        at = np.searchsorted(columns, terms)
-                        total[at] += np.outer(values, values @ basis[at])
-            yield _sliced(total)
-
-        basis = _summed(passages.select("text").mapInArrow(multiply, "slice int, sums array<double>")).reshape(basis.shape)
-    return np.linalg.qr(basis)[0]
-
-
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, one machine-word step per element of ``b``."""
     places: dict[int, int] = {}
@@ -107,107 +86,107 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 @dataclass
 class Passages:
-    """The benchmark as tasks need it: words by item, latent vectors, and the
-    terms that any item uses with their projections."""
+    """The benchmark as tasks need it: words and their weights by item, and
+    for each of the ``rare`` words the items that are looked up by it."""
 
     ids: list[int]
     words: list[np.ndarray]
-    vectors: np.ndarray
-    places: np.ndarray
-    projection: np.ndarray
-    own_mass: np.ndarray
-    mass: np.ndarray
-    item_mass: np.ndarray
-    widths: list[int]
+    weights: list[np.ndarray]
+    halves: np.ndarray
+    least_hits: np.ndarray
+    rare: np.ndarray
+    stops: np.ndarray
+    items: np.ndarray
+    rare_terms: np.ndarray
 
 
-def _passages(benchmark: DataFrame, weights: np.ndarray, rank: int) -> Passages | None:
+def _passages(benchmark: DataFrame, weights: np.ndarray, share: float) -> Passages | None:
+    """``share``: how much of an item's words a leak holds at least."""
     rows = [(r["item_id"], word_fingerprints(r["text"])) for r in benchmark.select("item_id", "text").collect()]
     rows = [(i, w) for i, w in rows if len(w)]
     if not rows:
         return None
-    columns = np.unique(np.concatenate([_terms(w) for _, w in rows]))
-    basis = latent_space(benchmark, weights, columns, rank)
-    projection = (basis * weights[columns][:, None]).astype(np.float32)
-    projection = np.vstack([projection, np.zeros_like(projection[:1])])
-    places = np.full(2**TERM_BITS, -1, np.int32)
-    places[columns] = np.arange(len(columns))
-    vectors = np.array([projection[np.searchsorted(columns, _terms(w))].sum(axis=0) for _, w in rows])
-    mass = weights**2
-    own = np.zeros_like(mass)
-    own[columns] = mass[columns]
-    lengths = [len(w) for _, w in rows]
-    widths = [max(4, min(lengths))]
-    while widths[-1] < max(lengths):
-        widths.append(int(widths[-1] * 1.3) + 1)
-    norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Passages([i for i, _ in rows], [w for _, w in rows], vectors / norms, places, projection, own, mass, np.array([mass[_terms(w)].sum() for _, w in rows]), widths)
-
-
-def _candidates(words: np.ndarray, p: Passages, cosine: float) -> Iterator[tuple[int, int, int, float]]:
-    """``(item, start, width, cosine)`` of windows near an item in latent space."""
-    terms = _terms(words)
-    own = np.concatenate([[0], np.cumsum(p.own_mass[terms])])
-    mass = np.concatenate([[0], np.cumsum(p.mass[terms])])
-    sizes = np.array([len(w) for w in p.words])
-    for narrower, width in zip([0, *p.widths], p.widths):
-        items = np.flatnonzero((sizes > narrower) & (sizes <= width))
-        if not len(items):
-            continue
-        start = np.arange(0, max(len(words) - width // 2, 1), max(width // 4, 1))
-        stop = np.minimum(start + width, len(words))
-        # Terms that no item uses add to a window's length but not to its projection.
-        held, whole = own[stop] - own[start], mass[stop] - mass[start]
-        # And a leak holds most of the weight of its item.
-        kept = np.flatnonzero((held >= cosine**2 * whole) & (held >= 0.4 * p.item_mass[items].min()))
-        for some in np.array_split(kept, len(kept) // 2000 + 1):
-            if not len(some):
-                continue
-            # Words that no item uses, and places after the window, have the empty last row.
-            vectors = np.zeros((len(some), p.projection.shape[1]), np.float32)
-            for step in range(width):
-                at = start[some] + step
-                vectors += p.projection[np.where(at < stop[some], p.places[terms[np.minimum(at, len(terms) - 1)]], -1)]
-            length = np.sqrt(mass[stop[some]] - mass[start[some]])
-            likeness = vectors @ p.vectors[items].T.astype(np.float32) / np.maximum(length, 1e-9)[:, None]
-            for row, k in zip(*np.nonzero(likeness >= cosine)):
-                yield int(items[k]), int(start[some][row]), width, float(likeness[row, k])
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.8, reworded: float = 0.6, cosine: float = 0.5, rank: int = 128) -> DataFrame:
+    least_hits, looked_up = [], []
+    for _, words in rows:
+        needed = max(1, math.ceil(share * len(words) - 1e-9))
+        least_hits.append(min(needed, _HITS))
+        # A leak lacks at most ``len(words) - needed`` words, so it has the least hits among these.
+        rarest = np.argsort(-weights[_terms(words)], kind="stable")[: len(words) - needed + least_hits[-1]]
+        looked_up.append(np.unique(words[rarest]))
+    items = np.repeat(np.arange(len(rows)), [len(x) for x in looked_up])
+    every = np.concatenate(looked_up)
+    order = np.argsort(every, kind="stable")
+    rare, first = np.unique(every[order], return_index=True)
+    rare_terms = np.zeros(2**TERM_BITS, bool)
+    rare_terms[_terms(rare)] = True
+    halves = np.array([(len(w) + 1) // 2 for _, w in rows])
+    masses = [weights[_terms(w)] ** 2 for _, w in rows]
+    return Passages([i for i, _ in rows], [w for _, w in rows], masses, halves, np.array(least_hits), rare, np.append(first, len(every)), items[order], rare_terms)
+
+
+def _candidates(words: np.ndarray, lengths: np.ndarray, p: Passages) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, item, start, stop)`` of all stretches of texts that can hold a leak of an item."""
+    at = np.flatnonzero(p.rare_terms[_terms(words)])
+    known = np.minimum(np.searchsorted(p.rare, words[at]), len(p.rare) - 1)
+    same = p.rare[known] == words[at]
+    at, known = at[same], known[same]
+    if not len(at):
+        return
+    # One hit for each item that has the word.
+    counts = p.stops[known + 1] - p.stops[known]
+    items = p.items[np.arange(counts.sum()) + np.repeat(p.stops[known] - np.cumsum(counts) + counts, counts)]
+    ends = np.cumsum(lengths)
+    at = np.repeat(at, counts)
+    begin = (ends - lengths)[np.searchsorted(ends, at, side="right")]
+    latest = (at - begin) // p.halves[items]
+    # A text has fewer stretches than words: its begin and a stretch's number make a key.
+    keys = [(items * len(words) + begin + latest - back)[latest >= back] for back in range(_HALVES)]
+    keys, hits = np.unique(np.concatenate(keys), return_counts=True)
+    items, places = np.divmod(keys, len(words))
+    enough = hits >= p.least_hits[items]
+    items, places = items[enough], places[enough]
+    rows = np.searchsorted(ends, places, side="right")
+    begin = (ends - lengths)[rows]
+    starts = begin + (places - begin) * p.halves[items]
+    stops = np.minimum(starts + _HALVES * p.halves[items], ends[rows])
+    yield from zip(rows.tolist(), items.tolist(), starts.tolist(), stops.tolist())
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.8, reworded: float = 0.6, cosine: float = 0.5) -> DataFrame:
     """``doc_id, item_id, cosine, overlap, answer_overlap``: benchmark items found in documents.
 
     ``overlap`` is the share of the item's words that stand in the document in
     order and close together. From ``verbatim`` on it is a leak; from ``reworded``
     on it is one if at least four fifths of the item's last quarter, its answer,
-    stand there in order too. Items are the query set: they are held by every
-    task. Null or empty texts neither leak nor match; an item or document that
-    occurs in several rows gives a result for each.
+    stand there in order too. The TF-IDF ``cosine`` of the item and those of its
+    words that stand there (1 for a copy) keeps out places that share only common
+    words. Items are the query set: they are held by every task. Null or empty
+    texts neither leak nor match; an item or document that occurs in several
+    rows gives a result for each.
     """
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
     weights = term_weights(docs)
-    known = _passages(benchmark, weights, rank)
+    known = _passages(benchmark, weights, min(verbatim, reworded))
     schema = f"doc_id {id_type}, item_id bigint, cosine double, overlap double, answer_overlap double"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_chunks(batch, "text") if known else ():
                 words, lengths = words_of_texts(part.column("text").to_pylist())
-                ends = np.cumsum(lengths)
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for item, start, width, likeness in _candidates(words, known, cosine):
-                    wanted = known.words[item]
-                    # Windows may touch several documents; each is judged by its own words.
-                    for row in range(np.searchsorted(ends, start, side="right"), np.searchsorted(ends, start + width - 1, side="right") + 1):
-                        if row == len(ends) or best.get((row, item), (0, 0, 0))[1] == 1:
-                            continue
-                        low, high = max(start - width // 2, ends[row] - lengths[row]), min(start + width + width // 2, ends[row])
-                        here = words[low:high]
-                        overlap = common_subsequence(wanted, here) / len(wanted)
-                        answer = wanted[-max(1, len(wanted) // 4) :]
-                        kept = common_subsequence(answer, here) / len(answer)
-                        if overlap >= verbatim or overlap >= reworded and kept >= 0.8:
-                            best[row, item] = max(best.get((row, item), (0, 0, 0)), (likeness, overlap, kept), key=lambda x: x[1])
+                for row, item, start, stop in _candidates(words, lengths, known):
+                    if best.get((row, item), (0, 0, 0))[1] == 1:
+                        continue
+                    wanted, here = known.words[item], words[start:stop]
+                    overlap = common_subsequence(wanted, here) / len(wanted)
+                    if overlap < min(verbatim, reworded):
+                        continue
+                    answer = wanted[-max(1, len(wanted) // 4) :]
+                    kept = common_subsequence(answer, here) / len(answer)
+                    mass = known.weights[item]
+                    likeness = math.sqrt(mass[np.isin(wanted, here)].sum() / mass.sum())
+                    if likeness >= cosine and (overlap >= verbatim or overlap >= reworded and kept >= 0.8):
+                        best[row, item] = max(best.get((row, item), (0, 0, 0)), (likeness, overlap, kept), key=lambda x: x[1])
                 rows = pa.array([row for row, _ in best], pa.int64())
                 arrays = [part.column("doc_id").take(rows), pa.array([known.ids[item] for _, item in best], pa.int64())]
                 arrays += [pa.array([x[k] for x in best.values()], pa.float64()) for k in range(3)]

@@ -169,6 +169,17 @@ def test_leaks_word_by_word_and_reworded(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0 and find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_every_copy_is_found_with_many_items(spark):
+    # Made-up words, so that items share some of them as items in one language do.
+    pick = random.Random(80)
+    common = [f"w{k}" for k in range(30000)]
+    items = [" ".join(pick.choice(common[: pick.choice((300, 3000, 30000))]) for _ in range(30)) for _ in range(2000)]
+    filler = [" ".join(pick.choice(common) for _ in range(40)) for _ in range(2000)]
+    docs = spark.createDataFrame([(k, f"{filler[k]} {item} {filler[-k]}") for k, item in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()) == [(k, k) for k in range(2000)]
+
+
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2])) == 3
 
