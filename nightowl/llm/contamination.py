@@ -1,6 +1,8 @@
 """Benchmark passages that leaked into documents, also when reworded.
 
-Words are hashed to terms; their document frequencies come from all documents.
+Words are hashed to terms. A term weighs the less, the more different words it
+follows in all documents; copies of a passage repeat its words in the same places,
+so a passage's weight stays the same however many documents hold it.
 An index of every passage's rarest words finds the places that can hold enough
 of it: a text that lacks all but few of these words has too few of the
 passage's words in all, so no leak is passed over, however large the benchmark.
@@ -19,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightowl.llm.blocks import flat
 from nightowl.llm.text_arrays import row_chunks, word_fingerprints, words_of_texts
 
 TERM_BITS = 18
 _SLICES = 64
+_REGISTERS = 16
 # Of an item's rarest words, so many must stand in a stretch of text.
 _HITS = 5
 # Stretches begin every half item and overlap; a leak of up to twice its item's length is whole in one.
@@ -34,41 +36,42 @@ def _terms(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
-def _summed(partial: DataFrame) -> np.ndarray:
-    """Adds up arrays that tasks emit in slices (``slice, sums``) and joins the slices."""
-
-    def add(group: pa.Table) -> pa.Table:
-        total = np.sum([x.values.to_numpy() for x in group.column("sums")], axis=0)
-        return pa.table({"slice": group.column("slice")[:1], "sums": pa.array([total], pa.list_(pa.float64()))})
-
-    rows = partial.groupBy("slice").applyInArrow(add, "slice int, sums array<double>").toArrow()
-    return flat(rows.sort_by("slice").column("sums"))
-
-
-def _sliced(total: np.ndarray) -> pa.RecordBatch:
-    parts = np.array_split(total.ravel(), _SLICES)
-    arrays = [pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.list_(pa.float64()))]
-    return pa.RecordBatch.from_arrays(arrays, names=["slice", "sums"])
-
-
 def term_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of every term, over all documents."""
+    """How rare every term is, from the number of different words it follows.
+
+    The number is estimated from ``_REGISTERS`` registers a term, each with the
+    highest rank of the hashes it was given (HyperLogLog; Flajolet et al., 2007).
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last number counts the documents.
-        total = np.zeros(2**TERM_BITS + 1)
+        ranks = np.zeros(2**TERM_BITS * _REGISTERS, np.uint8)
         for batch in batches:
             for part in row_chunks(batch, "text"):
                 words, lengths = words_of_texts(part.column("text").to_pylist())
-                keys = np.repeat(np.arange(len(lengths)) << TERM_BITS, lengths) | _terms(words)
-                total[:-1] += np.bincount(np.unique(keys) & (2**TERM_BITS - 1), minlength=2**TERM_BITS)
-                total[-1] += part.num_rows
-        yield _sliced(total)
-
-    total = _summed(docs.select("text").mapInArrow(count, "slice int, sums array<double>"))
-    if not len(total):
+                before = np.roll(words, 1)
+                # A text's first word follows the text's beginning.
+                before[(np.cumsum(lengths) - lengths)[lengths > 0]] = _REGISTERS
+                rest = before // np.uint64(_REGISTERS)
+                zeros = np.bitwise_count(~rest & (rest - np.uint64(1)))
+                np.maximum.at(ranks, _terms(words) * _REGISTERS + (before % np.uint64(_REGISTERS)).astype(np.int64), zeros + np.uint8(1))
+        parts = [x.tobytes() for x in np.split(ranks, _SLICES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "ranks"])
+
+    def highest(group: pa.Table) -> pa.Table:
+        total = np.max([np.frombuffer(x, np.uint8) for x in group.column("ranks").to_pylist()], axis=0)
+        return pa.table({"slice": group.column("slice")[:1], "ranks": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "slice int, ranks binary"
+    rows = docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(highest, schema).toArrow()
+    if not rows.num_rows:
         return np.ones(2**TERM_BITS)
-    return np.log((total[-1] + 1) / (total[:-1] + 0.5)).clip(0.01)
+    ranks = np.frombuffer(b"".join(rows.sort_by("slice").column("ranks").to_pylist()), np.uint8).reshape(-1, _REGISTERS)
+    followed = 0.673 * _REGISTERS**2 / np.exp2(-ranks.astype(np.float32)).sum(axis=1)
+    unused = (ranks == 0).sum(axis=1)
+    few = (followed <= 2.5 * _REGISTERS) & (unused > 0)
+    followed[few] = _REGISTERS * np.log(_REGISTERS / unused[few])
+    followed = np.maximum(followed, 1)
+    return np.log1p(followed.max() / followed)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -158,8 +161,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.8, rew
     ``overlap`` is the share of the item's words that stand in the document in
     order and close together. From ``verbatim`` on it is a leak; from ``reworded``
     on it is one if at least four fifths of the item's last quarter, its answer,
-    stand there in order too. The TF-IDF ``cosine`` of the item and those of its
-    words that stand there (1 for a copy) keeps out places that share only common
+    stand there in order too. The ``cosine`` of the item and those of its
+    words that stand there, weighted by rarity (1 for a copy), keeps out places that share only common
     words. Items are the query set: they are held by every task. Null or empty
     texts neither leak nor match; an item or document that occurs in several
     rows gives a result for each.

@@ -180,6 +180,17 @@ def test_every_copy_is_found_with_many_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()) == [(k, k) for k in range(2000)]
 
 
+def test_passage_that_a_third_of_the_documents_share(spark):
+    # Made-up words; the second item has other words in some places.
+    passage = [f"p{k}" for k in range(30)]
+    edited = [w if k % 10 else f"new{k}" for k, w in enumerate(passage)]
+    texts = [f"{prose(2 * k, 40)} {' '.join(passage) if k % 3 == 0 else ''} {prose(2 * k + 1, 40)}" for k in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(edited))], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect())
+    assert found == [(k, i) for k in range(0, 900, 3) for i in (1, 2)]
+
+
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2])) == 3
 
