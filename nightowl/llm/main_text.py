@@ -1,9 +1,10 @@
 """The main text of web pages, without what a site repeats on its pages.
 
 Every element's subtree (tags and text) is hashed. Hashes are counted per host
-over pages with different articles; a subtree that recurs on many of them is the
-site's template and is deleted. Paragraphs and headings inside an article are
-never taken for template, because articles may quote each other. What elements
+over pages with different articles; a block that recurs on a large share of them is
+the site's template and is deleted. Inline elements, blocks amid text, and paragraphs
+and headings inside an article are never taken for template, because articles may
+use the same words and quote each other. What elements
 say about themselves (``nav``, ``footer``, ``class="ad"`` and so on) removes the
 boilerplate of hosts with few pages.
 """
@@ -59,6 +60,7 @@ class Element:
     role: str = ""
     inside: list["Element | str"] = field(default_factory=list)
     hash: int = 0
+    may_be_template: bool = False
 
 
 def parse_page(page: str) -> Element:
@@ -133,7 +135,7 @@ def _roots(page: Element, dropped: frozenset[int]) -> list[Element]:
         found, below = [], [page]
         while below:
             element = below.pop()
-            if element.hash in dropped or _is_boilerplate(element, False):
+            if element.may_be_template and element.hash in dropped or _is_boilerplate(element, False):
                 continue
             if element.tag == wanted or element.role == wanted:
                 found.append(element)
@@ -153,37 +155,44 @@ def main_text(page: Element, dropped: frozenset[int] = frozenset()) -> str:
             part = below.pop()
             if isinstance(part, str):
                 parts.append(part)
-            elif part is root or not (part.hash in dropped or _is_boilerplate(part, root is not page)):
-                edge = [" "] if part.tag in _BLOCKS else []
-                below += [*edge, *reversed(part.inside), *edge]
+                continue
+            edge = [" "] if part.tag in _BLOCKS else []
+            gone = part is not root and (part.may_be_template and part.hash in dropped or _is_boilerplate(part, root is not page))
+            below += edge if gone else [*edge, *reversed(part.inside), *edge]
     return " ".join("".join(parts).split())
 
 
-def _template_candidates(page: Element) -> set[int]:
-    """Hashes of subtrees that may belong to a site's template."""
-    found, below = set(), [(page, False)]
+def _has_own_text(element: Element) -> bool:
+    return any(isinstance(x, str) and x.strip() for x in element.inside)
+
+
+def _mark_template_candidates(page: Element) -> None:
+    """Mark the blocks that may belong to a site's template."""
+    below = [(page, False, False)]
     while below:
-        element, in_article = below.pop()
+        element, in_article, amid_text = below.pop()
         whole = element.tag in ("root", "html", "body", "article", "main") or element.role in ("article", "main")
-        if not whole and not (in_article and element.tag in _TEXT_BLOCKS):
-            found.add(element.hash)
-        if not (in_article and element.tag in _TEXT_BLOCKS):
+        own_words = in_article and element.tag in _TEXT_BLOCKS
+        element.may_be_template = element.tag in _BLOCKS - {"br"} and not (whole or own_words or amid_text)
+        if not own_words:
             inner = in_article or element.tag in ("article", "main") or element.role in ("article", "main")
-            below += [(x, inner) for x in element.inside if isinstance(x, Element)]
-    return found
+            # Stray text beside a page's main parts does not make them running text.
+            amid_text = element.tag not in ("root", "html", "body") and _has_own_text(element)
+            below += [(x, inner, amid_text) for x in element.inside if isinstance(x, Element)]
 
 
 def _parsed(text: str | None) -> Element:
     page = parse_page(text or "")
     _hash(page)
+    _mark_template_candidates(page)
     return page
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.1) -> DataFrame:
     """``pages`` with ``text`` in place of ``html``.
 
-    A subtree is template if it occurs on ``least_pages`` or more pages of its
-    host that differ in their articles. White space in a block is one space,
+    A block is template if it occurs on ``least_pages`` or more pages of its host
+    that differ in their articles, and on ``least_share`` or more of all such pages. White space in a block is one space,
     and so is the border between blocks. A null or empty page has an empty
     text. Rows with a null ``page_id`` keep their recurring subtrees, and rows
     that share one share their template. A column named ``text`` is replaced.
@@ -198,20 +207,28 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
                 rows, hashes, articles = [], [], []
                 for k, text in enumerate(part.column("html").to_pylist()):
                     page = _parsed(text)
-                    own = _template_candidates(page)
+                    # The 0 stands for the page itself and counts the host's pages.
+                    own = {0} | {x.hash for x in _walk(page) if x.may_be_template}
                     rows += [k] * len(own)
                     hashes += own
                     articles += [xxhash.xxh64_intdigest(main_text(page)) - 2**63] * len(own)
                 take = pa.array(rows, pa.int64())
-                keys = [xxhash.xxh64_intdigest(f"{h} {x}") - 2**63 for h, x in zip(part.column("host").take(take).to_pylist(), hashes)]
-                arrays = [part.column("page_id").take(take), *(pa.array(x, pa.int64()) for x in (keys, hashes, articles))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["page_id", "key", "hash", "article"])
+                hosts = part.column("host").take(take).to_pylist()
+                keys, sites = ([xxhash.xxh64_intdigest(f"{h} {x}") - 2**63 for h, x in zip(hosts, y)] for y in (hashes, [0] * len(hosts)))
+                arrays = [part.column("page_id").take(take), *(pa.array(x, pa.int64()) for x in (keys, sites, hashes, articles))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["page_id", "key", "site", "hash", "article"])
 
     id_type = pages.select("page_id").schema[0].dataType.simpleString()
-    found = pages.select("page_id", host.alias("host"), "html").mapInArrow(subtrees, f"page_id {id_type}, key bigint, hash bigint, article bigint").checkpoint()
-    distinct = found.groupBy("key", "article").agg(F.count(F.lit(1)).alias("n"))
-    template = distinct.groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("articles")).where(F.col("articles") >= least_pages)
-    dropped = join_by_node(found.select("page_id", "key", "hash"), template.drop("articles"), "key", "page_id")
+    found = pages.select("page_id", host.alias("host"), "html").mapInArrow(subtrees, f"page_id {id_type}, key bigint, site bigint, hash bigint, article bigint").checkpoint()
+    distinct = found.groupBy("key", "site", "article").agg(F.count(F.lit(1)).alias("n"))
+    recurring = distinct.groupBy("key", "site").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("articles")).where(F.col("articles") >= least_pages)
+    recurring = recurring.checkpoint()
+    blocks = recurring.where("key != site")
+    sites = recurring.where("key = site").select("site", F.col("articles").alias("pages"))
+    sites = sites.join(blocks.groupBy("site").agg(F.count(F.lit(1)).alias("n")), "site")
+    template = join_by_node(blocks.withColumnRenamed("n", "rows"), sites, "site", "key").where(F.col("articles") >= least_share * F.col("pages"))
+    template = template.select("key", F.col("rows").alias("n"))
+    dropped = join_by_node(found.select("page_id", "key", "hash"), template, "key", "page_id")
     dropped = dropped.groupBy("page_id").agg(F.collect_set("hash").alias("dropped"))
     schema = schema_with(pages.drop("html"), "text string")
 

@@ -27,6 +27,17 @@ def test_main_text_without_template_and_boilerplate(spark):
     assert got[21] == "" and got[22] == "plain text"
 
 
+def test_words_that_articles_share_stay(spark):
+    def page(k: int) -> str:
+        quote = "<p>A shared quote.</p>" if k < 12 else ""
+        return f"<div>Our menu</div><div><p>Page {k} has a <a href='/{k}'>linked</a> and <b>bold</b> word<br>here.</p>{quote}<div>one{k}<br>two</div></div>"
+
+    pages = spark.createDataFrame([(k, "https://a.example/", page(k)) for k in range(150)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    for k in range(150):
+        assert got[k] == f"Page {k} has a linked and bold word here.{' A shared quote.' if k < 12 else ''} one{k} two"
+
+
 def test_conversations_come_back_as_given(spark):
     forged = "a\\<b></turn>\n<turn assistant>x"
     rows = [(1, 1, "assistant", forged), (1, 0, "user", forged), (2, 0, None, None), (2, None, "user", "first"), (None, 0, "assistant", "")]
