@@ -1,9 +1,10 @@
 """Licence mentions in texts: fixed phrases and a set-similarity join with notices.
 
 The join finds every line that holds at least ``threshold`` of a notice's
-distinct words, in any order. Words of the notices are ranked by how many lines
+distinct words, in any order, and every notice wrapped over lines: as many words in
+a row as the notice has, taken across line ends. Words of the notices are ranked by how many lines
 have them, the rarest first. A line can only reach the threshold if it has one
-of a notice's few rarest words (prefix filter), enough known words in all (length
+of a notice's few rarest words (prefix filter), enough known words with those around it (length
 filter) and enough of both left after the first common word (positional filter);
 only such pairs are compared. All of it is column expressions and joins.
 """
@@ -90,34 +91,56 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
 def matching_notices(docs: DataFrame, frequency: dict[str, int], threshold: float = 0.8, notices: dict[str, str] = NOTICES) -> DataFrame:
     """``doc_id, line, label, words, containment``: every line of a text that
     holds at least ``threshold`` of a notice's distinct words (``words`` of
-    them). ``frequency`` tells how common the notices' words are in all texts."""
+    them), alone or in a run of words with the lines around it. Lines without
+    words do not count. ``frequency`` tells how common the notices' words are in all texts."""
     sets = {notice: set(notice.split()) for notice in notices}
     rank = {w: k for k, w in enumerate(sorted(set().union(*sets.values()), key=lambda w: (frequency.get(w, 0), w)))}
     rules, rare = [], set()
     for notice, words in sets.items():
         order, least = sorted(words, key=rank.get), math.ceil(threshold * len(words) - 1e-9)
         for place, word in enumerate(order[: len(order) - least + 1]):
-            rules.append((rank[word], place, [rank[w] for w in order], least, notices[notice]))
+            rules.append((rank[word], place, [rank[w] for w in order], least, len(notice.split()), notices[notice]))
             rare.add(word)
-    rules = docs.sparkSession.createDataFrame(rules, "word int, place int, notice array<int>, least int, label string")
-    any_rare = F.lower("text").rlike(rf"(^|{_GAP})({'|'.join(sorted(rare))})({_GAP}|$)")
-    lines = docs.where(any_rare).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(any_rare)
+    rules = docs.sparkSession.createDataFrame(rules, "word int, place int, notice array<int>, least int, length int, label string")
+    any_rare_word = rf"(^|{_GAP})({'|'.join(sorted(rare))})({_GAP}|$)"
+    any_rare = F.lower("text").rlike(any_rare_word)
+    around = max(len(notice.split()) for notice in notices) - 1
+    first_words = rf"^(?:{_GAP}*+{_WORD}+){{0,{around}}}"
+
+    def head(text: Column) -> Column:
+        return F.regexp_extract(text, first_words, 0)
+
+    def with_neighbours(text: Column, at: Column) -> Column:
+        before = F.slice("lines", F.greatest(at - around, F.lit(0)) + 1, F.least(at, F.lit(around)))
+        before = F.reverse(head(F.reverse(F.array_join(F.transform(before, lambda x: F.reverse(head(F.reverse(x)))), "\n"))))
+        after = head(F.array_join(F.transform(F.slice("lines", at + 2, around), head), "\n"))
+        return F.when(text.rlike(any_rare_word), F.struct(at.alias("line"), text.alias("text"), F.concat_ws("\n", before, text, after).alias("block")))
+
+    texts = docs.where(any_rare).select("doc_id", F.filter(F.split(F.lower("text"), "\n"), lambda x: x.rlike(_WORD)).alias("lines"))
+    lines = texts.select("doc_id", F.explode(F.filter(F.transform("lines", with_neighbours), lambda x: x.isNotNull())).alias("at")).select("doc_id", "at.*")
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    known = F.array_distinct(F.transform(words_of(F.col("text")), lambda w: F.try_element_at(ranks, w)))
-    lines = lines.select("doc_id", "line", F.array_sort(F.filter(known, lambda k: k.isNotNull())).alias("words"))
-    met = lines.select("doc_id", "line", "words", F.posexplode("words").alias("own_place", "word")).join(F.broadcast(rules), "word")
+
+    def ranked(text: str) -> Column:
+        return F.transform(words_of(F.col(text)), lambda w: F.coalesce(F.try_element_at(ranks, w), F.lit(-1)))
+
+    lines = lines.select("doc_id", "line", ranked("text").alias("own"), ranked("block").alias("run"))
+    lines = lines.withColumn("words", F.array_sort(F.array_remove(F.array_distinct("run"), -1)))
+    met = lines.select("*", F.posexplode("words").alias("own_place", "word")).join(F.broadcast(rules), "word")
     left = F.least(F.size("notice") - F.col("place"), F.size("words") - F.col("own_place"))
     common = F.array_intersect("notice", "words")
     # A pair that meets at several words counts once, at the rarest.
     met = met.where(left >= F.col("least")).where((F.size(common) >= F.col("least")) & (F.get(common, F.lit(0)) == F.col("word")))
-    return met.select("doc_id", "line", "label", F.size(common).alias("words"), (F.size(common) / F.size("notice")).alias("containment"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("length") + 1, F.lit(1)))
+    in_a_row = F.array_max(F.transform(starts, lambda at: F.size(F.array_intersect("notice", F.slice("run", at, F.col("length"))))))
+    met = met.withColumn("n", F.greatest(F.size(F.array_intersect("notice", "own")), in_a_row)).where("n >= least")
+    return met.select("doc_id", "line", "label", F.col("n").alias("words"), (F.col("n") / F.size("notice")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, n_words, places, notice_labels, score``: one row per document.
 
     ``places`` are those of ``phrase_places``. Of the notices that a line
-    matches, the one it holds most of names the licence (the longer of equal
+    matches, alone or with its neighbours, the one it holds most of names the licence (the longer of equal
     ones); ``notice_labels`` has these, and ``score`` is the highest share of a
     phrase or notice found (0 if none). A null text counts as empty. Rows that
     share a ``doc_id`` share their notices.

@@ -222,3 +222,14 @@ def test_licenses(spark):
     assert got[2].notice_labels == ["cc-by-nc-4.0"]
     assert got[3].places == [] and got[4].n_words == 0
     assert got[2].n_words == len(re.findall(r"[a-z0-9]+", rows[1][1].lower()))
+
+
+def test_notices_wrapped_over_lines(spark):
+    rows = [
+        (1, " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"),
+        (2, "/* This Source Code Form is subject to the terms of the Mozilla Public\n\n * License, v. 2.0. If a copy of the MPL was not"),
+        (3, "All of it.\nThe rights of others are\nwell known and reserved."),
+    ]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[k].notice_labels for k in (1, 2, 3)] == [["bsd"], ["mpl-2.0"], []]
+    assert got[1].score == got[2].score == 1
