@@ -40,6 +40,8 @@ _BOILERPLATE_NAMES = set(
     "sidebar widget related share sharing social cookie cookies consent notice popup modal newsletter subscribe signup login "
     "comment comments respond replies disqus pagination".split()
 )
+# Those that may name a list of articles beside the page's own.
+_ARTICLE_LISTS = frozenset("comment comments respond replies disqus related".split())
 # Elements that begin and end a block; text on either side is apart by a space.
 _BLOCKS = set(
     "address article aside blockquote body br caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -61,6 +63,7 @@ class Element:
     inside: list["Element | str"] = field(default_factory=list)
     hash: int = 0
     may_be_template: bool = False
+    holds_article: bool = False
 
 
 def parse_page(page: str) -> Element:
@@ -116,26 +119,33 @@ def _walk(element: Element) -> Iterator[Element]:
 
 
 def _hash(root: Element) -> None:
+    """Set what follows from an element's subtree: its hash and whether it holds an article."""
     for element in reversed(list(_walk(root))):
         parts = [str(x.hash) if isinstance(x, Element) else " ".join(x.split()) for x in element.inside]
         element.hash = xxhash.xxh64_intdigest("\0".join([element.tag, *parts])) - 2**63
+        own = element.tag in ("article", "main") or element.role in ("article", "main")
+        element.holds_article = own or any(x.holds_article for x in element.inside if isinstance(x, Element))
 
 
-def _is_boilerplate(element: Element, in_article: bool) -> bool:
+def _is_boilerplate(element: Element, in_article: bool, lists: frozenset[str]) -> bool:
+    """``lists``: names that make boilerplate even of an element with an article in it."""
     if element.tag in ("html", "body", "article", "main", "root"):
         return False
     outer = element.tag == "header" and not in_article
     names = element.names - {"header"} if in_article else element.names
+    if element.holds_article:
+        # "right-sidebar" on a wrapper says what stands beside the article.
+        names = names & lists
     return outer or element.tag in _BOILERPLATE_TAGS or element.role in _BOILERPLATE_ROLES or bool(names & _BOILERPLATE_NAMES)
 
 
-def _roots(page: Element, dropped: frozenset[int]) -> list[Element]:
+def _roots(page: Element, dropped: frozenset[int], lists: frozenset[str]) -> list[Element]:
     """The outermost articles, else the main part, else the whole page."""
     for wanted in ("article", "main"):
         found, below = [], [page]
         while below:
             element = below.pop()
-            if element.may_be_template and element.hash in dropped or _is_boilerplate(element, False):
+            if element.may_be_template and element.hash in dropped or _is_boilerplate(element, False, lists):
                 continue
             if element.tag == wanted or element.role == wanted:
                 found.append(element)
@@ -146,10 +156,10 @@ def _roots(page: Element, dropped: frozenset[int]) -> list[Element]:
     return [page]
 
 
-def main_text(page: Element, dropped: frozenset[int] = frozenset()) -> str:
+def main_text(page: Element, dropped: frozenset[int] = frozenset(), lists: frozenset[str] = _ARTICLE_LISTS) -> str:
     """The text of a parsed page's article without boilerplate and ``dropped`` subtrees."""
     parts: list[str] = []
-    for root in _roots(page, dropped):
+    for root in _roots(page, dropped, lists):
         below: list[Element | str] = [" ", root]
         while below:
             part = below.pop()
@@ -157,9 +167,11 @@ def main_text(page: Element, dropped: frozenset[int] = frozenset()) -> str:
                 parts.append(part)
                 continue
             edge = [" "] if part.tag in _BLOCKS else []
-            gone = part is not root and (part.may_be_template and part.hash in dropped or _is_boilerplate(part, root is not page))
+            gone = part is not root and (part.may_be_template and part.hash in dropped or _is_boilerplate(part, root is not page, lists))
             below += edge if gone else [*edge, *reversed(part.inside), *edge]
-    return " ".join("".join(parts).split())
+    text = " ".join("".join(parts).split())
+    # Without any other text, what looked like a list of comments is the article.
+    return text if text or not lists else main_text(page, dropped, frozenset())
 
 
 def _has_own_text(element: Element) -> bool:

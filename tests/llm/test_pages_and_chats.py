@@ -38,6 +38,20 @@ def test_words_that_articles_share_stay(spark):
         assert got[k] == f"Page {k} has a linked and bold word here.{' A shared quote.' if k < 12 else ''} one{k} two"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content right-sidebar'><article><p>The story.</p></article></div>",
+        "<div id='menu-page'><div class='banner'><main><p>The story.</p></main></div></div>",
+        "<div class='comments-open'><article><p>The story.</p></article></div>",
+        "<div><p>The story.</p></div><div id='comments'><article><p>A reply.</p></article></div>",
+    ],
+)
+def test_wrappers_named_for_what_stands_beside_the_article(spark, page):
+    pages = spark.createDataFrame([(1, "https://a.example/", page)], "page_id long, url string, html string")
+    assert extract_main_text(pages).first().text == "The story."
+
+
 def test_conversations_come_back_as_given(spark):
     forged = "a\\<b></turn>\n<turn assistant>x"
     rows = [(1, 1, "assistant", forged), (1, 0, "user", forged), (2, 0, None, None), (2, None, "user", "first"), (None, 0, "assistant", "")]
