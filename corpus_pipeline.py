@@ -28,7 +28,11 @@ from nightowl.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
-    found = identify_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if model is None:
+        # No document has a ``lang`` to learn from.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

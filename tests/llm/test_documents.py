@@ -233,3 +233,11 @@ def test_notices_wrapped_over_lines(spark):
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[k].notice_labels for k in (1, 2, 3)] == [["bsd"], ["mpl-2.0"], []]
     assert got[1].score == got[2].score == 1
+
+
+def test_corpus_without_language_labels_is_kept(spark):
+    from corpus_pipeline import keep_known_languages
+
+    rows = [(1, prose(90, 20), None), (2, "Ünï", None), (3, None, None), (4, "12 ?!", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 2]
