@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightowl.llm.byte_pairs import encoding_digests
+from nightowl.llm.centroids import cluster_vectors
 from nightowl.llm.contamination import find_leaks
+from nightowl.llm.divergence import source_divergence
 from nightowl.llm.fluency import score_fluency
 from nightowl.llm.languages import identify_languages, train_language_model
 from nightowl.llm.licenses import scan_licenses
@@ -89,3 +92,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id, url, text, n_chars``: the main text of every web page."""
     found = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every document as token
+    ids and decoded again, as digests to compare with another tokenizer's."""
+    return encoding_digests(read_table(spark, folder, "documents"), default_tokenizer())
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """``lang, source, part, item, value, rank``: how far each source's words differ
+    from those of the language's other sources, and the words that set it apart."""
+    return source_divergence(read_table(spark, folder, "documents"), least_docs=3, most_terms=200)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``:
+    the nearest of 40 centroids for every embedding of 64 finite components."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"), clusters=40, rounds=5)

@@ -20,48 +20,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightowl.llm.pieces import PieceMemory
 from nightowl.llm.text_arrays import row_chunks, schema_with
 from nightowl.session import shared_dir
 
-# Words whose ids a task remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 1_000_000
-
-
-class WordTokens:
-    """A tokenizer that encodes each distinct word once.
-
-    For tokenizers that never join text across a space or line feed and drop
-    both, such as BPE vocabularies with word ends: the ids of a text are those
-    of its space-separated words, one after another.
-    """
+class WordEndTokenizer:
+    """A tokenizer that encodes each distinct piece of text once, for vocabularies
+    with word ends: see ``pieces``."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        # Lower-case ASCII letters stay as they are until the merges, so these pieces go straight there.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.memory = PieceMemory(self._encode)
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, ids in zip(words, encoded):
-            self.known[word] = np.array(ids.ids, "<u4").tobytes()
+    def _encode(self, pieces: list[bytes]) -> list[bytes]:
+        found: dict[bytes, bytes] = {}
+        plain = {p for p in pieces if p.isalpha() and p.islower()}
+        for tokenizer, own in ((self.merges, plain), (self.tokenizer, set(pieces) - plain)):
+            own = list(own)
+            encoded = tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in own], add_special_tokens=False)
+            found.update((piece, np.array(ids.ids, "<u4").tobytes()) for piece, ids in zip(own, encoded))
+        return [found[p] for p in pieces]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set().union(*split).difference(self.known) if split else set()
-        # A comma or full stop after an ASCII letter is always a token of its own.
-        ended = {w for w in new if len(w) > 1 and w[-1] in ",." and w[-2].isascii() and w[-2].isalpha()}
-        plain = (new - ended) | {w[:-1] for w in ended} | ({",", "."} if ended else set())
-        self._learn(list(plain.difference(self.known)))
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, ends)``: the ids of all texts one after another, and where each text's end."""
+        return self.memory.ids(texts)
 
 
-_TOKENIZERS: dict[str, WordTokens] = {}
+_TOKENIZERS: dict[str, WordEndTokenizer] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
@@ -76,13 +65,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     schema += ", ids array<int>" if keep_ids else ""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _TOKENIZERS.get(tokenizer_path) or _TOKENIZERS.setdefault(tokenizer_path, WordTokens(tokenizer_path))
+        tokens = _TOKENIZERS.get(tokenizer_path) or _TOKENIZERS.setdefault(tokenizer_path, WordEndTokenizer(tokenizer_path))
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in row_chunks(batch, "text"):
                 rows, piece, start, length, crc, ids = [], [], [], [], [], []
-                for row, data in enumerate(tokens.encode(part.column("text").to_pylist())):
-                    data += end
+                every, ends = tokens.encode(part.column("text"))
+                for row, own_ids in enumerate(np.split(every, ends[:-1])):
+                    data = own_ids.tobytes() + end
                     for k, at in enumerate(range(0, len(data), 4 * capacity)):
                         own = data[at : at + 4 * capacity]
                         rows.append(row)
