@@ -38,3 +38,9 @@ def post_time_of(time_line: Column) -> Column:
         ok,
         F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hh, mm, ss.cast("decimal(16,6)")),
     )
+
+
+def seconds_of(time: Column) -> Column:
+    """Seconds from 1970 to a TIMESTAMP_NTZ by its own clock, whatever the session's time zone."""
+    day = F.unix_date(time.cast("date")).cast("bigint")
+    return day * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)

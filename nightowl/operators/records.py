@@ -76,6 +76,13 @@ def _chunk_of(line_no: str, chunk_lines: int):
     return F.expr(f"{line_no} div {int(chunk_lines)}")
 
 
+def in_first_chunk(dump_lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """``file_id, chunk, first_line_no``: each file's smallest line number and its chunk."""
+    return file_first_line_nos(dump_lines).select(
+        "file_id", F.col("line_no").alias("first_line_no"), _chunk_of("line_no", chunk_lines).alias("chunk")
+    )
+
+
 def _deduplicated_chunk_pieces(dump_lines: DataFrame, chunk_lines: int, flags_only: bool) -> DataFrame:
     """Pieces with ``chunk``, hash-partitioned by ``(file_id, chunk)`` and
     de-duplicated there, with the byte-order-mark rule applied.
@@ -93,10 +100,7 @@ def _deduplicated_chunk_pieces(dump_lines: DataFrame, chunk_lines: int, flags_on
             F.col("line").startswith("W").alias("is_w"), is_blank(F.col("line")).alias("blank"),
         )
     deduped = pieces.repartition(*_CHUNK).dropDuplicates(["file_id", "chunk", "line_no", "seq"])
-    firsts = file_first_line_nos(dump_lines).select(
-        "file_id", F.col("line_no").alias("first_line_no"), _chunk_of("line_no", chunk_lines).alias("chunk")
-    )
-    joined = deduped.join(firsts, _CHUNK, "left")
+    joined = deduped.join(in_first_chunk(dump_lines, chunk_lines), _CHUNK, "left")
     # A flagged piece that is not its file's first line keeps its mark.
     keeps_mark = F.col("bom_led") & ~F.coalesce(F.col("line_no") == F.col("first_line_no"), F.lit(False))
     if flags_only:
@@ -114,13 +118,14 @@ def chunked_lines(dump_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     return _deduplicated_chunk_pieces(dump_lines, chunk_lines, flags_only=False)
 
 
-def _local_positions(lines: DataFrame) -> DataFrame:
+def local_positions(lines: DataFrame, *more: Column) -> DataFrame:
     """Add ``lo`` (ordinal in the chunk), ``lcw`` ('W' lines so far, this one
     included) and ``lbx`` (``lcw`` at the last earlier non-'W' line of the
-    chunk, null if none) to rows with ``is_w`` and ``blank``."""
+    chunk, null if none) to rows with ``is_w`` and ``blank``. ``more`` are further
+    columns over the same window, worked out in the same pass."""
     w, upto, before = _chunk_windows()
-    a = lines.withColumn("lo", F.row_number().over(w) - 1).withColumn(
-        "lcw", F.sum(F.col("is_w").cast("long")).over(upto)
+    a = lines.select(
+        "*", (F.row_number().over(w) - 1).alias("lo"), F.sum(F.col("is_w").cast("long")).over(upto).alias("lcw"), *more
     )
     return a.withColumn("lbx", F.max(F.when(~F.col("is_w"), F.col("lcw"))).over(before))
 
@@ -129,23 +134,24 @@ def _closer(run) -> Column:
     return F.when(F.col("is_w"), run % 2 == 0).otherwise(run % 2 == 1)
 
 
-def _chunk_carries(dump_lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """One row per chunk: ``file_id, chunk, line_off, parity, carried_e``.
+def chunk_carries(positioned: DataFrame, *more: Column) -> DataFrame:
+    """One row per chunk: ``file_id, chunk, line_off, parity, carried_e`` and the
+    aggregates ``more``, from rows with ``local_positions``.
 
     ``line_off`` counts the file's lines before the chunk; ``parity`` is
     ``(w_off - carried_bx) mod 2``, which decides closers in the chunk's
     leading 'W' run (rows with null ``lbx``); ``carried_e`` is the ordinal of
     the last record-ending line before the chunk (null if none).
     """
-    a = _local_positions(_deduplicated_chunk_pieces(dump_lines, chunk_lines, flags_only=True))
     lead = F.col("lbx").isNull()
-    summary = a.groupBy(*_CHUNK).agg(
+    summary = positioned.groupBy(*_CHUNK).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("is_w").cast("long")).alias("n_w"),
         F.max(F.when(~F.col("is_w"), F.col("lcw"))).alias("last_non_w_cw"),
         F.max(F.when(F.col("blank") | (~lead & _closer(F.col("lcw") - F.col("lbx"))), F.col("lo"))).alias("e_fixed"),
         F.max(F.when(lead & _closer(F.col("lcw")), F.col("lo"))).alias("e_even"),
         F.max(F.when(lead & _closer(F.col("lcw") + 1), F.col("lo"))).alias("e_odd"),
+        *more,
     )
     earlier = _earlier_chunks()
     chunks = (
@@ -165,7 +171,21 @@ def _chunk_carries(dump_lines: DataFrame, chunk_lines: int) -> DataFrame:
         )
         .withColumn("carried_e", F.max("last_e").over(earlier))
     )
-    return chunks.select(*_CHUNK, "line_off", "parity", "carried_e")
+    return chunks.drop("n_lines", "n_w", "last_non_w_cw", "e_fixed", "e_even", "e_odd", "w_off", "carried_bx", "last_e")
+
+
+def with_record_ends(positioned: DataFrame, carries: DataFrame) -> DataFrame:
+    """Add ``g``, a line's ordinal in its file, and ``e``, that of the last line
+    before it that ends a record (-1 if none)."""
+    _, _, before = _chunk_windows()
+    run = F.when(F.col("lbx").isNull(), F.col("parity") + F.col("lcw")).otherwise(F.col("lcw") - F.col("lbx"))
+    b = (
+        positioned.join(carries, _CHUNK)
+        .withColumn("g", F.col("line_off") + F.col("lo"))
+        .withColumn("ends", F.col("blank") | _closer(run))
+        .withColumn("local_e", F.max(F.when(F.col("ends"), F.col("g"))).over(before))
+    )
+    return b.withColumn("e", F.coalesce(F.col("local_e"), F.col("carried_e"), F.lit(-1)))
 
 
 def record_lines(dump_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -176,20 +196,13 @@ def record_lines(dump_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     1-based position of the line in its record. Rows stay partitioned by
     ``(file_id, chunk)``.
     """
-    _, _, before = _chunk_windows()
     lines = chunked_lines(dump_lines, chunk_lines)
-    a = _local_positions(
+    a = local_positions(
         lines.withColumn("is_w", F.col("line").startswith("W")).withColumn("blank", is_blank(F.col("line")))
     )
-    lead = F.col("lbx").isNull()
-    run = F.when(lead, F.col("parity") + F.col("lcw")).otherwise(F.col("lcw") - F.col("lbx"))
-    b = (
-        a.join(_chunk_carries(dump_lines, chunk_lines), _CHUNK)
-        .withColumn("g", F.col("line_off") + F.col("lo"))
-        .withColumn("ends", F.col("blank") | _closer(run))
-        .withColumn("local_e", F.max(F.when(F.col("ends"), F.col("g"))).over(before))
-    )
-    e = F.coalesce(F.col("local_e"), F.col("carried_e"), F.lit(-1))
+    flags = local_positions(_deduplicated_chunk_pieces(dump_lines, chunk_lines, flags_only=True))
+    b = with_record_ends(a, chunk_carries(flags))
+    e = F.col("e")
     return b.where(~F.col("blank")).select(
         "file_id", "chunk", "line_no", "seq", "line",
         (e + 1).alias("rec"),

@@ -17,12 +17,12 @@ both can save the histogram as a ``label<TAB>n`` report file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightowl.functions.text import ASCII_VALUES, NON_ASCII_DIGITS
 from nightowl.operators.histogram import count_by_bucket, sort_buckets, write_report
 from nightowl.operators.lines import time_line_hours
-from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword, valid_posts
+from nightowl.operators.post_facts import hourly_posts
+from nightowl.operators.posts import DEFAULT_KEYWORD
 from nightowl.operators.records import DEFAULT_CHUNK_LINES
 from nightowl.sources import tables
 
@@ -36,8 +36,7 @@ def keyword_hour_histogram(
     dump_lines: DataFrame, keyword: str = DEFAULT_KEYWORD, chunk_lines: int = DEFAULT_CHUNK_LINES
 ) -> DataFrame:
     """``hour_bucket, n``: posts whose content contains ``keyword``, per hour label, sorted."""
-    posts = valid_posts(dump_lines, chunk_lines).where(contains_keyword(F.col("content"), keyword))
-    return sort_buckets(count_by_bucket(posts))
+    return sort_buckets(count_by_bucket(hourly_posts(dump_lines, keyword, chunk_lines=chunk_lines).where("has_keyword")))
 
 
 def posts_per_hour(spark: SparkSession, folder: str) -> DataFrame:

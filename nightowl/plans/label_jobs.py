@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightowl.operators import posts as post_ops
+from nightowl.operators.post_facts import watch_keyword_hits
 from nightowl.operators.histogram import count_by
 from nightowl.operators.keywords import keyword_list, matching_keywords, normalized_keywords
 from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword
@@ -72,10 +73,7 @@ def keyword_label_agreement(spark: SparkSession, folder: str, keyword: str = DEF
 def watch_keyword_posts_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The keyword hour histogram of every distinct watch keyword, in one pass."""
     words = keyword_list(normalized_keywords(tables.watch_keywords(spark, folder)))
-    posts = post_ops.valid_posts(tables.dump_lines(spark, folder))
-    hits = posts.select(
-        "hour_bucket", F.explode(matching_keywords(F.col("content"), words)).alias("keyword")
-    )
+    hits = watch_keyword_hits(tables.dump_lines(spark, folder), words)
     return count_by(hits, "keyword", "hour_bucket")
 
 

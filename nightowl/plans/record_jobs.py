@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightowl.functions.clock import post_date_of
 from nightowl.operators import posts as post_ops
 from nightowl.operators import records as record_ops
 from nightowl.operators.histogram import count_by, count_by_bucket
 from nightowl.operators.lines import split_lines, time_line_hours, with_time_fields
-from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword
+from nightowl.operators.post_facts import hourly_posts
+from nightowl.operators.posts import DEFAULT_KEYWORD
 from nightowl.plans.hourly import hour_histogram, keyword_hour_histogram
 from nightowl.plans.line_jobs import date_hour_grid
 from nightowl.sources import tables
@@ -76,13 +76,10 @@ def swallowed_time_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_share_per_hour(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Per hour label: valid posts, those containing the keyword, and the share."""
-    posts = post_ops.valid_posts(tables.dump_lines(spark, folder))
+    posts = hourly_posts(tables.dump_lines(spark, folder), keyword)
     return (
         posts.groupBy("hour_bucket")
-        .agg(
-            F.count(F.lit(1)).alias("n_posts"),
-            F.count_if(contains_keyword(F.col("content"), keyword)).alias("n_keyword"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if("has_keyword").alias("n_keyword"))
         .withColumn("share", (F.col("n_keyword") / F.col("n_posts")).cast("double"))
     )
 
@@ -106,11 +103,8 @@ def keyword_exceeds_all_buckets(
 
 
 def keyword_posts_dated(dump_lines: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """Valid keyword posts that carry a POST DATE, with ``post_date``."""
-    posts = post_ops.valid_posts(dump_lines).where(contains_keyword(F.col("content"), keyword))
-    return posts.withColumn("post_date", post_date_of(F.col("time_line"))).where(
-        F.col("post_date").isNotNull()
-    )
+    """``post_date, hour, hour_bucket`` of valid keyword posts that carry a POST DATE."""
+    return hourly_posts(dump_lines, keyword, dated=True).where("has_keyword AND post_date IS NOT NULL")
 
 
 def keyword_posts_per_date_hour(
