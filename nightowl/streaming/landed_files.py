@@ -1,12 +1,14 @@
-"""Results kept current as dump files land, one micro-batch of newly listed
-files at a time.
+"""Results kept current as dump files land.
 
-The stream is the file manifest (``dump_files``): each micro-batch holds the
-manifest rows listed since the last one, and only those files' lines are
-read from ``dump_lines``. Records never span files, so per-file results are
-exact and add up. Every job keeps its state in batch stores under one state
-folder (see ``nightowl.streaming.batches``); the folder and the stream
-checkpoint together survive stops and restarts.
+A run reads the file manifest (``dump_files``) as a table, however it grew or
+was rewritten, and takes the listed files that have lines and were not taken
+before, in landing order. Records never span files, so per-file results are exact
+and add up. A listed file without lines so far is looked for again in the next run.
+
+Every job keeps its state in batch stores under one state folder (see
+``nightowl.streaming.batches``). The ``files`` store is the ledger: it is written
+last, and only batches in it count. A run that stops halfway leaves its batch out
+of the ledger, and the next run writes it anew, so nothing is lost or counted twice.
 
 Reading a batch's lines is a semi join of ``dump_lines`` with the batch's
 file ids, which Spark broadcasts when the list is small; a line table laid
@@ -17,24 +19,19 @@ rest.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightowl.functions.clock import post_date_of, post_time_of
 from nightowl.operators.histogram import count_by
 from nightowl.operators.lines import time_line_hours
-from nightowl.operators.posts import DEFAULT_KEYWORD, contains_keyword, valid_posts
+from nightowl.operators.post_facts import hourly_posts
+from nightowl.operators.posts import DEFAULT_KEYWORD
 from nightowl.operators.records import dump_records
 from nightowl.sources import tables
-from nightowl.streaming.batches import (
-    latest_batch_id,
-    manifest_stream,
-    read_batches,
-    read_latest,
-    run_available,
-    write_batch,
-)
+from nightowl.streaming.batches import latest_batch_id, read_batch, read_batches, read_latest, write_batch
 
 FILE_COUNTS_SCHEMA = "file_id BIGINT, hour_bucket STRING, n BIGINT"
 FILES_SCHEMA = "file_id BIGINT, landed_at TIMESTAMP_NTZ"
@@ -50,7 +47,7 @@ def lines_of(dump_lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _paths(state: str) -> dict[str, str]:
-    return {name: os.path.join(state, name) for name in ("checkpoint", "files", "histogram", "counts", "alerts", "records")}
+    return {name: os.path.join(state, name) for name in ("checkpoint", "files", "histogram", "counts", "alerts", "records", "claimed", "final", "open")}
 
 
 def _keep_histogram_current(spark: SparkSession, dump_lines_path: str, dump_files_path: str, state: str, counted_rows) -> DataFrame:
@@ -90,7 +87,7 @@ def _time_lines(lines: DataFrame) -> DataFrame:
 
 
 def _keyword_posts(keyword: str):
-    return lambda lines: valid_posts(lines).where(contains_keyword(F.col("content"), keyword))
+    return lambda lines: hourly_posts(lines, keyword).where("has_keyword")
 
 
 def posts_per_hour_incremental(
@@ -116,64 +113,80 @@ def keyword_posts_per_hour_incremental(
     return _keep_histogram_current(spark, dump_lines_path, dump_files_path, state, _keyword_posts(keyword))
 
 
+def _listed(spark: SparkSession, dump_files_path: str) -> DataFrame:
+    return spark.read.schema(tables.DUMP_FILES_SCHEMA).parquet(dump_files_path).dropDuplicates(["file_id"])
+
+
+def _take_landed(
+    spark: SparkSession, dump_lines_path: str, dump_files_path: str, state: str,
+    handle: Callable[[DataFrame, DataFrame, int], None], files_per_batch: int | None,
+) -> None:
+    """Call ``handle(lines, files, batch_id)`` for the files to take, oldest landing first.
+
+    All at once, or ``files_per_batch`` at a time. ``handle`` writes its results
+    as batch ``batch_id`` of its own stores.
+    """
+    p = _paths(state)
+    while True:
+        latest = latest_batch_id(spark, p["files"])
+        batch_id = 0 if latest is None else latest + 1
+        lines = read_lines(spark, dump_lines_path)
+        taken = read_batches(spark, p["files"], FILES_SCHEMA).select("file_id")
+        ready = _listed(spark, dump_files_path).join(taken, "file_id", "left_anti").join(lines.select("file_id"), "file_id", "left_semi")
+        ready = ready.select("file_id", "landed_at")
+        if files_per_batch:
+            ready = ready.orderBy("landed_at", "file_id").limit(files_per_batch)
+        # Written down first, so that lines which arrive meanwhile do not change what the batch holds.
+        write_batch(ready, p["claimed"], batch_id)
+        files = read_batch(spark, p["claimed"], FILES_SCHEMA, batch_id)
+        if files.isEmpty():
+            return
+        handle(lines_of(lines, files), files, batch_id)
+        write_batch(files, p["files"], batch_id)
+        if not files_per_batch:
+            return
+
+
+def _taken(spark: SparkSession, state: str, store: str, schema: str) -> DataFrame:
+    """The rows of a store that finished batches wrote."""
+    latest = latest_batch_id(spark, _paths(state)["files"])
+    return read_batches(spark, _paths(state)[store], schema, before=0 if latest is None else latest + 1).drop("batch")
+
+
+def _landed_until(spark: SparkSession, dump_files_path: str, state: str, files: DataFrame):
+    """The landing time up to which every listed file has been taken, ``files``
+    included. Files still without lines hold it back."""
+    taken = read_batches(spark, _paths(state)["files"], FILES_SCHEMA).select("file_id", "landed_at").unionByName(files)
+    waiting = _listed(spark, dump_files_path).join(taken, "file_id", "left_anti")
+    newest, oldest = taken.agg(F.max("landed_at")).first()[0], waiting.agg(F.min("landed_at")).first()[0]
+    return newest if oldest is None else min(newest, oldest)
+
+
 PER_FILE_SCHEMA = "path STRING, file_id BIGINT, landed_at TIMESTAMP_NTZ, hour_bucket STRING, n BIGINT"
 
 
 def relanded_file_upsert_hour_counts(
-    spark: SparkSession,
-    dump_lines_path: str,
-    dump_files_path: str,
-    state: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, dump_lines_path: str, dump_files_path: str, state: str
 ) -> DataFrame:
     """Hour histogram over the current delivery of every path.
 
-    The ``counts`` store holds per-file hour counts of current deliveries
-    only. Per batch, the newly listed files are counted; for every path they
-    touch, the delivery with the latest ``landed_at`` (ties: larger file id)
-    among the stored and new ones wins, and the counts of the others are
-    dropped. Only the touched paths are rewritten into the batch's version;
-    other paths' rows are carried over unchanged. The result sums the
-    latest version.
+    New files are counted as in ``posts_per_hour_incremental``. Then each path's counts
+    are replaced by those of its delivery with the latest ``landed_at`` (ties: larger
+    file id), also if that one has no lines so far; the result sums these.
     """
-    p = _paths(state)
+    _keep_histogram_current(spark, dump_lines_path, dump_files_path, state, _time_lines)
     newest_first = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_files = batch.select("file_id", "path", "landed_at").dropDuplicates(["file_id"])
-        lines = lines_of(read_lines(spark, dump_lines_path), new_files)
-        per_file = count_by(time_line_hours(lines, keep_text=False), "file_id", "hour_bucket")
-        # A file with no time lines still replaces the delivery before it.
-        fresh = new_files.join(per_file, "file_id", "left").select(
-            "path", "file_id", "landed_at", "hour_bucket", F.coalesce("n", F.lit(0)).cast("long").alias("n")
-        )
-        stored = read_latest(spark, p["counts"], PER_FILE_SCHEMA, before=batch_id)
-        touched = new_files.select("path").distinct()
-        kept = stored.join(touched, "path", "left_anti")
-        contenders = stored.join(touched, "path", "left_semi").unionByName(fresh)
-        winners = (
-            contenders.select("path", "file_id", "landed_at").distinct()
-            .withColumn("rank", F.row_number().over(newest_first))
-            .where(F.col("rank") == 1)
-            .select("path", "file_id")
-        )
-        current = kept.unionByName(contenders.join(winners, ["path", "file_id"], "left_semi"))
-        write_batch(current, p["counts"], batch_id)
-        write_batch(new_files.select("file_id", "landed_at"), p["files"], batch_id)
-
-    run_available(manifest_stream(spark, dump_files_path, max_files_per_trigger), p["checkpoint"], handle)
+    current = _listed(spark, dump_files_path).withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
+    counts = read_batches(spark, _paths(state)["files"], FILE_COUNTS_SCHEMA).drop("batch")
+    latest = latest_batch_id(spark, _paths(state)["counts"])
+    merged = current.select("path", "file_id", "landed_at").join(counts, "file_id")
+    write_batch(merged, _paths(state)["counts"], 0 if latest is None else latest + 1)
     return current_delivery_histogram(spark, state)
 
 
 def current_delivery_histogram(spark: SparkSession, state: str) -> DataFrame:
-    counts = read_latest(spark, _paths(state)["counts"], PER_FILE_SCHEMA)
-    return (
-        counts.where(F.col("hour_bucket").isNotNull())
-        .groupBy("hour_bucket")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 0)
-        .orderBy("hour_bucket")
-    )
+    counts = read_latest(spark, _paths(state)["counts"], PER_FILE_SCHEMA).where("n > 0")
+    return counts.groupBy("hour_bucket").agg(F.sum("n").alias("n")).orderBy("hour_bucket")
 
 
 RECORDS_SCHEMA = "file_id BIGINT, line_no BIGINT, seq INT, n_lines INT, record STRING"
@@ -184,45 +197,33 @@ def stream_dump_records_ingest(
     dump_lines_path: str,
     dump_files_path: str,
     state: str,
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the records of newly listed files to the ``records`` store, in
-    landing order; return every stored record.
-
-    A listed file whose lines are not there yet is left for a later batch:
-    it is recorded as pending and retried until its lines exist."""
-    p = _paths(state)
-    pending_path = os.path.join(state, "pending")
+    """Append the records of newly landed files to the ``records`` store, in
+    landing order; return every stored record."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        listed = batch.select("file_id", "landed_at")
-        waiting = read_latest(spark, pending_path, FILES_SCHEMA, before=batch_id)
-        candidates = listed.unionByName(waiting).dropDuplicates(["file_id"])
-        all_lines = read_lines(spark, dump_lines_path)
-        present = candidates.join(all_lines.select("file_id").distinct(), "file_id", "left_semi")
-        still_waiting = candidates.join(present, "file_id", "left_anti")
-        records = dump_records(lines_of(all_lines, present))
-        write_batch(records, p["records"], batch_id)
-        write_batch(present, p["files"], batch_id)
-        write_batch(still_waiting, pending_path, batch_id)
+    def handle(lines: DataFrame, files: DataFrame, batch_id: int) -> None:
+        write_batch(dump_records(lines), _paths(state)["records"], batch_id)
 
-    run_available(manifest_stream(spark, dump_files_path, max_files_per_trigger), p["checkpoint"], handle)
-    return read_batches(spark, p["records"], RECORDS_SCHEMA).drop("batch")
+    _take_landed(spark, dump_lines_path, dump_files_path, state, handle, files_per_batch)
+    return _taken(spark, state, "records", RECORDS_SCHEMA)
 
 
 DATE_HOUR_SCHEMA = "post_date DATE, hour INT, n BIGINT"
 LATENESS_DAYS = 8
 
 
+def _in_time(landed_at: str = "landed_at") -> Column:
+    """Whether a file landed before the end of the seventh day after ``post_date``."""
+    return F.col(landed_at) < F.date_add("post_date", LATENESS_DAYS).cast("timestamp_ntz")
+
+
 def _on_time_date_hours(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Counted time lines of hours 0-23 with a post date, from files that
     landed before the date plus 8 days: ``file_id, landed_at, post_date, hour``."""
     timed = time_line_hours(lines, keep_text=False, derived={"post_date": post_date_of(F.col("time_line"))})
-    return (
-        timed.where(F.col("post_date").isNotNull() & F.col("hour").between(0, 23))
-        .join(files.select("file_id", "landed_at"), "file_id")
-        .where(F.col("landed_at") < F.date_add("post_date", LATENESS_DAYS).cast("timestamp_ntz"))
-    )
+    timed = timed.where(F.col("post_date").isNotNull() & F.col("hour").between(0, 23))
+    return timed.join(files.select("file_id", "landed_at"), "file_id").where(_in_time())
 
 
 def stream_date_hour_counts_late_cutoff(
@@ -230,43 +231,39 @@ def stream_date_hour_counts_late_cutoff(
     dump_lines_path: str,
     dump_files_path: str,
     state: str,
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Time lines per post date and hour, counting a line only when its file
     landed before the end of the seventh day after its date.
 
-    Each batch appends its files' on-time counts to the ``counts`` store. A
-    date is final once a file landing at or after date + 8 days has been seen,
-    since no later file can add to it; ``final`` says so.
+    Each batch appends its files' on-time counts to the ``counts`` store. Once all
+    files that landed up to 8 days after a date have been taken, its counts are
+    final and go to the ``final`` store, each date once.
     """
     p = _paths(state)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_id", "landed_at").dropDuplicates(["file_id"])
-        on_time = _on_time_date_hours(lines_of(read_lines(spark, dump_lines_path), files), files)
-        write_batch(count_by(on_time, "post_date", "hour"), p["counts"], batch_id)
-        write_batch(files, p["files"], batch_id)
+    def handle(lines: DataFrame, files: DataFrame, batch_id: int) -> None:
+        write_batch(count_by(_on_time_date_hours(lines, files), "post_date", "hour"), p["counts"], batch_id)
+        until = F.lit(_landed_until(spark, dump_files_path, state, files)).cast("timestamp_ntz")
+        counts = read_batches(spark, p["counts"], DATE_HOUR_SCHEMA, before=batch_id + 1)
+        counts = counts.groupBy("post_date", "hour").agg(F.sum("n").alias("n"))
+        closed = counts.where(until >= F.date_add("post_date", LATENESS_DAYS).cast("timestamp_ntz"))
+        known = read_batches(spark, p["final"], DATE_HOUR_SCHEMA, before=batch_id).select("post_date")
+        write_batch(closed.join(known, "post_date", "left_anti"), p["final"], batch_id)
 
-    run_available(manifest_stream(spark, dump_files_path, max_files_per_trigger), p["checkpoint"], handle)
+    _take_landed(spark, dump_lines_path, dump_files_path, state, handle, files_per_batch)
     return late_cutoff_counts(spark, state)
 
 
 def late_cutoff_counts(spark: SparkSession, state: str) -> DataFrame:
     """``post_date, hour, n`` summed over every batch."""
-    counts = read_batches(spark, _paths(state)["counts"], DATE_HOUR_SCHEMA)
+    counts = _taken(spark, state, "counts", DATE_HOUR_SCHEMA)
     return counts.groupBy("post_date", "hour").agg(F.sum("n").alias("n"))
 
 
-def final_dates(spark: SparkSession, state: str) -> DataFrame:
-    """Post dates whose counts can no longer change: a file landing at or
-    after the date plus 8 days has been processed."""
-    p = _paths(state)
-    seen_until = read_batches(spark, p["files"], FILES_SCHEMA).agg(F.max("landed_at").alias("seen_until"))
-    dates = late_cutoff_counts(spark, state).select("post_date").distinct()
-    return dates.join(
-        F.broadcast(seen_until),
-        F.col("seen_until") >= F.date_add("post_date", LATENESS_DAYS).cast("timestamp_ntz"),
-    ).select("post_date")
+def final_date_hours(spark: SparkSession, state: str) -> DataFrame:
+    """``post_date, hour, n`` of the dates whose counts can no longer change."""
+    return _taken(spark, state, "final", DATE_HOUR_SCHEMA)
 
 
 ALERT_SCHEMA = "post_date DATE, hour INT, alert_landed_at TIMESTAMP_NTZ"
@@ -279,7 +276,7 @@ def stream_keyword_alerts(
     state: str,
     keyword: str = DEFAULT_KEYWORD,
     threshold: int = 50,
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """One alert per (post date, hour 0-23) whose on-time keyword posts reach
     ``threshold``, stamped with the landing time of the file that first
@@ -297,17 +294,9 @@ def stream_keyword_alerts(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_id", "landed_at").dropDuplicates(["file_id"])
-        posts = (
-            valid_posts(lines_of(read_lines(spark, dump_lines_path), files))
-            .where(contains_keyword(F.col("content"), keyword) & F.col("hour").between(0, 23))
-            .withColumn("post_date", post_date_of(F.col("time_line")))
-            .where(F.col("post_date").isNotNull())
-            .join(files, "file_id")
-            .where(F.col("landed_at") < F.date_add("post_date", LATENESS_DAYS).cast("timestamp_ntz"))
-        )
-        per_file = count_by(posts, "post_date", "hour", "file_id", "landed_at")
+    def handle(lines: DataFrame, files: DataFrame, batch_id: int) -> None:
+        posts = hourly_posts(lines, keyword, dated=True).where("has_keyword AND hour BETWEEN 0 AND 23 AND post_date IS NOT NULL")
+        per_file = count_by(posts.join(files, "file_id").where(_in_time()), "post_date", "hour", "file_id", "landed_at")
         before = (
             read_batches(spark, p["counts"], DATE_HOUR_SCHEMA, before=batch_id)
             .groupBy("post_date", "hour")
@@ -326,16 +315,14 @@ def stream_keyword_alerts(
         )
         write_batch(alerts, p["alerts"], batch_id)
         write_batch(per_file.groupBy("post_date", "hour").agg(F.sum("n").alias("n")), p["counts"], batch_id)
-        write_batch(files, p["files"], batch_id)
 
-    run_available(manifest_stream(spark, dump_files_path, max_files_per_trigger), p["checkpoint"], handle)
+    _take_landed(spark, dump_lines_path, dump_files_path, state, handle, files_per_batch)
     return keyword_alerts(spark, state)
 
 
 def keyword_alerts(spark: SparkSession, state: str) -> DataFrame:
-    p = _paths(state)
-    totals = read_batches(spark, p["counts"], DATE_HOUR_SCHEMA).groupBy("post_date", "hour").agg(F.sum("n").alias("n"))
-    alerts = read_batches(spark, p["alerts"], ALERT_SCHEMA).drop("batch")
+    totals = late_cutoff_counts(spark, state)
+    alerts = _taken(spark, state, "alerts", ALERT_SCHEMA)
     return alerts.join(totals, ["post_date", "hour"]).select("post_date", "hour", "n", "alert_landed_at")
 
 
@@ -364,36 +351,28 @@ def stream_user_sessions(
     dump_files_path: str,
     state: str,
     gap_minutes: int = 30,
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """User sessions over posts that landed in time, each closed session
     emitted once; returns emitted sessions plus the still-open ones.
 
-    Files land in time order, so after a batch no later post can be older than
-    the newest landing time minus 2 days (the watermark). A session whose end
-    plus the gap lies before the watermark can never grow: it is appended to
-    the ``sessions`` store and its posts are forgotten. Only the posts of open
-    sessions are kept (``open`` store, one version per batch), so the state
-    holds about two days of posts, not the history.
+    Files are taken in landing order, so after a batch no later post can be older than
+    the landing time up to which all files were taken, minus 2 days. A session whose end
+    plus the gap lies before that can never grow: it is appended to the ``counts``
+    store and its posts are forgotten. Only the posts of open sessions are kept
+    (``open`` store, one version per batch), about two days of posts, or those since
+    the oldest listed file that still has no lines.
     """
     from nightowl.plans.user_jobs import sessions
 
     p = _paths(state)
-    open_store = os.path.join(state, "open")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_id", "landed_at").dropDuplicates(["file_id"])
-        new_posts = on_time_user_posts(lines_of(read_lines(spark, dump_lines_path), files), files)
-        seen = read_batches(spark, p["files"], FILES_SCHEMA, before=batch_id).select("landed_at")
-        seen_until = seen.unionByName(files.select("landed_at")).agg(F.max("landed_at")).first()[0]
-        posts = read_latest(spark, open_store, OPEN_POSTS_SCHEMA, before=batch_id).unionByName(new_posts)
+    def handle(lines: DataFrame, files: DataFrame, batch_id: int) -> None:
+        posts = read_latest(spark, p["open"], OPEN_POSTS_SCHEMA, before=batch_id).unionByName(on_time_user_posts(lines, files))
         found = sessions(posts, gap_minutes)
-        if seen_until is None:
-            closed = found.where(F.lit(False))
-        else:
-            watermark = F.lit(seen_until) - F.expr(f"INTERVAL {LATE_POST_DAYS} DAYS")
-            closed = found.where(F.col("session_end") + gap < watermark)
+        until = F.lit(_landed_until(spark, dump_files_path, state, files)).cast("timestamp_ntz")
+        closed = found.where(F.col("session_end") + gap < until - F.expr(f"INTERVAL {LATE_POST_DAYS} DAYS"))
         # Closing is monotone in time, so a user's open posts are those after
         # the end of the user's last closed session.
         last_closed = closed.groupBy("user").agg(F.max("session_end").alias("closed_until"))
@@ -403,10 +382,10 @@ def stream_user_sessions(
             .select("user", "ts")
         )
         write_batch(closed, p["counts"], batch_id)
-        write_batch(still_open, open_store, batch_id)
-        write_batch(files, p["files"], batch_id)
+        write_batch(still_open, p["open"], batch_id)
 
-    run_available(manifest_stream(spark, dump_files_path, max_files_per_trigger), p["checkpoint"], handle)
-    emitted = read_batches(spark, p["counts"], SESSIONS_SCHEMA).drop("batch")
-    current = sessions(read_latest(spark, open_store, OPEN_POSTS_SCHEMA), gap_minutes)
+    _take_landed(spark, dump_lines_path, dump_files_path, state, handle, files_per_batch)
+    emitted = _taken(spark, state, "counts", SESSIONS_SCHEMA)
+    latest = latest_batch_id(spark, p["files"])
+    current = sessions(read_batch(spark, p["open"], OPEN_POSTS_SCHEMA, latest), gap_minutes)
     return emitted.unionByName(current)

@@ -4,6 +4,7 @@ a restart in between, each result equals its batch job over the same input."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,11 +13,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from nightowl.functions.clock import post_date_of
+from nightowl.operators.histogram import count_by
+from nightowl.operators.lines import rejected_time_lines, time_line_hours
+from nightowl.operators.posts import valid_posts
 from nightowl.operators.records import dump_records
 from nightowl.plans import hourly
-from nightowl.operators.lines import rejected_time_lines
+from nightowl.plans.user_jobs import sessions
 from nightowl.sources.tables import table_path
 from nightowl.streaming import landed_files, line_streams
+from nightowl.streaming.batches import write_batch
 
 
 def rows_of(df):
@@ -28,23 +34,6 @@ def odd_tables(odd_dir):
     return pq.read_table(table_path(odd_dir, "dump_lines")), pq.read_table(table_path(odd_dir, "dump_files"))
 
 
-def land_manifest_in_parts(files: pa.Table, folder: str, parts: int) -> list[str]:
-    """Write the manifest as ``parts`` files in landing order; returns the file paths."""
-    order = pc.sort_indices(files, sort_keys=[("landed_at", "ascending"), ("file_id", "ascending")])
-    files = files.take(order)
-    os.makedirs(folder, exist_ok=True)
-    step = -(-files.num_rows // parts)
-    paths = []
-    for i in range(parts):
-        p = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(files.slice(i * step, step), p)
-        # The stream takes new files in modification-time order, which for a
-        # manifest appended as files land is landing order.
-        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
-        paths.append(p)
-    return paths
-
-
 def listed_lines(spark, lines_path, manifest_folder):
     lines = spark.read.parquet(lines_path)
     listed = spark.read.parquet(manifest_folder).select("file_id")
@@ -92,35 +81,86 @@ def test_incremental_counts_lines_that_arrive_after_their_file_was_listed(spark,
         assert rows_of(got) == rows_of(hourly.hour_histogram(listed_lines(spark, lines_path, manifest)))
 
 
-def test_relanded_upsert_keeps_current_deliveries(spark, odd_dir, odd_tables, tmp_path):
-    _, files = odd_tables
-    manifest = str(tmp_path / "manifest")
-    lines_path = table_path(odd_dir, "dump_lines")
-    land_manifest_in_parts(files, manifest, 3)
-    got = landed_files.relanded_file_upsert_hour_counts(
-        spark, lines_path, manifest, str(tmp_path / "state"), max_files_per_trigger=1
-    )
+def current_deliveries(spark, lines_path, manifest):
     newest = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    current = (
-        spark.read.parquet(manifest)
-        .withColumn("r", F.row_number().over(newest))
-        .where("r = 1")
-        .select("file_id")
-    )
-    lines = spark.read.parquet(lines_path).join(current, "file_id", "left_semi")
-    assert rows_of(got) == rows_of(hourly.hour_histogram(lines))
-
-
-def test_records_ingest_in_batches(spark, odd_dir, odd_tables, tmp_path):
-    _, files = odd_tables
-    manifest = str(tmp_path / "manifest")
-    lines_path = table_path(odd_dir, "dump_lines")
-    land_manifest_in_parts(files, manifest, 3)
-    got = landed_files.stream_dump_records_ingest(
-        spark, lines_path, manifest, str(tmp_path / "state"), max_files_per_trigger=1
-    )
-    want = dump_records(listed_lines(spark, lines_path, manifest))
-    assert rows_of(got) == rows_of(want)
+    current = spark.read.parquet(manifest).withColumn("r", F.row_number().over(newest)).where("r = 1")
+    return hourly.hour_histogram(spark.read.parquet(lines_path).join(current, "file_id", "left_semi"))
+
+
+def late_cutoff(spark, lines_path, manifest):
+    timed = time_line_hours(spark.read.parquet(lines_path), derived={"post_date": post_date_of(F.col("time_line"))})
+    listed = spark.read.parquet(manifest).select("file_id", "landed_at")
+    kept = timed.where("post_date IS NOT NULL AND hour BETWEEN 0 AND 23").join(listed, "file_id")
+    return count_by(kept.where(F.datediff(F.to_date("landed_at"), "post_date") < 8), "post_date", "hour")
+
+
+def alerts(spark, lines_path, manifest):
+    """Alerts by walking the files in landing order."""
+    files = {r.file_id: r.landed_at for r in spark.read.parquet(manifest).collect()}
+    posts = valid_posts(spark.read.parquet(lines_path)).where(F.contains("content", F.lit("sleep")) & F.col("hour").between(0, 23))
+    posts = posts.select("file_id", post_date_of(F.col("time_line")).alias("post_date"), "hour").where("post_date IS NOT NULL").collect()
+    counts, first = Counter(), {}
+    for r in sorted((r for r in posts if r.file_id in files), key=lambda r: (files[r.file_id], r.file_id)):
+        if (files[r.file_id].date() - r.post_date).days < 8:
+            counts[r.post_date, r.hour] += 1
+            if counts[r.post_date, r.hour] == 3:
+                first[r.post_date, r.hour] = files[r.file_id]
+    return spark.createDataFrame([(*k, counts[k], at) for k, at in first.items()], "post_date date, hour int, n long, at timestamp_ntz")
+
+
+def on_time_sessions(spark, lines_path, manifest):
+    posts = landed_files.on_time_user_posts(listed_lines(spark, lines_path, manifest), spark.read.parquet(manifest))
+    return sessions(posts)
+
+
+LANDED = {
+    "current deliveries": (landed_files.relanded_file_upsert_hour_counts, current_deliveries, {}),
+    "records": (landed_files.stream_dump_records_ingest, lambda *a: dump_records(listed_lines(*a)), {}),
+    "late cutoff": (landed_files.stream_date_hour_counts_late_cutoff, late_cutoff, {}),
+    "alerts": (landed_files.stream_keyword_alerts, alerts, {"threshold": 3}),
+    "sessions": (landed_files.stream_user_sessions, on_time_sessions, {}),
+}
+
+
+@pytest.mark.parametrize("name", LANDED)
+def test_every_file_counts_once(spark, odd_tables, tmp_path, monkeypatch, name):
+    """The manifest grows in place, lines come late, a run stops halfway, the manifest is rewritten."""
+    run, expected, more = LANDED[name]
+    lines, files = odd_tables
+    manifest, lines_path, state = (str(tmp_path / x) for x in ("dump_files.parquet", "dump_lines.parquet", "state"))
+    files = files.take(pc.sort_indices(files, sort_keys=[("landed_at", "ascending"), ("file_id", "ascending")]))
+    half = files.slice(0, files.num_rows // 2)
+    late = pc.is_in(lines["file_id"], value_set=half["file_id"].slice(half.num_rows - 2).combine_chunks())
+    pq.write_table(half, manifest)
+    pq.write_table(lines.filter(pc.invert(late)), lines_path)
+    assert rows_of(run(spark, lines_path, manifest, state, **more)) == rows_of(expected(spark, lines_path, manifest))
+    pq.write_table(lines, lines_path)
+    pq.write_table(files, manifest)
+
+    def stop(df, path, batch_id):
+        if path.endswith("/files"):
+            raise KeyboardInterrupt
+        write_batch(df, path, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(landed_files, "write_batch", stop)
+        run(spark, lines_path, manifest, state, **more)
+    assert rows_of(run(spark, lines_path, manifest, state, **more)) == rows_of(expected(spark, lines_path, manifest))
+    pq.write_table(files.take(pa.array(range(files.num_rows)[::-1])), manifest)
+    assert rows_of(run(spark, lines_path, manifest, state, **more)) == rows_of(expected(spark, lines_path, manifest))
+
+
+def test_files_taken_a_few_at_a_time(spark, odd_dir, odd_tables, tmp_path):
+    lines_path, manifest = table_path(odd_dir, "dump_lines"), table_path(odd_dir, "dump_files")
+    step = -(-odd_tables[1].num_rows // 3)
+    for name in ("alerts", "sessions", "late cutoff"):
+        run, expected, more = LANDED[name]
+        got = run(spark, lines_path, manifest, str(tmp_path / name), files_per_batch=step, **more)
+        assert rows_of(got) == rows_of(expected(spark, lines_path, manifest))
+    # Final counts are those of dates that no later file can add to, each once.
+    final = landed_files.final_date_hours(spark, str(tmp_path / "late cutoff"))
+    assert final.count() and set(rows_of(final)) <= set(rows_of(late_cutoff(spark, lines_path, manifest)))
+    assert final.select("post_date", "hour").distinct().count() == final.count()
 
 
 def split_lines_table(lines: pa.Table, folder: str, parts: int) -> None:
@@ -178,18 +218,3 @@ def test_stream_watch_keyword_counts(spark, odd_dir, odd_tables, tmp_path):
         spark, arriving, tables.watch_keywords(spark, odd_dir), str(tmp_path / "state"), max_files_per_trigger=1
     )
     assert rows_of(got) == rows_of(watch_keyword_posts_per_hour(spark, odd_dir))
-
-
-def test_stream_user_sessions_equal_batch_sessions_of_on_time_posts(spark, odd_dir, odd_tables, tmp_path):
-    from nightowl.plans.user_jobs import sessions
-
-    _, files = odd_tables
-    manifest = str(tmp_path / "manifest")
-    lines_path = table_path(odd_dir, "dump_lines")
-    land_manifest_in_parts(files, manifest, 4)
-    got = landed_files.stream_user_sessions(
-        spark, lines_path, manifest, str(tmp_path / "state"), max_files_per_trigger=1
-    )
-    listed = spark.read.parquet(manifest)
-    posts = landed_files.on_time_user_posts(listed_lines(spark, lines_path, manifest), listed)
-    assert rows_of(got) == rows_of(sessions(posts))
