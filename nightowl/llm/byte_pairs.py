@@ -19,20 +19,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from nightowl.llm.pieces import PieceMemory
+from nightowl.llm.pieces import PieceMemory, byte_symbols, is_lower_letters
 from nightowl.llm.text_arrays import row_chunks, schema_with
 
 _SPACES = regex.compile(r"\s+")
 
 
-def _byte_symbols() -> list[str]:
-    """The printable character that stands for each byte: itself if printable in
-    Latin-1, else the next character from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 class WordEndVocabulary:
     """The vocabulary and merges of a tokenizer file of byte-level BPE with word
     ends, lower case and dropped white space."""
@@ -47,7 +39,7 @@ class WordEndVocabulary:
         self.strings = [strings.get(i, "").encode() for i in range(max(strings) + 1)]
         self.pattern = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.inner = [vocabulary[s] for s in symbols]
         self.last = [vocabulary[s + model["end_of_word_suffix"]] for s in symbols]
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(model["merges"])}
@@ -84,7 +76,7 @@ class WordEndVocabulary:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of any text without white space at its ends."""
-        if piece.isalpha() and piece.islower():
+        if is_lower_letters(piece):
             return self.encode_run(piece)
         ids: list[int] = []
         text = piece.decode("utf-8", "surrogatepass")

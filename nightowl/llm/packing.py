@@ -12,6 +12,7 @@ small. Pieces then find their places by their rank among pieces of their length.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,10 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightowl.llm.pieces import PieceMemory
+from nightowl.llm.pieces import PieceMemory, byte_symbols, is_lower_letters
 from nightowl.llm.text_arrays import row_chunks, schema_with
 from nightowl.session import shared_dir
 
+# Pieces that are encoded at once.
+_ENCODED = 2000
+_WRITTEN = dict(enumerate(byte_symbols()))
+
+
 class WordEndTokenizer:
     """A tokenizer that encodes each distinct piece of text once, for vocabularies
     with word ends: see ``pieces``."""
@@ -32,17 +38,20 @@ class WordEndTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Lower-case ASCII letters stay as they are until the merges, so these pieces go straight there.
+        # Runs of lower-case letters stay as they are until the merges, so these go straight there.
         self.merges = Tokenizer(self.tokenizer.model)
         self.memory = PieceMemory(self._encode)
 
     def _encode(self, pieces: list[bytes]) -> list[bytes]:
         found: dict[bytes, bytes] = {}
-        plain = {p for p in pieces if p.isalpha() and p.islower()}
-        for tokenizer, own in ((self.merges, plain), (self.tokenizer, set(pieces) - plain)):
-            own = list(own)
-            encoded = tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in own], add_special_tokens=False)
-            found.update((piece, np.array(ids.ids, "<u4").tobytes()) for piece, ids in zip(own, encoded))
+        letters = list(filter(is_lower_letters, pieces))
+        others = list(set(pieces).difference(letters))
+        written = [p.decode("latin-1").translate(_WRITTEN) for p in letters]
+        for tokenizer, own, texts in ((self.merges, letters, written), (self.tokenizer, others, [p.decode() for p in others])):
+            # Encodings are large, so few exist at a time.
+            for at in range(0, len(own), _ENCODED):
+                encoded = tokenizer.encode_batch_fast(texts[at : at + _ENCODED], add_special_tokens=False)
+                found.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(own[at : at + _ENCODED], encoded))
         return [found[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

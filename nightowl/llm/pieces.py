@@ -28,6 +28,22 @@ _KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
 _KIND[48:58] = _DIGIT
 _KIND[ord("'")] = _WHOLE
 
+# Bytes of lower-case ASCII and Latin-1 letters.
+_LOWER_BYTES = bytes([*range(97, 123), 0xC3, 0x9F, *(set(range(0xA0, 0xC0)) - {0xB7})])
+
+
+def is_lower_letters(piece: bytes) -> bool:
+    """Whether normalising and lower-casing leave ``piece`` as it is, one run of letters."""
+    return not piece.translate(None, _LOWER_BYTES)
+
+
+def byte_symbols() -> list[str]:
+    """The printable character by which byte-level vocabularies write each byte:
+    itself if printable in Latin-1, else the next character from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
 
 def _kinds(data: np.ndarray) -> np.ndarray:
     """What every byte is. Letters are those of ASCII and Latin-1 (two bytes from
