@@ -3,12 +3,14 @@
 Words are hashed to terms. A term weighs the less, the more different words it
 follows in all documents; copies of a passage repeat its words in the same places,
 so a passage's weight stays the same however many documents hold it.
-An index of every passage's rarest words finds the places that can hold enough
-of it: a text that lacks all but few of these words has too few of the
-passage's words in all, so no leak is passed over, however large the benchmark.
-The longest common subsequence of words decides: most of the passage in order is
-a leak, and so is a looser paraphrase if it keeps the passage's answer, its
-closing words.
+
+A distributed randomised SVD (Halko, Martinsson and Tropp, 2011) of the benchmark's
+weighted passages gives a latent space. Documents are read through overlapping
+windows of several widths, and windows that point the same way there as a
+passage are candidates. Windows with too few of the benchmark's rarer words to hold
+any leak are passed over first. The longest common subsequence of words decides:
+most of the passage in order is a leak, and so is a looser paraphrase if it keeps
+the passage's answer, its closing words.
 """
 
 from __future__ import annotations
@@ -21,15 +23,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nightowl.llm.blocks import flat
 from nightowl.llm.text_arrays import row_chunks, word_fingerprints, words_of_texts
 
 TERM_BITS = 18
 _SLICES = 64
 _REGISTERS = 16
-# Of an item's rarest words, so many must stand in a stretch of text.
+# Of an item's rarest words, so many must stand in a window.
 _HITS = 5
-# Stretches begin every half item and overlap; a leak of up to twice its item's length is whole in one.
-_HALVES = 5
+# Windows that are projected at once.
+_PROJECTED = 2000
 
 
 def _terms(words: np.ndarray) -> np.ndarray:
@@ -87,20 +90,61 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def _sliced(total: np.ndarray) -> pa.RecordBatch:
+    parts = np.array_split(total.ravel(), _SLICES)
+    return pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.list_(pa.float64()))], names=["slice", "sums"])
+
+
+def latent_space(passages: DataFrame, weights: np.ndarray, columns: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
+    """An orthonormal basis (terms of ``columns`` x ``rank``) of the leading
+    right singular vectors of the passages' matrix of term weights.
+
+    Tasks multiply their rows of the matrix with the current basis and back;
+    only sums of the size of the basis leave them.
+    """
+    basis = np.random.default_rng(5).standard_normal((len(columns), min(rank, len(columns))))
+    for _ in range(rounds + 1):
+        basis = np.linalg.qr(basis)[0]
+
+        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(basis)
+            for batch in batches:
+                for text in batch.column("text").to_pylist():
+                    terms, counts = np.unique(_terms(word_fingerprints(text)), return_counts=True)
+                    if len(terms):
+                        values = counts * weights[terms] / np.linalg.norm(counts * weights[terms])
+                        at = np.searchsorted(columns, terms)
+                        total[at] += np.outer(values, values @ basis[at])
+            yield _sliced(total)
+
+        def add(group: pa.Table) -> pa.Table:
+            total = np.sum([x.values.to_numpy() for x in group.column("sums")], axis=0)
+            return pa.table({"slice": group.column("slice")[:1], "sums": pa.array([total], pa.list_(pa.float64()))})
+
+        schema = "slice int, sums array<double>"
+        rows = passages.select("text").mapInArrow(multiply, schema).groupBy("slice").applyInArrow(add, schema).toArrow()
+        basis = flat(rows.sort_by("slice").column("sums")).reshape(basis.shape)
+    return np.linalg.qr(basis)[0]
+
+
 @dataclass
 class Passages:
-    """The benchmark as tasks need it: words and their weights by item, and
-    for each of the ``rare`` words the items that are looked up by it."""
+    """The benchmark as tasks need it: words and weights by item, the items'
+    directions in latent space, and each term's projection into it."""
 
     ids: list[int]
     words: list[np.ndarray]
     weights: list[np.ndarray]
-    halves: np.ndarray
-    least_hits: np.ndarray
+    directions: np.ndarray
+    places: np.ndarray
+    projection: np.ndarray
     rare: np.ndarray
-    stops: np.ndarray
-    items: np.ndarray
-    rare_terms: np.ndarray
+    least_hits: np.ndarray
+    widths: list[int]
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
 def _passages(benchmark: DataFrame, weights: np.ndarray, share: float) -> Passages | None:
@@ -109,61 +153,66 @@ def _passages(benchmark: DataFrame, weights: np.ndarray, share: float) -> Passag
     rows = [(i, w) for i, w in rows if len(w)]
     if not rows:
         return None
-    least_hits, looked_up = [], []
+    rare, least_hits = np.zeros(2**TERM_BITS, bool), []
     for _, words in rows:
+        # A leak lacks at most ``len(words) - needed`` words, so it has the least hits among the rarest ones.
         needed = max(1, math.ceil(share * len(words) - 1e-9))
         least_hits.append(min(needed, _HITS))
-        # A leak lacks at most ``len(words) - needed`` words, so it has the least hits among these.
         rarest = np.argsort(-weights[_terms(words)], kind="stable")[: len(words) - needed + least_hits[-1]]
-        looked_up.append(np.unique(words[rarest]))
-    items = np.repeat(np.arange(len(rows)), [len(x) for x in looked_up])
-    every = np.concatenate(looked_up)
-    order = np.argsort(every, kind="stable")
-    rare, first = np.unique(every[order], return_index=True)
-    rare_terms = np.zeros(2**TERM_BITS, bool)
-    rare_terms[_terms(rare)] = True
-    halves = np.array([(len(w) + 1) // 2 for _, w in rows])
+        rare[_terms(words[rarest])] = True
+    columns = np.unique(np.concatenate([_terms(w) for _, w in rows]))
+    # More items need more dimensions to keep apart.
+    basis = latent_space(benchmark, weights, columns, rank=128 + len(rows) // 8)
+    projection = np.vstack([basis * weights[columns][:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
+    places = np.full(2**TERM_BITS, -1, np.int32)
+    places[columns] = np.arange(len(columns))
+    vectors = np.array([projection[places[_terms(w)]].sum(axis=0) for _, w in rows])
+    lengths = [len(w) for _, w in rows]
+    widths = [min(lengths)]
+    while widths[-1] < max(lengths):
+        widths.append(int(widths[-1] * 1.3) + 1)
     masses = [weights[_terms(w)] ** 2 for _, w in rows]
-    return Passages([i for i, _ in rows], [w for _, w in rows], masses, halves, np.array(least_hits), rare, np.append(first, len(every)), items[order], rare_terms)
-
-
-def _candidates(words: np.ndarray, lengths: np.ndarray, p: Passages) -> Iterator[tuple[int, int, int, int]]:
-    """``(row, item, start, stop)`` of all stretches of texts that can hold a leak of an item."""
-    at = np.flatnonzero(p.rare_terms[_terms(words)])
-    known = np.minimum(np.searchsorted(p.rare, words[at]), len(p.rare) - 1)
-    same = p.rare[known] == words[at]
-    at, known = at[same], known[same]
-    if not len(at):
-        return
-    # One hit for each item that has the word.
-    counts = p.stops[known + 1] - p.stops[known]
-    items = p.items[np.arange(counts.sum()) + np.repeat(p.stops[known] - np.cumsum(counts) + counts, counts)]
-    ends = np.cumsum(lengths)
-    at = np.repeat(at, counts)
-    begin = (ends - lengths)[np.searchsorted(ends, at, side="right")]
-    latest = (at - begin) // p.halves[items]
-    # A text has fewer stretches than words: its begin and a stretch's number make a key.
-    keys = [(items * len(words) + begin + latest - back)[latest >= back] for back in range(_HALVES)]
-    keys, hits = np.unique(np.concatenate(keys), return_counts=True)
-    items, places = np.divmod(keys, len(words))
-    enough = hits >= p.least_hits[items]
-    items, places = items[enough], places[enough]
-    rows = np.searchsorted(ends, places, side="right")
-    begin = (ends - lengths)[rows]
-    starts = begin + (places - begin) * p.halves[items]
-    stops = np.minimum(starts + _HALVES * p.halves[items], ends[rows])
-    yield from zip(rows.tolist(), items.tolist(), starts.tolist(), stops.tolist())
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.8, reworded: float = 0.6, cosine: float = 0.5) -> DataFrame:
+    return Passages([i for i, _ in rows], [w for _, w in rows], masses, _directions(vectors), places, projection, rare, np.array(least_hits), widths)
+
+
+def _candidates(words: np.ndarray, p: Passages, cosine: float) -> Iterator[tuple[int, int, int]]:
+    """``(item, start, stop)`` of windows that point the same way as an item in latent space."""
+    terms = _terms(words)
+    hits = np.concatenate([[0], np.cumsum(p.rare[terms])])
+    sizes = np.array([len(w) for w in p.words])
+    for narrower, width in zip([0, *p.widths], p.widths):
+        items = np.flatnonzero((sizes > narrower) & (sizes <= width))
+        if not len(items):
+            continue
+        start = np.arange(0, len(words), max(width // 4, 1))
+        stop = np.minimum(start + width, len(words))
+        # The nearest window may miss an eighth of a leak at one end.
+        least = max(1, int(p.least_hits[items].min() * 0.8))
+        start = start[hits[stop] - hits[start] >= least]
+        for some in np.array_split(start, len(start) // _PROJECTED + 1):
+            if not len(some):
+                continue
+            at = some[:, None] + np.arange(width)
+            # Words that no item uses, and places after the text, have the empty last row.
+            own = np.where(at < len(words), p.places[terms[np.minimum(at, len(terms) - 1)]], -1)
+            vectors = np.zeros((len(some), p.projection.shape[1]), np.float32)
+            for column in own.T:
+                held = np.flatnonzero(column >= 0)
+                vectors[held] += p.projection[column[held]]
+            for row, k in zip(*np.nonzero(_directions(vectors) @ p.directions[items].T >= cosine)):
+                yield int(items[k]), int(some[row]), int(some[row]) + width
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.7, reworded: float = 0.6, cosine: float = 0.5) -> DataFrame:
     """``doc_id, item_id, cosine, overlap, answer_overlap``: benchmark items found in documents.
 
     ``overlap`` is the share of the item's words that stand in the document in
     order and close together. From ``verbatim`` on it is a leak; from ``reworded``
     on it is one if at least four fifths of the item's last quarter, its answer,
-    stand there in order too. The ``cosine`` of the item and those of its
-    words that stand there, weighted by rarity (1 for a copy), keeps out places that share only common
-    words. Items are the query set: they are held by every task. Null or empty
+    stand there in order too. Candidates have a cosine of at least ``cosine`` with the
+    item in latent space. The ``cosine`` returned is that of the item and those of its
+    words that stand there, weighted by rarity (1 for a copy); it keeps out places that share
+    only common words. Items are the query set: they are held by every task. Null or empty
     texts neither leak nor match; an item or document that occurs in several
     rows gives a result for each.
     """
@@ -176,20 +225,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.8, rew
         for batch in batches:
             for part in row_chunks(batch, "text") if known else ():
                 words, lengths = words_of_texts(part.column("text").to_pylist())
+                ends = np.cumsum(lengths)
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for row, item, start, stop in _candidates(words, lengths, known):
-                    if best.get((row, item), (0, 0, 0))[1] == 1:
-                        continue
-                    wanted, here = known.words[item], words[start:stop]
-                    overlap = common_subsequence(wanted, here) / len(wanted)
-                    if overlap < min(verbatim, reworded):
-                        continue
-                    answer = wanted[-max(1, len(wanted) // 4) :]
-                    kept = common_subsequence(answer, here) / len(answer)
-                    mass = known.weights[item]
-                    likeness = math.sqrt(mass[np.isin(wanted, here)].sum() / mass.sum())
-                    if likeness >= cosine and (overlap >= verbatim or overlap >= reworded and kept >= 0.8):
-                        best[row, item] = max(best.get((row, item), (0, 0, 0)), (likeness, overlap, kept), key=lambda x: x[1])
+                for item, start, stop in _candidates(words, known, cosine):
+                    # Windows may touch several documents; each is judged by its own words.
+                    for row in range(np.searchsorted(ends, start, side="right"), np.searchsorted(ends, min(stop, len(words)) - 1, side="right") + 1):
+                        if best.get((row, item), (0, 0, 0))[1] == 1:
+                            continue
+                        reach = (stop - start) // 2
+                        wanted, here = known.words[item], words[max(start - reach, ends[row] - lengths[row]) : min(stop + reach, ends[row])]
+                        overlap = common_subsequence(wanted, here) / len(wanted)
+                        if overlap < min(verbatim, reworded):
+                            continue
+                        answer = wanted[-max(1, len(wanted) // 4) :]
+                        kept = common_subsequence(answer, here) / len(answer)
+                        mass = known.weights[item]
+                        likeness = math.sqrt(mass[np.isin(wanted, here)].sum() / mass.sum())
+                        if likeness >= cosine and (overlap >= verbatim or overlap >= reworded and kept >= 0.8):
+                            best[row, item] = max(best.get((row, item), (0, 0, 0)), (likeness, overlap, kept), key=lambda x: x[1])
                 rows = pa.array([row for row, _ in best], pa.int64())
                 arrays = [part.column("doc_id").take(rows), pa.array([known.ids[item] for _, item in best], pa.int64())]
                 arrays += [pa.array([x[k] for x in best.values()], pa.float64()) for k in range(3)]

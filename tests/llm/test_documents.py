@@ -241,3 +241,21 @@ def test_corpus_without_language_labels_is_kept(spark):
     rows = [(1, prose(90, 20), None), (2, "Ünï", None), (3, None, None), (4, "12 ?!", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("changed, least", [(0.1, 0.97), (0.2, 0.9)])
+def test_leaks_with_many_words_changed(spark, changed, least):
+    # Made-up words; in every copy some are replaced at random.
+    pick = random.Random(81)
+    common = [f"w{k}" for k in range(8000)]
+
+    def some(n: int) -> list[str]:
+        return [pick.choice(common[: pick.choice((80, 800, 8000))]) for _ in range(n)]
+
+    items = [some(pick.randint(25, 60)) for _ in range(300)]
+    texts = [" ".join(some(60) + [pick.choice(common) if pick.random() < changed else w for w in item] + some(60)) for item in items]
+    texts += [" ".join(some(200)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()]
+    assert all(d == i for d, i in found) and len(found) >= least * len(items)
