@@ -26,7 +26,7 @@ from nightowl.operators.graph import join_by_node
 from nightowl.session import shared_dir
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Elements without content, and those whose content is no markup.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,8 +40,17 @@ _BOILERPLATE_NAMES = set(
     "sidebar widget related share sharing social cookie cookies consent notice popup modal newsletter subscribe signup login "
     "comment comments respond replies disqus pagination".split()
 )
+# Words that may stand beside these in one name, as in "site-header" or "menu-2"; "share-price" names no menu.
+_NEUTRAL_NAMES = set(
+    "a area bar block bottom box container content div first fixed global inner item items last left link links list main mobile "
+    "module outer page panel primary right secondary section site sticky sub text title top widget wrap wrapper".split()
+)
 # Those that may name a list of articles beside the page's own.
 _ARTICLE_LISTS = frozenset("comment comments respond replies disqus related".split())
+# Those that never name what stands beside an article, and so no wrapper around one.
+_NOTICES = frozenset("ad ads advert adverts advertisement sponsored cookie cookies consent notice popup modal newsletter subscribe pagination".split())
+# Text directly in these is no prose.
+_LINKS = set("a li option button label select".split()) | _RAW
 # Elements that begin and end a block; text on either side is apart by a space.
 _BLOCKS = set(
     "address article aside blockquote body br caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -64,6 +73,20 @@ class Element:
     hash: int = 0
     may_be_template: bool = False
     holds_article: bool = False
+    prose: int = 0
+    holds_most: bool = False
+
+
+def _named(values: str) -> set[str]:
+    """What the names in a ``class`` or ``id`` say about an element."""
+    said: set[str] = set()
+    for name in values.lower().split():
+        # "has-sidebar" says what stands elsewhere.
+        if not name.startswith(("has-", "no-", "with-")):
+            words = {w for w in re.split(r"[^a-z0-9]+", name) if w and not w.isdigit()}
+            if len(words) == 1 or words <= _BOILERPLATE_NAMES | _NEUTRAL_NAMES:
+                said |= words
+    return said
 
 
 def parse_page(page: str) -> Element:
@@ -94,10 +117,8 @@ def parse_page(page: str) -> Element:
             for name, *values in _ATTRIBUTE.findall(found[4] or ""):
                 if name.lower() == "role":
                     element.role = "".join(values).lower()
-                else:
-                    # "has-sidebar" says what stands elsewhere.
-                    own = [x for x in "".join(values).lower().split() if not x.startswith(("has-", "no-", "with-"))]
-                    element.names |= set(re.split(r"[^a-z0-9]+", " ".join(own)))
+                elif name.lower() in ("class", "id"):
+                    element.names |= _named("".join(values))
             path[-1].inside.append(element)
             if tag in _RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -119,24 +140,30 @@ def _walk(element: Element) -> Iterator[Element]:
 
 
 def _hash(root: Element) -> None:
-    """Set what follows from an element's subtree: its hash and whether it holds an article."""
+    """Set what follows from an element's subtree: its hash and whether it holds
+    an article or most of the page's prose."""
     for element in reversed(list(_walk(root))):
         parts = [str(x.hash) if isinstance(x, Element) else " ".join(x.split()) for x in element.inside]
         element.hash = xxhash.xxh64_intdigest("\0".join([element.tag, *parts])) - 2**63
         own = element.tag in ("article", "main") or element.role in ("article", "main")
         element.holds_article = own or any(x.holds_article for x in element.inside if isinstance(x, Element))
+        held = [x.prose if isinstance(x, Element) else len(x.strip()) * (element.tag not in _LINKS) for x in element.inside]
+        element.prose = sum(held) * (element.tag not in _RAW)
+    for element in _walk(root):
+        element.holds_most = 2 * element.prose > root.prose
 
 
 def _is_boilerplate(element: Element, in_article: bool, lists: frozenset[str]) -> bool:
     """``lists``: names that make boilerplate even of an element with an article in it."""
     if element.tag in ("html", "body", "article", "main", "root"):
         return False
-    outer = element.tag == "header" and not in_article
     names = element.names - {"header"} if in_article else element.names
-    if element.holds_article:
-        # "right-sidebar" on a wrapper says what stands beside the article.
-        names = names & lists
-    return outer or element.tag in _BOILERPLATE_TAGS or element.role in _BOILERPLATE_ROLES or bool(names & _BOILERPLATE_NAMES)
+    wraps = element.holds_article or element.holds_most
+    if wraps:
+        # "right-sidebar" on a wrapper says what stands beside the article, and a form can span a page.
+        names = names & (lists if element.holds_article else lists | _NOTICES)
+    tags = _BOILERPLATE_TAGS - {"form"} if wraps else _BOILERPLATE_TAGS if in_article else _BOILERPLATE_TAGS | {"header"}
+    return element.tag in tags or element.role in _BOILERPLATE_ROLES and not wraps or bool(names & _BOILERPLATE_NAMES)
 
 
 def _roots(page: Element, dropped: frozenset[int], lists: frozenset[str]) -> list[Element]:

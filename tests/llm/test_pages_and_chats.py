@@ -45,6 +45,12 @@ def test_words_that_articles_share_stay(spark):
         "<div id='menu-page'><div class='banner'><main><p>The story.</p></main></div></div>",
         "<div class='comments-open'><article><p>The story.</p></article></div>",
         "<div><p>The story.</p></div><div id='comments'><article><p>A reply.</p></article></div>",
+        "<div class='content right-sidebar'><p>The story.</p></div>",
+        "<nav><ul><li>One<li>Two<li>Three<li>Four</ul></nav><form><article><p>The story.</p></article><button>Send</button></form>",
+        "<form action='/x'><div><p>The story.</p></div></form>",
+        "<div data-role='navigation' data-id='menu-3'><p>The story.</p></div><p title='id=menu' class=x>",
+        "<article><p title='id=menu'>The</p> <p class='share-price ad-free'>story.</p><div class='cookie-banner'>We use cookies.</div></article>",
+        "<article><p>The story.</p></article><div class='post-comments-2'>no</div><div class='site-footer'>end</div><div class='top ad'>buy</div>",
     ],
 )
 def test_wrappers_named_for_what_stands_beside_the_article(spark, page):
