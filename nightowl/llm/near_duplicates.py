@@ -166,7 +166,9 @@ def _by_rare_shingles(docs: DataFrame, sets: DataFrame, similarity: float) -> Da
     ``passed`` is that share of the weight, from which ``_links`` bounds the likeness.
     """
     weight = F.aggregate("weights", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    own = sets.join(docs, sets.doc_id == docs.doc, "left_semi").select(F.col("doc_id").alias("doc"), weight.alias("total"), F.explode(F.arrays_zip("ids", "weights")).alias("each"))
+    # Added up before the rows multiply, not once for each of them.
+    own = sets.join(docs, sets.doc_id == docs.doc, "left_semi").withColumn("total", weight)
+    own = own.select(F.col("doc_id").alias("doc"), "total", F.explode(F.arrays_zip("ids", "weights")).alias("each"))
     own = own.select("doc", "total", F.col("each.ids").cast("bigint").alias("band"), F.col("each.weights").alias("weight"))
     counts = own.groupBy("band").agg(F.count(F.lit(1)).alias("n")).withColumn("found", F.col("n"))
     passed = F.sum("weight").over(Window.partitionBy("doc").orderBy("found", "band").rowsBetween(Window.unboundedPreceding, -1))
