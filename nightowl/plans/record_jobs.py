@@ -24,17 +24,13 @@ from nightowl.operators.post_facts import hourly_posts
 from nightowl.operators.posts import DEFAULT_KEYWORD
 from nightowl.plans.hourly import hour_histogram, keyword_hour_histogram
 from nightowl.plans.line_jobs import date_hour_grid
+from nightowl.session import stored
 from nightowl.sources import tables
 
 
 def dump_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record with its first line key, line count and text."""
-    return record_ops.dump_records(tables.dump_lines(spark, folder))
-
-
-def write_records(records: DataFrame, path: str) -> None:
-    """Store a records table as Parquet (replacing an older one)."""
-    records.write.mode("overwrite").parquet(path)
+    """The stored records table: one row per record with its first line key, line count and text."""
+    return stored(record_ops.dump_records(tables.dump_lines(spark, folder)))
 
 
 def record_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +49,9 @@ def keyword_posts(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWO
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records the keyword histogram can never count, with the first failed check."""
-    return post_ops.rejected_records(tables.dump_lines(spark, folder))
+    """The stored quarantine of records that the keyword histogram can never
+    count, with the first failed check."""
+    return stored(post_ops.rejected_records(tables.dump_lines(spark, folder)))
 
 
 def swallowed_time_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,13 @@ def test_export_holds_every_keyword_post_and_rerun_replaces(spark, odd_dir, tmp_
 def test_export_without_matches_has_its_columns(spark, small_dir):
     found = export_jobs.keyword_posts_export(spark, small_dir, "no post says this")
     assert found.columns == export_jobs.EXPORT_COLUMNS and found.count() == 0
+
+
+def test_rewriting_a_landing_date_keeps_the_others(spark, tmp_path):
+    from nightowl.plans.line_jobs import write_daily_landing_histograms
+
+    schema, path = "landing_date string, hour_bucket string, n long", str(tmp_path / "histograms")
+    write_daily_landing_histograms(spark.createDataFrame([("2021-03-01", "05:00 - 05:59", 1), ("2021-03-02", "05:00 - 05:59", 2)], schema), path)
+    write_daily_landing_histograms(spark.createDataFrame([("2021-03-02", "06:00 - 06:59", 9)], schema), path)
+    got = {(str(r.landing_date), r.hour_bucket, r.n) for r in spark.read.parquet(path).collect()}
+    assert got == {("2021-03-01", "05:00 - 05:59", 1), ("2021-03-02", "06:00 - 06:59", 9)}
