@@ -184,23 +184,28 @@ def _candidates(words: np.ndarray, p: Passages, cosine: float) -> Iterator[tuple
         items = np.flatnonzero((sizes > narrower) & (sizes <= width))
         if not len(items):
             continue
-        start = np.arange(0, len(words), max(width // 4, 1))
-        stop = np.minimum(start + width, len(words))
+        # Windows begin every ``step`` words and consist of four steps, each projected once.
+        step = -(-width // 4)
+        start = np.arange(0, len(words), step)
+        stop = np.minimum(start + 4 * step, len(words))
         # The nearest window may miss an eighth of a leak at one end.
         least = max(1, int(p.least_hits[items].min() * 0.8))
-        start = start[hits[stop] - hits[start] >= least]
-        for some in np.array_split(start, len(start) // _PROJECTED + 1):
+        kept = np.flatnonzero(hits[stop] - hits[start] >= least)
+        for some in np.array_split(kept, len(kept) // _PROJECTED + 1):
             if not len(some):
                 continue
-            at = some[:, None] + np.arange(width)
+            steps = np.unique(some[:, None] + np.arange(4))
+            at = steps[:, None] * step + np.arange(step)
             # Words that no item uses, and places after the text, have the empty last row.
             own = np.where(at < len(words), p.places[terms[np.minimum(at, len(terms) - 1)]], -1)
-            vectors = np.zeros((len(some), p.projection.shape[1]), np.float32)
+            parts = np.zeros((len(steps), p.projection.shape[1]), np.float32)
             for column in own.T:
                 held = np.flatnonzero(column >= 0)
-                vectors[held] += p.projection[column[held]]
+                parts[held] += p.projection[column[held]]
+            first = np.searchsorted(steps, some)
+            vectors = parts[first] + parts[first + 1] + parts[first + 2] + parts[first + 3]
             for row, k in zip(*np.nonzero(_directions(vectors) @ p.directions[items].T >= cosine)):
-                yield int(items[k]), int(some[row]), int(some[row]) + width
+                yield int(items[k]), int(start[some[row]]), int(start[some[row]]) + 4 * step
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.7, reworded: float = 0.6, cosine: float = 0.5) -> DataFrame:
