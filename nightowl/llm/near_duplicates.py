@@ -12,8 +12,9 @@ of signature slots bring candidates together. Within a band's group, members
 are compared exactly with a centre, not with each other. What a link connects
 needs no further look. Documents that are still unconnected are grouped anew by
 their rarest shingles, since a passage that many documents quote fills bands with
-documents that are not alike. These groups get new centres, four times as many
-each time, until every possible link is decided.
+documents that are not alike. These groups meet in pools of bounded size, where
+short sketches rule out most pairs and the rest are compared exactly. A pool
+returns only links that connect something new, never all pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from nightowl.session import stored
 SHINGLE_WORDS = 5
 # 30 bands of 6 slots bring a pair of likeness 0.8 together with probability 0.9999.
 BANDS, BAND_SLOTS = 30, 6
+# Shingles of the documents that are compared in one task; a document counts for some more.
+POOL_SIZE, DOCUMENT_SIZE = 250_000, 200
+SKETCH_BITS = 1024
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,12 +162,11 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _by_rare_shingles(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``band, doc, passed``: the documents in ``docs`` by shingles of which any two alike ones share at least one.
+    """``band, doc``: the documents in ``docs`` by shingles of which any two alike ones share at least one.
 
     Take shingles from rare to common. At most ``1 - similarity`` of a document's
     weight can lie outside of what it shares with one like it, so their rarest
     common shingle comes before more weight than that has passed in either.
-    ``passed`` is that share of the weight, from which ``_links`` bounds the likeness.
     """
     weight = F.aggregate("weights", F.lit(0).cast("bigint"), lambda a, b: a + b)
     # Added up before the rows multiply, not once for each of them.
@@ -173,7 +176,7 @@ def _by_rare_shingles(docs: DataFrame, sets: DataFrame, similarity: float) -> Da
     counts = own.groupBy("band").agg(F.count(F.lit(1)).alias("n")).withColumn("found", F.col("n"))
     passed = F.sum("weight").over(Window.partitionBy("doc").orderBy("found", "band").rowsBetween(Window.unboundedPreceding, -1))
     ordered = join_by_node(own, counts, "band", "doc").withColumn("passed", F.coalesce(passed, F.lit(0)) / F.col("total"))
-    return ordered.where((F.col("found") > 1) & (F.col("passed") <= 1 - similarity + 1e-9)).select("band", "doc", "passed")
+    return ordered.where((F.col("found") > 1) & (F.col("passed") <= 1 - similarity + 1e-9)).select("band", "doc")
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -182,41 +185,97 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(members.join(mixed.select("band"), "band", "left_semi"))
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """``a, b`` for linked documents. ``members`` has ``band``, ``doc`` and ``n``, the size of the band's group.
+def _by_centres(members: DataFrame, sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(links, labels, left)`` after each group's members were compared with its centre.
 
-    Documents that meet the most others come first as centres: the text that
-    others were copied from links most of its copies at once. If shares ``u`` and
-    ``v`` of two documents' weights are not in common, their likeness is at most
-    ``(1 - u)(1 - v) / (1 - uv)``.
-    Documents with one label are connected already. A group is done when one
-    label is left in it; a centre leaves it once compared with every member of
-    another label.
+    Documents that meet the most others are centres: the text that others were
+    copied from links most of its copies at once. ``left`` are the members of
+    groups in which documents are still unconnected.
     """
-    compared, turn = None, 0
     met_by = stored(members.groupBy("doc").agg(F.sum("n").alias("meets")))
-    labels = met_by.select("doc", F.col("doc").alias("label"))
-    members = stored(members.select("band", "doc", F.lit(0.0).alias("passed")).join(met_by, "doc"))
-    possible = (1 - F.col("passed")) * (1 - F.col("other_passed")) >= (similarity - 1e-9) * (1 - F.col("passed") * F.col("other_passed"))
-    while not members.isEmpty():
-        # Only the first rows of each task reach the shuffle, whatever the size of a group.
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.col("meets").desc(), "doc"))
-        centres = stored(members.withColumn("place", place).where(F.col("place") <= 4**turn).drop("place"))
-        other = centres.join(labels, "doc").select("band", F.col("doc").alias("other"), F.col("label").alias("other_label"), F.col("passed").alias("other_passed"))
-        met = members.join(labels, "doc").join(other, "band").where((F.col("label") != F.col("other_label")) & possible)
-        pairs = met.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("centre")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["doc", "centre"], "left_anti")
-        found = stored(_likeness(pairs, sets))
-        compared = found if compared is None else compared.unionByName(found)
-        labels = _merged(labels, compared.where(F.col("distance") <= 1 - similarity + 1e-9))
-        members = _unsettled(members.join(centres, ["band", "doc"], "left_anti"), labels)
-        if turn == 0:
-            members = _unsettled(_by_rare_shingles(members.select("doc").distinct(), sets, similarity).join(met_by, "doc"), labels)
-        turn += 1
-    if compared is None:
-        return None
-    return compared.where(F.col("distance") <= 1 - similarity + 1e-9).select(F.col("doc").alias("a"), F.col("centre").alias("b"))
+    # The centre is an aggregate, so tasks send one row for each of their groups, whatever its size.
+    centre = F.max_by("doc", F.struct("meets", -F.col("doc"))).alias("centre")
+    members = stored(members.select("band", "doc").join(met_by, "doc"))
+    centres = stored(members.groupBy("band").agg(centre, F.count(F.lit(1)).alias("n")))
+    met = join_by_node(members, centres, "band", "doc").where(F.col("doc") != F.col("centre"))
+    pairs = met.select(F.greatest("doc", "centre").alias("doc"), F.least("doc", "centre").alias("centre")).distinct()
+    links = stored(_likeness(pairs, sets).where(F.col("distance") <= 1 - similarity + 1e-9).select("doc", "centre"))
+    labels = _merged(met_by.select("doc", F.col("doc").alias("label")), links)
+    return links, labels, _unsettled(members.select("band", "doc"), labels)
+
+
+def _pools(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``doc, pool``: every two documents of a group (``band``) meet in a pool of bounded size.
+
+    Small groups share pools. A large group is dealt into parts, and every two
+    parts make a pool.
+    """
+    members = stored(members.join(sizes, "doc"))
+    groups = members.groupBy("band").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.select("band", "n", F.ceil(F.col("total") / POOL_SIZE).alias("parts"), "total"))
+    count = groups.agg(F.ceil(F.sum("total") / POOL_SIZE)).first()[0] or 1
+    dealt = join_by_node(members, groups, "band", "doc")
+    own = F.pmod(F.xxhash64("doc"), F.col("parts"))
+    dealt = dealt.select("doc", "band", "parts", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    dealt = dealt.where((F.col("parts") == 1) | (F.col("own") != F.col("other")))
+    shared = F.pmod(F.xxhash64("band"), F.lit(count))
+    pool = F.when(F.col("parts") == 1, shared).otherwise(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")))
+    return dealt.select("doc", pool.alias("pool")).distinct()
+
+
+def _odd_bits(ids: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each set, which of ``SKETCH_BITS`` places hold an odd number of its ids."""
+    rows = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
+    places = rows * SKETCH_BITS + (ids.astype(np.int64) & (SKETCH_BITS - 1))
+    odd = (np.bincount(places, minlength=len(stops) * SKETCH_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(len(stops), SKETCH_BITS), axis=1).view(np.uint64)
+
+
+def links_in_pool(ids: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links between weighted sets that, with equal ``labels``, connect all that are alike.
+
+    Places where two sketches differ hold an id that only one set has. With ``d``
+    such places and ``t = d / 2`` over the larger total weight, the likeness is at
+    most ``(1 - t) / (1 + t)``, which rules out most pairs without a look at the sets.
+    """
+    bits = _odd_bits(np.concatenate(ids), np.cumsum([len(x) for x in ids]))
+    totals = np.array([w.sum() for w in weights], np.float64)
+    most = 2 * (1 - similarity + 1e-9) / (1 + similarity)
+    root = np.unique(labels, return_inverse=True)[1]
+    links = []
+    for i in range(1, len(ids)):
+        apart = np.flatnonzero(root[:i] != root[i])
+        differ = np.bitwise_count(bits[apart] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        for j in apart[differ <= most * np.maximum(totals[apart], totals[i])].tolist():
+            if root[i] != root[j] and 1 - probability_jaccard((ids[i], weights[i]), (ids[j], weights[j])) <= 1 - similarity + 1e-9:
+                links.append((i, j))
+                root[root == root[j]] = root[i]
+    return links
+
+
+def _links_in_pools(pools: DataFrame, sets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """``doc, centre`` for links between documents of different labels in a pool."""
+
+    def compare(pool: pa.Table) -> pa.Table:
+        docs = pool.column("doc").to_numpy()
+        ids, weights = ([x.values.to_numpy() for x in pool.column(c)] for c in ("ids", "weights"))
+        found = np.array(links_in_pool(ids, weights, pool.column("label").to_numpy(), similarity), np.int64).reshape(-1, 2)
+        return pa.table([pa.array(docs[found[:, 0]]), pa.array(docs[found[:, 1]])], names=["doc", "centre"])
+
+    rows = pools.join(labels, "doc").join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+    # A fixed number of partitions, as the work of a pool is larger than its bytes tell.
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "pool")
+    return rows.groupBy("pool").applyInArrow(compare, "doc bigint, centre bigint")
+
+
+def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``a, b`` for links that connect all alike documents. ``members`` has ``band``, ``doc`` and ``n``, the size of the band's group."""
+    links, labels, left = _by_centres(members, sets, similarity)
+    if not left.isEmpty():
+        rare = _unsettled(_by_rare_shingles(left.select("doc").distinct(), sets, similarity), labels)
+        sizes = sets.select(F.col("doc_id").alias("doc"), (F.size("ids") + DOCUMENT_SIZE).alias("size"))
+        links = links.unionByName(_links_in_pools(_pools(rare, sizes), sets, labels, similarity))
+    return links.select(F.col("doc").alias("a"), F.col("centre").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, words_each: int = SHINGLE_WORDS) -> DataFrame:
@@ -238,7 +297,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, words_each:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi")
     links = _links(members, stored(_shingle_sets(texts, words_each)), similarity)
     named = signed.select("doc_id", "set_a", "set_b").join(owners, ["set_a", "set_b"], "left")
-    if links is not None:
-        groups = connected_components(links).select(F.col("node").alias("owner"), "component")
-        named = named.join(groups, "owner", "left").withColumn("owner", F.coalesce("component", "owner"))
+    groups = connected_components(links).select(F.col("node").alias("owner"), "component")
+    named = named.join(groups, "owner", "left").withColumn("owner", F.coalesce("component", "owner"))
     return named.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("owner")).alias("group_id"))

@@ -18,7 +18,7 @@ from nightowl.llm.fingerprints import kept_hashes, kept_positions, likeness, win
 from nightowl.llm.fluency import score_fluency
 from nightowl.llm.languages import identify_languages, train_language_model
 from nightowl.llm.licenses import scan_licenses
-from nightowl.llm.near_duplicates import near_duplicate_groups, probability_jaccard
+from nightowl.llm.near_duplicates import links_in_pool, near_duplicate_groups, probability_jaccard
 from nightowl.llm.packing import pack_documents, plan_sequences
 from nightowl.llm.repeats import remove_repeated_passages
 
@@ -259,3 +259,25 @@ def test_leaks_with_many_words_changed(spark, changed, least):
     bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
     found = [(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()]
     assert all(d == i for d, i in found) and len(found) >= least * len(items)
+
+
+def test_pool_links_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(3)
+    base = rng.integers(-(2**31), 2**31, 120)
+    ids, weights = [], []
+    for size in rng.integers(85, 120, 150):
+        ids.append(np.unique(np.append(rng.choice(base, size, replace=False), rng.integers(-(2**31), 2**31, 4))).astype(np.int32))
+        weights.append(rng.integers(1, 3, len(ids[-1])).astype(np.int32) if size % 2 else np.ones(len(ids[-1]), np.int32))
+
+    def groups(links):
+        root = list(range(len(ids)))
+        for i, j in links:
+            root = [root[i] if r == root[j] else r for r in root]
+        return {frozenset(k for k, r in enumerate(root) if r == own) for own in root}
+
+    sets = list(zip(ids, weights))
+    alike = [(i, j) for i in range(len(ids)) for j in range(i) if probability_jaccard(sets[i], sets[j]) >= 0.8]
+    found = links_in_pool(ids, weights, np.arange(len(ids)), 0.8)
+    assert 1 < len(groups(alike)) < len(ids)
+    assert groups(found) == groups(alike)
+    assert len(found) < len(ids)
