@@ -13,8 +13,8 @@ are compared exactly with a centre, not with each other. What a link connects
 needs no further look. Documents that are still unconnected are grouped anew by
 their rarest shingles, since a passage that many documents quote fills bands with
 documents that are not alike. These groups meet in pools of bounded size, where
-short sketches rule out most pairs and the rest are compared exactly. A pool
-returns only links that connect something new, never all pairs.
+a document counts what it shares with all others at once. A pool returns only
+links that connect something new, never all pairs.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SLOTS = 30, 6
 # Shingles of the documents that are compared in one task; a document counts for some more.
 POOL_SIZE, DOCUMENT_SIZE = 250_000, 200
-SKETCH_BITS = 1024
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -207,9 +206,13 @@ def _by_centres(members: DataFrame, sets: DataFrame, similarity: float) -> tuple
 def _pools(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """``doc, pool``: every two documents of a group (``band``) meet in a pool of bounded size.
 
+    Copies of one text share many shingles, and so many groups of nearly the same
+    documents. Groups with the same least document are therefore one first.
     Small groups share pools. A large group is dealt into parts, and every two
     parts make a pool.
     """
+    least = members.groupBy("band").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n"))
+    members = join_by_node(members, least, "band", "doc").select(F.col("least").alias("band"), "doc").distinct()
     members = stored(members.join(sizes, "doc"))
     groups = members.groupBy("band").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("n"))
     groups = stored(groups.select("band", "n", F.ceil(F.col("total") / POOL_SIZE).alias("parts"), "total"))
@@ -223,31 +226,38 @@ def _pools(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return dealt.select("doc", pool.alias("pool")).distinct()
 
 
-def _odd_bits(ids: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """For each set, which of ``SKETCH_BITS`` places hold an odd number of its ids."""
-    rows = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
-    places = rows * SKETCH_BITS + (ids.astype(np.int64) & (SKETCH_BITS - 1))
-    odd = (np.bincount(places, minlength=len(stops) * SKETCH_BITS) & 1).astype(np.uint8)
-    return np.packbits(odd.reshape(len(stops), SKETCH_BITS), axis=1).view(np.uint64)
-
-
 def links_in_pool(ids: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Links between weighted sets that, with equal ``labels``, connect all that are alike.
 
-    Places where two sketches differ hold an id that only one set has. With ``d``
-    such places and ``t = d / 2`` over the larger total weight, the likeness is at
-    most ``(1 - t) / (1 + t)``, which rules out most pairs without a look at the sets.
+    Each set looks up its ids among those of the sets before it, which counts what
+    it shares with all of them at once. That is the likeness of sets without
+    repeats. Otherwise, with ``d`` ids that only one of two sets has and ``t = d / 2``
+    over the larger total weight, it is at most ``(1 - t) / (1 + t)``; pairs that
+    this does not rule out are compared in full.
     """
-    bits = _odd_bits(np.concatenate(ids), np.cumsum([len(x) for x in ids]))
+    sizes = np.array([len(x) for x in ids])
+    ends = np.cumsum(sizes)
+    holder = np.repeat(np.arange(len(ids)), sizes)
+    key = np.unique(np.concatenate(ids), return_inverse=True)[1]
+    order = np.argsort(key, kind="stable")
+    place = np.empty(len(key), np.int64)
+    place[order] = np.arange(len(key))
+    begin = np.searchsorted(key[order], key)
+    holder = holder[order]
     totals = np.array([w.sum() for w in weights], np.float64)
-    most = 2 * (1 - similarity + 1e-9) / (1 + similarity)
     root = np.unique(labels, return_inverse=True)[1]
-    links = []
+    least, links = similarity - 1e-9, []
     for i in range(1, len(ids)):
-        apart = np.flatnonzero(root[:i] != root[i])
-        differ = np.bitwise_count(bits[apart] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        for j in apart[differ <= most * np.maximum(totals[apart], totals[i])].tolist():
-            if root[i] != root[j] and 1 - probability_jaccard((ids[i], weights[i]), (ids[j], weights[j])) <= 1 - similarity + 1e-9:
+        own = slice(ends[i] - sizes[i], ends[i])
+        before = place[own] - begin[own]
+        at = np.repeat(begin[own] - np.cumsum(before) + before, before) + np.arange(before.sum())
+        shared = np.bincount(holder[at], minlength=i)[:i]
+        union = sizes[:i] + sizes[i] - shared
+        plain = (totals[:i] == sizes[:i]) & (totals[i] == sizes[i])
+        apart = (union - shared) / 2 / np.maximum(totals[:i], totals[i])
+        likeness = np.where(plain, shared / union, (1 - apart) / (1 + apart))
+        for j in np.flatnonzero((likeness >= least) & (root[:i] != root[i])).tolist():
+            if root[i] != root[j] and (plain[j] or probability_jaccard((ids[i], weights[i]), (ids[j], weights[j])) >= least):
                 links.append((i, j))
                 root[root == root[j]] = root[i]
     return links
