@@ -28,6 +28,8 @@ from nightowl.llm.text_arrays import mix, row_chunks, schema_with
 
 # Bytes of the first buckets' strings.
 GRAM = 26
+# Low bits of a run's identifier that tell its bytes; the bits above tell its q-gram.
+RUN_BITS = np.uint64(36)
 _NO_ID = np.iinfo(np.int64).max
 _MIXED = -(2**63)
 
@@ -47,7 +49,7 @@ def _deepen(ids: np.ndarray, depth: int, wanted: int) -> np.ndarray:
 @dataclass
 class Runs:
     """Runs of strings with one smallest q-gram: first and last string start,
-    row of the text, bucket of the q-gram, identifier of the run's bytes."""
+    row of the text, bucket of the q-gram, identifier of q-gram and run."""
 
     first: np.ndarray
     last: np.ndarray
@@ -80,7 +82,10 @@ def find_runs(data: np.ndarray, ends: np.ndarray, length: int) -> Runs:
     begins = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (np.diff(inside) > 1)]))
     first, last = inside[begins], inside[np.append(begins[1:], len(inside)) - 1]
     ids = mix(strings[first] * np.uint64(0x9E3779B97F4A7C15) + strings[last] + (last - first).astype(np.uint64))
-    return Runs(first, last, rows[first], grams[own[begins]], ids, strings)
+    bucket = grams[own[begins]]
+    # Runs in buckets that fall together here are refined like those of a mixed one.
+    ids = (mix(bucket) << RUN_BITS) | (ids >> (np.uint64(64) - RUN_BITS))
+    return Runs(first, last, rows[first], bucket, ids, strings)
 
 
 def _ordered(block: pa.Table) -> pa.Table:
@@ -98,23 +103,22 @@ def _smallest(ids: np.ndarray) -> np.ndarray:
 
 def _questions(block: int, buckets: np.ndarray, ids: np.ndarray, docs: np.ndarray, count: int) -> pa.Table:
     order, own, stops = bucket_rows(buckets, count)
-    # Part of a bucket's identifier will do: two that fall together are refined like a mixed one.
-    grams = (buckets[order] // np.uint64(count)).astype(np.uint32).view(np.int32)
-    arrays = [pa.array(np.full(len(own), block, np.int32)), pa.array(own), lists(grams, stops)]
+    arrays = [pa.array(np.full(len(own), block, np.int32)), pa.array(own)]
     arrays += [lists(x[order].view(np.int64), stops) for x in (ids, docs)]
-    return pa.table(arrays, names=["block", "bucket", "grams", "ids", "docs"])
+    return pa.table(arrays, names=["block", "bucket", "ids", "docs"])
 
 
-def _settle(asked: pa.Table) -> pa.Table:
+def _settle(asked: pa.Table, *, low_bits: np.uint64 = np.uint64(0)) -> pa.Table:
     """For each block, the identifiers whose smallest document is another
-    block's, and those of mixed buckets, which need refinement."""
+    block's, and those of mixed buckets, which need refinement. Identifiers are
+    of one bucket if they differ in their ``low_bits`` only."""
     ids, docs = flat(asked.column("ids")), flat(asked.column("docs"))
-    grams = flat(asked.column("grams")) if "grams" in asked.column_names else ids
     blocks = np.repeat(asked.column("block").to_numpy(), list_lengths(asked.column("ids")))
-    order = np.lexsort((docs, ids, grams))
-    grams, ids, docs, blocks = grams[order], ids[order], docs[order], blocks[order]
+    order = np.lexsort((docs, ids))
+    ids, docs, blocks = ids[order], docs[order], blocks[order]
+    grams = ids.view(np.uint64) >> low_bits
     new_gram = np.concatenate([[True], grams[1:] != grams[:-1]])
-    new_id = new_gram | np.concatenate([[True], ids[1:] != ids[:-1]])
+    new_id = np.concatenate([[True], ids[1:] != ids[:-1]])
     gram, run = np.cumsum(new_gram) - 1, np.cumsum(new_id) - 1
     starts = np.flatnonzero(new_gram)
     several = np.add.reduceat(new_id.astype(np.int64), starts) > 1
@@ -181,6 +185,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
         at = _smallest(ids)
         return _questions(block.column("block")[0].as_py(), buckets[at], ids[at], own[at], count)
 
+    def settle_runs(asked: pa.Table) -> pa.Table:
+        return _settle(asked, low_bits=RUN_BITS)
+
     def ask_strings(block: pa.Table, told: pa.Table) -> pa.Table:
         answers, strings, own = _Answers(told), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         if block.num_rows and (answers.firsts == _MIXED).any():
@@ -191,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
         at = _smallest(np.concatenate(strings))
         ids = np.concatenate(strings)[at]
         number = block.column("block")[0].as_py() if block.num_rows else 0
-        return _questions(number, ids, ids, np.concatenate(own)[at], count).drop_columns("grams")
+        return _questions(number, ids, ids, np.concatenate(own)[at], count)
 
     def cut(block: pa.Table, told: pa.Table) -> pa.Table:
         answers = _Answers(told)
@@ -247,12 +254,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
         return pa.table(arrays, names=schema.names)
 
     asked = "block int, bucket int, ids array<bigint>, docs array<bigint>"
-    asked_runs = "block int, bucket int, grams array<int>, ids array<bigint>, docs array<bigint>"
     told = "block int, ids array<bigint>, firsts array<bigint>"
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.groupBy("block").applyInArrow(ask_runs, asked_runs).groupBy("bucket").applyInArrow(_settle, told)
+    runs = texts.groupBy("block").applyInArrow(ask_runs, asked).groupBy("bucket").applyInArrow(settle_runs, told)
     runs = runs.repartition(partitions, "block")
     strings = texts.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(ask_strings, asked)
-    strings = strings.groupBy("bucket").applyInArrow(_settle, told)
+    # Both kinds of answers lie by block already, so their union moves neither again.
+    strings = strings.groupBy("bucket").applyInArrow(_settle, told).repartition(partitions, "block")
     answers = runs.unionByName(strings).groupBy("block")
     return texts.groupBy("block").cogroup(answers).applyInArrow(cut, schema)
