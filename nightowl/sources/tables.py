@@ -22,6 +22,7 @@ POST_LABELS_SCHEMA = (
 )
 
 SOURCE_TIME_ZONES_SCHEMA = "zone_id BIGINT, source STRING, time_zone STRING"
+FILE_COMPLETIONS_SCHEMA = "mark_id BIGINT, file_id BIGINT, completed_at TIMESTAMP_NTZ"
 
 SCHEMAS = {
     "dump_lines": DUMP_LINES_SCHEMA,
@@ -29,6 +30,7 @@ SCHEMAS = {
     "watch_keywords": WATCH_KEYWORDS_SCHEMA,
     "post_labels": POST_LABELS_SCHEMA,
     "source_time_zones": SOURCE_TIME_ZONES_SCHEMA,
+    "file_completions": FILE_COMPLETIONS_SCHEMA,
 }
 
 

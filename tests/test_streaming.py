@@ -22,7 +22,7 @@ from nightowl.plans import hourly
 from nightowl.plans.user_jobs import sessions
 from nightowl.sources.tables import table_path
 from nightowl.streaming import landed_files, line_streams
-from nightowl.streaming.batches import write_batch
+from nightowl.streaming.batches import read_latest, write_batch
 
 
 def rows_of(df):
@@ -218,3 +218,49 @@ def test_stream_watch_keyword_counts(spark, odd_dir, odd_tables, tmp_path):
         spark, arriving, tables.watch_keywords(spark, odd_dir), str(tmp_path / "state"), max_files_per_trigger=1
     )
     assert rows_of(got) == rows_of(watch_keyword_posts_per_hour(spark, odd_dir))
+
+
+def test_stream_counts_a_file_once_after_its_mark(spark, odd_dir, odd_tables, tmp_path, monkeypatch):
+    lines, _ = odd_tables
+    marks = pq.read_table(table_path(odd_dir, "file_completions"))
+    marked = sorted(set(marks["file_id"].to_pylist()) - {None})
+    first, arriving, marking, state = marked[::2], str(tmp_path / "lines"), str(tmp_path / "marks"), str(tmp_path / "state")
+    os.makedirs(marking)
+
+    def run():
+        return line_streams.stream_keyword_posts_per_hour_by_file_completion(
+            spark, arriving, marking, state, keyword="a", max_files_per_trigger=1
+        )
+
+    def expected(files):
+        whole = spark.read.parquet(table_path(odd_dir, "dump_lines")).where(F.col("file_id").isin(files))
+        return rows_of(hourly.keyword_hour_histogram(whole, "a"))
+
+    early = pc.is_in(lines["file_id"], pa.array(first))
+    # All rows of the first files, and some of files whose other rows come later.
+    others = lines.filter(pc.invert(pc.fill_null(early, False)))
+    split_lines_table(pa.concat_tables([lines.filter(early), others.slice(0, others.num_rows // 2)]), arriving, 3)
+    pq.write_table(marks.filter(pc.is_in(marks["file_id"], pa.array(first))), os.path.join(marking, "part-0.parquet"))
+
+    # The first run stops after it has read the marks and one batch of lines.
+    write, written = line_streams.write_batch, []
+
+    def write_then_stop(df, path, batch_id):
+        write(df, path, batch_id)
+        written.append(path)
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopping, pytest.raises(Exception, match="stopped"):
+        stopping.setattr(line_streams, "write_batch", write_then_stop)
+        run()
+    assert expected(first)
+    assert rows_of(run()) == expected(first)
+
+    # The rest arrives with copies of rows and marks that were there before.
+    pq.write_table(pa.concat_tables([others.slice(others.num_rows // 2), lines.filter(early)]), os.path.join(arriving, "part-900.parquet"))
+    pq.write_table(marks, os.path.join(marking, "part-1.parquet"))
+    got = run()
+    assert rows_of(got) == expected(marked)
+    # The histogram is a table with one version per run.
+    assert rows_of(read_latest(spark, os.path.join(state, "histogram"), line_streams.HISTOGRAM_SCHEMA)) == rows_of(got)
