@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df, rows_of_text
+from dump_rows import lines_df, rows_of_text
 from golden_cases import GOLDEN, expected
 from nightowl.operators import posts as post_ops
 from nightowl.operators import records as record_ops

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from conftest import lines_df, rows_of_text
+from dump_rows import lines_df, rows_of_text
 
 from nightowl.operators.posts import valid_posts
 from nightowl.plans.landing_jobs import landing_curve, local_hour_histogram

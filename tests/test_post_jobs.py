@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as bf
-from conftest import lines_df, rows_of_text
+from dump_rows import lines_df, rows_of_text
 from nightowl.operators.histogram import count_by_bucket
 from nightowl.operators.post_facts import hourly_posts
 from nightowl.plans import label_jobs, line_jobs, record_jobs, user_jobs
