@@ -45,7 +45,7 @@ def _fact_lines(dump_lines: DataFrame, of_time: Column, of_content: Column, chun
     chunk = F.expr(f"line_no div {int(chunk_lines)}").alias("chunk")
     # The join with chunk summaries needs these keys. Asking for them here keeps both passes' plans equal up to the shuffle.
     rows = pieces.select("file_id", chunk, "line_no", "seq", facts.alias("facts")).where("file_id IS NOT NULL AND chunk IS NOT NULL")
-    rows = rows.repartition("file_id", "chunk").dropDuplicates(["file_id", "chunk", "line_no", "seq"])
+    rows = records.by_chunk(rows).dropDuplicates(["file_id", "chunk", "line_no", "seq"])
     # Only a file's first line loses a byte-order mark; any other that starts with one has no tag.
     firsts = records.in_first_chunk(dump_lines, chunk_lines)
     rows = rows.join(firsts, ["file_id", "chunk"], "left")

@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from dump_rows import lines_df, rows_of_text
 from nightowl.operators.histogram import count_by_bucket
 from nightowl.operators.post_facts import hourly_posts
+from nightowl.operators.records import chunked_lines, record_lines
 from nightowl.plans import label_jobs, line_jobs, record_jobs, user_jobs
 from nightowl.sources import tables
 
@@ -77,6 +79,12 @@ def test_records_over_chunk_borders(spark):
         assert {r.hour_bucket: r.n for r in got.collect()} == bf.keyword_posts_per_hour(rows)
 
 
+def test_lines_stay_spread_however_small_they_are(spark):
+    rows = [row for file_id in range(40) for row in rows_of_text("T 2021-03-01 10:00\nU a\nW b\n\n", file_id)]
+    for lines in (record_lines(lines_df(spark, rows)), chunked_lines(lines_df(spark, rows))):
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_watch_keywords(spark, odd_dir, tagged):
     listed = pq.read_table(tables.table_path(odd_dir, "watch_keywords"))["keyword"].to_pylist()
     words = {bf.jtrim(w).lower() for w in listed if w and bf.jtrim(w)}
