@@ -156,3 +156,8 @@ def test_quiet_time_of_one_heavy_user_with_ties(spark):
     rows = rows_of_text(text)
     got = user_jobs.quiet_times(lines_df(spark, rows)).collect()
     assert {(r.hour_bucket, r.has_keyword): (r.n_posts, r.median_quiet_seconds) for r in got} == quiet_by_loops(rows)
+
+
+def test_records_are_formed_once_for_quiet_times(spark, odd_dir):
+    read = user_jobs.quiet_time_after_keyword_posts(spark, odd_dir).inputFiles()
+    assert read and not [path for path in read if "dump_lines" in path]
