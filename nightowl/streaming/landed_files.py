@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from nightowl.functions.clock import post_date_of, post_time_of
 from nightowl.operators.histogram import count_by
-from nightowl.operators.lines import time_line_hours
+from nightowl.operators.lines import explode_non_null, time_line_hours
 from nightowl.operators.post_facts import hourly_posts
 from nightowl.operators.posts import DEFAULT_KEYWORD
 from nightowl.operators.records import dump_records
+from nightowl.session import stored
 from nightowl.sources import tables
 from nightowl.streaming.batches import latest_batch_id, read_batch, read_batches, read_latest, write_batch
 
@@ -336,10 +337,9 @@ def on_time_user_posts(lines: DataFrame, files: DataFrame) -> DataFrame:
     landed at most 2 days after the post."""
     from nightowl.plans.user_jobs import user_posts
 
-    posts = user_posts(lines).select("file_id", "user", post_time_of(F.col("time_line")).alias("ts"))
+    posts = user_posts(lines).select("file_id", "user", explode_non_null(post_time_of(F.col("time_line"))).alias("ts"))
     return (
-        posts.where(F.col("ts").isNotNull())
-        .join(files.select("file_id", "landed_at"), "file_id")
+        posts.join(files.select("file_id", "landed_at"), "file_id")
         .where(F.col("landed_at") <= F.col("ts") + F.expr(f"INTERVAL {LATE_POST_DAYS} DAYS"))
         .select("user", "ts")
     )
@@ -369,10 +369,13 @@ def stream_user_sessions(
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def handle(lines: DataFrame, files: DataFrame, batch_id: int) -> None:
-        posts = read_latest(spark, p["open"], OPEN_POSTS_SCHEMA, before=batch_id).unionByName(on_time_user_posts(lines, files))
+        # Records are formed once; all later steps read the few columns kept of them.
+        landed = stored(on_time_user_posts(lines, files))
+        posts = read_latest(spark, p["open"], OPEN_POSTS_SCHEMA, before=batch_id).unionByName(landed)
         found = sessions(posts, gap_minutes)
         until = F.lit(_landed_until(spark, dump_files_path, state, files)).cast("timestamp_ntz")
-        closed = found.where(F.col("session_end") + gap < until - F.expr(f"INTERVAL {LATE_POST_DAYS} DAYS"))
+        write_batch(found.where(F.col("session_end") + gap < until - F.expr(f"INTERVAL {LATE_POST_DAYS} DAYS")), p["counts"], batch_id)
+        closed = read_batch(spark, p["counts"], SESSIONS_SCHEMA, batch_id)
         # Closing is monotone in time, so a user's open posts are those after
         # the end of the user's last closed session.
         last_closed = closed.groupBy("user").agg(F.max("session_end").alias("closed_until"))
@@ -381,7 +384,6 @@ def stream_user_sessions(
             .where(F.col("closed_until").isNull() | (F.col("ts") > F.col("closed_until")))
             .select("user", "ts")
         )
-        write_batch(closed, p["counts"], batch_id)
         write_batch(still_open, p["open"], batch_id)
 
     _take_landed(spark, dump_lines_path, dump_files_path, state, handle, files_per_batch)

@@ -264,3 +264,15 @@ def test_stream_counts_a_file_once_after_its_mark(spark, odd_dir, odd_tables, tm
     assert rows_of(got) == expected(marked)
     # The histogram is a table with one version per run.
     assert rows_of(read_latest(spark, os.path.join(state, "histogram"), line_streams.HISTOGRAM_SCHEMA)) == rows_of(got)
+
+
+def test_sessions_form_records_once_per_batch(spark, odd_dir, tmp_path, monkeypatch):
+    read = {}
+
+    def note(df, path, batch_id):
+        read[os.path.basename(path)] = df.inputFiles()
+        write_batch(df, path, batch_id)
+
+    monkeypatch.setattr(landed_files, "write_batch", note)
+    landed_files.stream_user_sessions(spark, table_path(odd_dir, "dump_lines"), table_path(odd_dir, "dump_files"), str(tmp_path / "state"))
+    assert not [path for store in ("counts", "open") for path in read[store] if "dump_lines" in path]
