@@ -11,6 +11,9 @@ Not every position needs to travel. The smallest q-gram inside a string of
 that share it form a run with one bucket. A bucket that holds equal runs only
 is settled: its smallest document keeps the run. Only buckets that stay mixed
 are refined to full depth, string by string.
+
+Documents lie in blocks by growing ``doc_id``. An identifier that an earlier block
+holds too is thus repeated, and identifiers travel without their documents.
 """
 
 from __future__ import annotations
@@ -20,10 +23,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nightowl.llm.blocks import block_count, bucket_rows, flat, in_blocks, list_lengths, lists, text_bytes
+from nightowl.llm.blocks import block_count, bucket_rows, flat, list_lengths, lists, text_bytes
 from nightowl.llm.text_arrays import mix, row_chunks, schema_with
 
 # Bytes of the first buckets' strings.
@@ -31,7 +37,6 @@ GRAM = 26
 # Low bits of a run's identifier that tell its bytes; the bits above tell its q-gram.
 RUN_BITS = np.uint64(36)
 _NO_ID = np.iinfo(np.int64).max
-_MIXED = -(2**63)
 
 
 def _joined(ids: np.ndarray, offset: int) -> np.ndarray:
@@ -96,55 +101,100 @@ def _doc_ids(part: pa.RecordBatch | pa.Table) -> np.ndarray:
     return part.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy()
 
 
-def _smallest(ids: np.ndarray) -> np.ndarray:
-    """Positions of the first of equal ids, in order; ids come by growing document."""
-    return np.sort(np.unique(ids, return_index=True)[1])
+def _distinct(ids: np.ndarray) -> np.ndarray:
+    """Positions of the first of equal ids."""
+    return np.unique(ids, return_index=True)[1]
+
+
+def _of_several(buckets: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each entry's bucket has entries of more than one document; entries come by growing document."""
+    _, first, back = np.unique(buckets, return_index=True, return_inverse=True)
+    several = np.zeros(len(first), bool)
+    several[back[docs != docs[first][back]]] = True
+    return several[back]
 
 
-def _questions(block: int, buckets: np.ndarray, ids: np.ndarray, docs: np.ndarray, count: int) -> pa.Table:
-    order, own, stops = bucket_rows(buckets, count)
-    arrays = [pa.array(np.full(len(own), block, np.int32)), pa.array(own)]
-    arrays += [lists(x[order].view(np.int64), stops) for x in (ids, docs)]
-    return pa.table(arrays, names=["block", "bucket", "ids", "docs"])
+def _questions(block: int, buckets: np.ndarray, ids: np.ndarray, several: np.ndarray, count: int) -> pa.Table:
+    """One row per bucket; ``several`` tells the identifiers to send as those of several documents."""
+    tables = []
+    for name, kept in (("ids", ~several), ("several", several)):
+        order, own, stops = bucket_rows(buckets[kept], count)
+        none = pa.nulls(len(own), pa.list_(pa.int64()))
+        lists_of = {"ids": none, "several": none, name: lists(ids[kept][order].view(np.int64), stops)}
+        tables.append(pa.table({"block": pa.array(np.full(len(own), block, np.int32)), "bucket": pa.array(own), **lists_of}))
+    return pa.concat_tables(tables)
 
 
 def _settle(asked: pa.Table, *, low_bits: np.uint64 = np.uint64(0)) -> pa.Table:
-    """For each block, the identifiers whose smallest document is another
-    block's, and those of mixed buckets, which need refinement. Identifiers are
+    """For each block, the identifiers that an earlier block holds (``repeated``)
+    and those of mixed buckets, which need refinement (``mixed``). Identifiers are
     of one bucket if they differ in their ``low_bits`` only."""
-    ids, docs = flat(asked.column("ids")), flat(asked.column("docs"))
-    blocks = np.repeat(asked.column("block").to_numpy(), list_lengths(asked.column("ids")))
-    order = np.lexsort((docs, ids))
-    ids, docs, blocks = ids[order], docs[order], blocks[order]
+    sent = []
+    for name in ("ids", "several"):
+        some = asked.filter(pc.is_valid(asked.column(name)))
+        ids = flat(some.column(name))
+        sent.append((ids, np.repeat(some.column("block").to_numpy(), list_lengths(some.column(name))), np.full(len(ids), name == "several")))
+    ids, blocks, several = (np.concatenate(x) for x in zip(*sent))
+    order = np.lexsort((blocks, ids))
+    ids, blocks, several = ids[order], blocks[order], several[order]
     grams = ids.view(np.uint64) >> low_bits
     new_gram = np.concatenate([[True], grams[1:] != grams[:-1]])
     new_id = np.concatenate([[True], ids[1:] != ids[:-1]])
-    gram, run = np.cumsum(new_gram) - 1, np.cumsum(new_id) - 1
     starts = np.flatnonzero(new_gram)
-    several = np.add.reduceat(new_id.astype(np.int64), starts) > 1
-    several &= np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
-    first = docs[np.flatnonzero(new_id)][run]
-    answer = np.where(several[gram], _MIXED, first)
-    told = np.flatnonzero(answer < docs)
-    told = told[np.argsort(blocks[told], kind="stable")]
-    own, sizes = np.unique(blocks[told], return_counts=True)
-    stops = np.cumsum(sizes)
-    return pa.table([pa.array(own), lists(ids[told], stops), lists(answer[told], stops)], names=["block", "ids", "firsts"])
+    unlike = np.add.reduceat(new_id.astype(np.int64), starts) > 1
+    unlike &= (np.minimum.reduceat(blocks, starts) < np.maximum.reduceat(blocks, starts)) | np.logical_or.reduceat(several, starts)
+    mixed = unlike[np.cumsum(new_gram) - 1]
+    repeated = ~mixed & (blocks > blocks[np.flatnonzero(new_id)][np.cumsum(new_id) - 1])
+    tables = []
+    for name, told in (("repeated", repeated), ("mixed", mixed)):
+        at = np.flatnonzero(told)
+        at = at[np.argsort(blocks[at], kind="stable")]
+        own, sizes = np.unique(blocks[at], return_counts=True)
+        none = pa.nulls(len(own), pa.list_(pa.int64()))
+        tables.append(pa.table({"block": pa.array(own, pa.int32()), "repeated": none, "mixed": none} | {name: lists(ids[at], np.cumsum(sizes))}))
+    return pa.concat_tables(tables)
 
 
 class _Answers:
-    """Smallest documents by identifier, as other blocks know them."""
+    """What other blocks know of a block's identifiers."""
 
     def __init__(self, told: pa.Table):
-        ids, firsts = flat(told.column("ids")).view(np.uint64), flat(told.column("firsts"))
-        order = np.argsort(ids)
-        self.ids, self.firsts = ids[order], firsts[order]
+        self.repeated, self.mixed = (
+            np.sort(flat(told.column(name).filter(pc.is_valid(told.column(name)))).view(np.uint64)) for name in ("repeated", "mixed")
+        )
+
+
+def _among(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each id is one of the ``known``, which are sorted."""
+    if not len(known):
+        return np.zeros(len(ids), bool)
+    return known[np.minimum(np.searchsorted(known, ids), len(known) - 1)] == ids
+
+
+def _in_ordered_blocks(docs: DataFrame, count: int) -> DataFrame:
+    """``docs`` with a ``block``, shuffled by it once. Every document of a block has a
+    smaller ``doc_id`` than those of later blocks, and blocks hold about equally much text."""
+    doc_id = F.col("doc_id").cast("bigint")
+    steps = 8 * count
+    cuts = docs.agg(F.percentile_approx(doc_id, [k / steps for k in range(1, steps)], 20 * steps)).first()[0]
+    cuts = np.unique(np.array(cuts or [], np.int64))
+
+    def place(bounds: np.ndarray) -> Column:
+        @F.pandas_udf("int")
+        def number(ids: pd.Series) -> pd.Series:
+            # A column with nulls may arrive as floats, which would round large ids.
+            return pd.Series(np.searchsorted(bounds, ids.to_numpy(np.int64)).astype(np.int32))
+
+        return number(F.coalesce(doc_id, F.lit(_NO_ID)))
 
-    def of(self, ids: np.ndarray, otherwise: np.ndarray | int) -> np.ndarray:
-        if not len(self.ids):
-            return np.broadcast_to(np.asarray(otherwise, np.int64), ids.shape)
-        at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-        return np.where(self.ids[at] == ids, self.firsts[at], otherwise)
+    sizes = docs.groupBy(place(cuts).alias("range")).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
+    held = np.zeros(len(cuts) + 1)
+    for row in sizes.collect():
+        held[row["range"]] = row["size"]
+    share = np.floor(np.cumsum(held) / max(held.sum(), 1) * count)
+    ends = np.flatnonzero(np.diff(share) > 0) if len(cuts) else np.empty(0, np.int64)
+    placed = docs.withColumn("block", place(cuts[ends]))
+    return placed.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
 
 
 def _parts(block: pa.Table, length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Runs]]:
@@ -156,7 +206,7 @@ def _parts(block: pa.Table, length: int) -> Iterator[tuple[pa.RecordBatch, np.nd
 
 def _mixed_strings(runs: Runs, answers: _Answers) -> tuple[np.ndarray, np.ndarray]:
     """``(starts, rows)`` of all strings in runs of mixed buckets."""
-    mixed = np.flatnonzero(answers.of(runs.ids, 0) == _MIXED)
+    mixed = np.flatnonzero(_among(runs.ids, answers.mixed))
     sizes = runs.last[mixed] - runs.first[mixed] + 1
     step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     return np.repeat(runs.first[mixed], sizes) + step, np.repeat(runs.row[mixed], sizes)
@@ -175,30 +225,27 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
     """
     more = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     count = block_count(docs, 1)
-    texts = in_blocks(docs.drop(*more), count)
+    texts = _in_ordered_blocks(docs.drop(*more), count)
     plain = texts.drop("block") if keep_text else texts.drop("block", "text")
     schema = schema_with(plain, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
     def ask_runs(block: pa.Table) -> pa.Table:
         found = [(r.bucket, r.ids, _doc_ids(part)[r.row]) for part, _, _, r in _parts(block, length)]
         buckets, ids, own = (np.concatenate(x) for x in zip(*found))
-        at = _smallest(ids)
-        return _questions(block.column("block")[0].as_py(), buckets[at], ids[at], own[at], count)
+        at = _distinct(ids)
+        return _questions(block.column("block")[0].as_py(), buckets[at], ids[at], _of_several(buckets, own)[at], count)
 
     def settle_runs(asked: pa.Table) -> pa.Table:
         return _settle(asked, low_bits=RUN_BITS)
 
     def ask_strings(block: pa.Table, told: pa.Table) -> pa.Table:
-        answers, strings, own = _Answers(told), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        if block.num_rows and (answers.firsts == _MIXED).any():
-            for part, _, _, runs in _parts(block, length):
-                starts, rows = _mixed_strings(runs, answers)
-                strings.append(runs.strings[starts])
-                own.append(_doc_ids(part)[rows])
-        at = _smallest(np.concatenate(strings))
-        ids = np.concatenate(strings)[at]
+        answers, strings = _Answers(told), [np.empty(0, np.uint64)]
+        if block.num_rows and len(answers.mixed):
+            for _, _, _, runs in _parts(block, length):
+                strings.append(runs.strings[_mixed_strings(runs, answers)[0]])
+        ids = np.unique(np.concatenate(strings))
         number = block.column("block")[0].as_py() if block.num_rows else 0
-        return _questions(number, ids, ids, np.concatenate(own)[at], count)
+        return _questions(number, ids, ids, np.zeros(len(ids), bool), count)
 
     def cut(block: pa.Table, told: pa.Table) -> pa.Table:
         answers = _Answers(told)
@@ -207,7 +254,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
         for part, data, ends, runs in _parts(block, length):
             own = _doc_ids(part)
             starts, rows = _mixed_strings(runs, answers)
-            whole = answers.of(runs.ids, 0) != _MIXED
+            whole = ~_among(runs.ids, answers.mixed)
             ids = np.concatenate([runs.ids[whole], runs.strings[starts]])
             begin = np.concatenate([runs.first[whole], starts])
             stop = np.concatenate([runs.last[whole], starts]) + length
@@ -219,7 +266,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
             return schema_table([], [])
         ids, holders = np.concatenate(seen), np.concatenate(seen_docs)
         _, at, back = np.unique(ids, return_index=True, return_inverse=True)
-        repeated = answers.of(ids, holders[at][back]) < holders
+        repeated = _among(ids, answers.repeated) | (holders[at][back] < holders)
         done, columns, start = [], [], 0
         for part, ends, begin, stop in parts:
             gone = repeated[start : start + len(begin)]
@@ -253,8 +300,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
                 arrays.append(source.column(name) if source else pa.array([]))
         return pa.table(arrays, names=schema.names)
 
-    asked = "block int, bucket int, ids array<bigint>, docs array<bigint>"
-    told = "block int, ids array<bigint>, firsts array<bigint>"
+    asked = "block int, bucket int, ids array<bigint>, several array<bigint>"
+    told = "block int, repeated array<bigint>, mixed array<bigint>"
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = texts.groupBy("block").applyInArrow(ask_runs, asked).groupBy("bucket").applyInArrow(settle_runs, told)
     runs = runs.repartition(partitions, "block")

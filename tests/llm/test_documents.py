@@ -20,7 +20,7 @@ from nightowl.llm.languages import identify_languages, train_language_model
 from nightowl.llm.licenses import scan_licenses
 from nightowl.llm.near_duplicates import links_in_pool, near_duplicate_groups, probability_jaccard
 from nightowl.llm.packing import pack_documents, plan_sequences
-from nightowl.llm.repeats import remove_repeated_passages
+from nightowl.llm.repeats import _in_ordered_blocks, remove_repeated_passages
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "sö") for b in ("na", "pi", "do", "s", "x", "vem")]
 
@@ -281,3 +281,15 @@ def test_pool_links_connect_what_all_pairs_connect():
     assert 1 < len(groups(alike)) < len(ids)
     assert groups(found) == groups(alike)
     assert len(found) < len(ids)
+
+
+def test_blocks_of_passages_follow_document_ids(spark):
+    """Texts are made up; late documents are ten times as long, one has no id."""
+    rows = [(k if k < 4000 else None, "x" * (10 if k < 2000 else 100)) for k in range(4001)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)
+    blocks = _in_ordered_blocks(docs, 8).groupBy("block").agg(
+        F.min(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("first"), F.max(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("last"), F.sum(F.length("text")).alias("size")
+    ).orderBy("block").collect()
+    assert 7 <= len(blocks) <= 9
+    assert all(a["last"] < b["first"] for a, b in zip(blocks, blocks[1:]))
+    assert max(b["size"] for b in blocks) < 2 * 220000 / 8
