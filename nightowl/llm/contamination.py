@@ -16,8 +16,11 @@ the passage's answer, its closing words.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,8 @@ _SLICES = 64
 _REGISTERS = 16
 # Of an item's rarest words, so many must stand in a window.
 _HITS = 5
-# Windows that are projected at once.
-_PROJECTED = 2000
+# Words that are projected at once.
+_PROJECTED = 4096
 
 
 def _terms(words: np.ndarray) -> np.ndarray:
@@ -77,15 +80,28 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     return np.log1p(followed.max() / followed)
 
 
-def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, one machine-word step per element of ``b``."""
+def word_places(a: np.ndarray) -> dict[int, int]:
+    """For each element of ``a`` a number whose set bits are its places."""
     places: dict[int, int] = {}
     for k, x in enumerate(a.tolist()):
         places[x] = places.get(x, 0) | 1 << k
+    return places
+
+
+def common_subsequence(a: np.ndarray, b: np.ndarray, places: dict[int, int] | None = None, least: float = 0) -> int:
+    """Length of the longest common subsequence, one machine-word step per element of ``b``.
+
+    ``places`` are those of ``a``, for callers that compare it often. If fewer than
+    ``least`` elements of ``a`` are in ``b`` in any order, their number is returned.
+    """
+    places = word_places(a) if places is None else places
+    shared = [x for x in map(places.get, b.tolist()) if x]
+    if (most := reduce(or_, shared, 0).bit_count()) < least:
+        return most
     every = (1 << len(a)) - 1
     row = every
-    for x in b.tolist():
-        if found := row & places.get(x, 0):
+    for x in shared:
+        if found := row & x:
             row = ((row + found) | (row - found)) & every
     return len(a) - row.bit_count()
 
@@ -180,32 +196,29 @@ def _candidates(words: np.ndarray, p: Passages, cosine: float) -> Iterator[tuple
     terms = _terms(words)
     hits = np.concatenate([[0], np.cumsum(p.rare[terms])])
     sizes = np.array([len(w) for w in p.words])
+    groups = []
     for narrower, width in zip([0, *p.widths], p.widths):
         items = np.flatnonzero((sizes > narrower) & (sizes <= width))
-        if not len(items):
-            continue
-        # Windows begin every ``step`` words and consist of four steps, each projected once.
-        step = -(-width // 4)
-        start = np.arange(0, len(words), step)
-        stop = np.minimum(start + 4 * step, len(words))
-        # The nearest window may miss an eighth of a leak at one end.
-        least = max(1, int(p.least_hits[items].min() * 0.8))
-        kept = np.flatnonzero(hits[stop] - hits[start] >= least)
-        for some in np.array_split(kept, len(kept) // _PROJECTED + 1):
-            if not len(some):
+        if len(items):
+            # The nearest window may miss an eighth of a leak at one end.
+            groups.append((items, -(-width // 4), max(1, int(p.least_hits[items].min() * 0.8)), p.directions[items].T))
+    # Words that no item uses, and places after the text, have the empty last row.
+    places = np.concatenate([p.places[terms], np.full(5 * max(step for _, step, _, _ in groups), -1, np.int32)])
+    for begin in range(0, len(words), _PROJECTED):
+        projected = None
+        for items, step, least, directions in groups:
+            # Windows begin every ``step`` words and consist of four steps, each added up once.
+            start = np.arange(-(-begin // step) * step, min(begin + _PROJECTED, len(words)), step)
+            kept = np.flatnonzero(hits[np.minimum(start + 4 * step, len(words))] - hits[start] >= least)
+            if not len(kept):
                 continue
-            steps = np.unique(some[:, None] + np.arange(4))
-            at = steps[:, None] * step + np.arange(step)
-            # Words that no item uses, and places after the text, have the empty last row.
-            own = np.where(at < len(words), p.places[terms[np.minimum(at, len(terms) - 1)]], -1)
-            parts = np.zeros((len(steps), p.projection.shape[1]), np.float32)
-            for column in own.T:
-                held = np.flatnonzero(column >= 0)
-                parts[held] += p.projection[column[held]]
-            first = np.searchsorted(steps, some)
-            vectors = parts[first] + parts[first + 1] + parts[first + 2] + parts[first + 3]
-            for row, k in zip(*np.nonzero(_directions(vectors) @ p.directions[items].T >= cosine)):
-                yield int(items[k]), int(start[some[row]]), int(start[some[row]]) + 4 * step
+            if projected is None:
+                projected = p.projection[places[begin : begin + _PROJECTED + len(places) - len(words)]]
+            steps = projected[start[0] - begin :][: (len(start) + 3) * step].reshape(len(start) + 3, step, -1).sum(axis=1)
+            vectors = (steps[:-3] + steps[1:-2] + steps[2:-1] + steps[3:])[kept]
+            least_product = cosine * np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)
+            for row, k in zip(*(x.tolist() for x in np.nonzero(vectors @ directions >= least_product[:, None]))):
+                yield int(items[k]), int(start[kept[row]]), int(start[kept[row]]) + 4 * step
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.7, reworded: float = 0.6, cosine: float = 0.5) -> DataFrame:
@@ -227,19 +240,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, verbatim: float = 0.7, rew
     schema = f"doc_id {id_type}, item_id bigint, cosine double, overlap double, answer_overlap double"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = [word_places(w) for w in known.words] if known else []
         for batch in batches:
             for part in row_chunks(batch, "text") if known else ():
                 words, lengths = words_of_texts(part.column("text").to_pylist())
-                ends = np.cumsum(lengths)
+                ends = np.cumsum(lengths).tolist()
+                begins = [0, *ends]
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
                 for item, start, stop in _candidates(words, known, cosine):
                     # Windows may touch several documents; each is judged by its own words.
-                    for row in range(np.searchsorted(ends, start, side="right"), np.searchsorted(ends, min(stop, len(words)) - 1, side="right") + 1):
+                    for row in range(bisect_right(ends, start), bisect_right(ends, min(stop, len(words)) - 1) + 1):
                         if best.get((row, item), (0, 0, 0))[1] == 1:
                             continue
                         reach = (stop - start) // 2
-                        wanted, here = known.words[item], words[max(start - reach, ends[row] - lengths[row]) : min(stop + reach, ends[row])]
-                        overlap = common_subsequence(wanted, here) / len(wanted)
+                        wanted, here = known.words[item], words[max(start - reach, begins[row]) : min(stop + reach, ends[row])]
+                        overlap = common_subsequence(wanted, here, places[item], min(verbatim, reworded) * len(wanted) - 1e-9) / len(wanted)
                         if overlap < min(verbatim, reworded):
                             continue
                         answer = wanted[-max(1, len(wanted) // 4) :]

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # Bytes of text that are turned into arrays at once; arrays take about 40 times as much.
 CHUNK_BYTES = 2 << 20
+# Characters of short texts that are cut into words at once.
+_JOINED_CHARS = 1 << 16
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -47,28 +49,29 @@ def schema_with(df: DataFrame, more: str) -> StructType:
     return StructType(df.schema.fields + StructType.fromDDL(more).fields)
 
 
-def _fingerprints(data: np.ndarray) -> np.ndarray:
+def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' fingerprints, and where in ``data`` each begins."""
     inside = _IS_WORD[data]
     at = np.flatnonzero(inside)
     if not len(at):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), at
     first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
     lengths = np.diff(first, append=len(at))
     place = np.arange(len(at)) - np.repeat(first, lengths)
-    return mix(np.add.reduceat(_BYTE_VALUE[data[at]] * _POWER[place & 255] + place.astype(np.uint64), first))
+    return mix(np.add.reduceat(_BYTE_VALUE[data[at]] * _POWER[place & 255] + place.astype(np.uint64), first)), at[first]
 
 
 def word_fingerprints(text: str | None) -> np.ndarray:
     """The 64-bit fingerprints of a text's words, in order."""
     data = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)
     if len(data) <= CHUNK_BYTES:
-        return _fingerprints(data)
+        return _fingerprints(data)[0]
     parts, start = [], 0
     while start < len(data):
         stop = min(start + CHUNK_BYTES, len(data))
         while stop < len(data) and _IS_WORD[data[stop]]:
             stop += 1
-        parts.append(_fingerprints(data[start:stop]))
+        parts.append(_fingerprints(data[start:stop])[0])
         start = stop
     return np.concatenate(parts)
 
@@ -76,9 +79,25 @@ def word_fingerprints(text: str | None) -> np.ndarray:
 def words_of_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """``(words, lengths)``: the fingerprints of all texts' words one after
     another, and how many words each text has."""
-    each = [word_fingerprints(t) for t in texts]
-    lengths = np.fromiter(map(len, each), np.int64, len(each))
-    return (np.concatenate(each) if each else np.empty(0, np.uint64)), lengths
+    each, lengths, start = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64), 0
+    while start < len(texts):
+        stop, size = start + 1, len(texts[start] or "")
+        while stop < len(texts) and (size := size + len(texts[stop] or "") + 1) <= _JOINED_CHARS:
+            stop += 1
+        joined = "\0".join(t or "" for t in texts[start:stop])
+        if stop - start > 1 and joined.count("\0") == stop - start - 1:
+            # No word goes over a separator, and texts are lower-cased as they would be alone.
+            data = np.frombuffer(joined.lower().encode("utf-8", "surrogatepass"), np.uint8)
+            words, first = _fingerprints(data)
+            each.append(words)
+            ends = np.append(np.flatnonzero(data == 0), len(data))
+            lengths[start:stop] = np.diff(np.searchsorted(first, ends), prepend=0)
+        else:
+            own = [word_fingerprints(t) for t in texts[start:stop]]
+            each.extend(own)
+            lengths[start:stop] = [len(x) for x in own]
+        start = stop
+    return np.concatenate(each), lengths
 
 
 def word_runs(words: np.ndarray, n: int) -> np.ndarray:

@@ -21,6 +21,7 @@ from nightowl.llm.licenses import scan_licenses
 from nightowl.llm.near_duplicates import links_in_pool, near_duplicate_groups, probability_jaccard
 from nightowl.llm.packing import pack_documents, plan_sequences
 from nightowl.llm.repeats import _in_ordered_blocks, remove_repeated_passages
+from nightowl.llm.text_arrays import word_fingerprints, words_of_texts
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "sö") for b in ("na", "pi", "do", "s", "x", "vem")]
 
@@ -193,6 +194,16 @@ def test_passage_that_a_third_of_the_documents_share(spark):
 
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2])) == 3
+    # Two elements are shared, which is too few to look at their order.
+    assert common_subsequence(np.array([1, 2, 3, 4]), np.array([3, 2, 9]), least=3) == 2
+
+
+def test_words_of_many_texts_are_those_of_each():
+    texts = ["ΟΔΟΣ", "Σ", None, "", "a-b C", "İx ΑΣ.", "end", "x" * 70_000, "a\0b", "last one"]
+    words, lengths = words_of_texts(texts)
+    each = [word_fingerprints(t) for t in texts]
+    assert lengths.tolist() == [len(x) for x in each]
+    assert words.tolist() == np.concatenate(each).tolist()
 
 
 def test_fingerprints(spark):
