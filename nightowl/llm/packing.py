@@ -36,22 +36,31 @@ class WordEndTokenizer:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         # Runs of lower-case letters stay as they are until the merges, so these go straight there.
         self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
         self.memory = PieceMemory(self._encode)
 
     def _encode(self, pieces: list[bytes]) -> list[bytes]:
         found: dict[bytes, bytes] = {}
         letters = list(filter(is_lower_letters, pieces))
         others = list(set(pieces).difference(letters))
-        written = [p.decode("latin-1").translate(_WRITTEN) for p in letters]
-        for tokenizer, own, texts in ((self.merges, letters, written), (self.tokenizer, others, [p.decode() for p in others])):
-            # Encodings are large, so few exist at a time.
-            for at in range(0, len(own), _ENCODED):
-                encoded = tokenizer.encode_batch_fast(texts[at : at + _ENCODED], add_special_tokens=False)
-                found.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(own[at : at + _ENCODED], encoded))
+        # Encodings are large, so few exist at a time.
+        for at in range(0, len(others), _ENCODED):
+            own = others[at : at + _ENCODED]
+            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in own], add_special_tokens=False)
+            found.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(own, encoded))
+        for at in range(0, len(letters), _ENCODED):
+            own = letters[at : at + _ENCODED]
+            # ASCII letters are written as themselves.
+            written = [p.decode() if p.isascii() else p.decode("latin-1").translate(_WRITTEN) for p in own]
+            encoded = self.merges.encode(" ".join(written), add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            stops = 4 * np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(own)))
+            found.update((piece, ids[begin:stop]) for piece, begin, stop in zip(own, [0, *stops.tolist()], stops.tolist()))
         return [found[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -104,11 +104,11 @@ class PieceMemory:
         distinct, places, counts = split_pieces(texts)
         if self.size > REMEMBERED_BYTES:
             self.known, self.size = {}, 0
-        new = [p for p in distinct if p not in self.known]
-        for piece, ids in zip(new, self.encode(new)):
-            self.known[piece] = ids
-            self.size += len(piece) + len(ids) + _ENTRY_BYTES
-        found = [self.known[p] for p in distinct]
+        found = list(map(self.known.get, distinct))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, self.encode([distinct[k] for k in new])):
+            found[k] = self.known[distinct[k]] = ids
+            self.size += len(distinct[k]) + len(ids) + _ENTRY_BYTES
         every = np.frombuffer(b"".join(found), "<u4")
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         own = lengths[places]
