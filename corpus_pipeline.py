@@ -4,7 +4,7 @@
 all that the step before it kept and returns documents with the columns it was
 given; the last returns their places in training sequences. ``run`` writes every
 step's result as Parquet below the shared folder and reads it for the next, so a
-lost executor costs one step's tasks at most.
+lost executor costs one step's tasks at most. A result goes once the next is written.
 
 Run it with ``spark-submit corpus_pipeline.py FOLDER OUTPUT``.
 """
@@ -22,7 +22,7 @@ from nightowl.llm.languages import UNKNOWN, identify_languages, train_language_m
 from nightowl.llm.near_duplicates import near_duplicate_groups
 from nightowl.llm.packing import pack_documents
 from nightowl.llm.repeats import remove_repeated_passages
-from nightowl.session import fresh_dir, get_session
+from nightowl.session import fresh_dir, get_session, scratch_tables
 from nightowl.sources.tables import read_table
 
 
@@ -73,12 +73,20 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; the packed result."""
-    docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        written = fresh_dir(spark, "corpus")
-        stage(spark, docs, folder).write.parquet(written)
-        docs = spark.read.parquet(written)
-    return docs
+    written = fresh_dir(spark, "corpus")
+    _write_stages(spark, read_table(spark, folder, "documents"), folder, [stage for _, stage in STAGES], written)
+    return spark.read.parquet(written)
+
+
+def _write_stages(spark: SparkSession, docs: DataFrame, folder: str, stages: list, written: str) -> None:
+    """Write what the last of ``stages`` returns; what the others wrote is removed as soon as it was read."""
+    *before, last = stages
+    with scratch_tables(spark):
+        if before:
+            between = fresh_dir(spark, "corpus")
+            _write_stages(spark, docs, folder, before, between)
+            docs = spark.read.parquet(between)
+        last(spark, docs, folder).write.parquet(written)
 
 
 if __name__ == "__main__":

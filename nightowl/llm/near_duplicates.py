@@ -29,13 +29,15 @@ from pyspark.sql import Window
 
 from nightowl.llm.text_arrays import mix, row_chunks, word_runs, words_of_texts
 from nightowl.operators.graph import connected_components, join_by_node
-from nightowl.session import stored
+from nightowl.session import fresh_dir, scratch_tables, stored
 
 SHINGLE_WORDS = 5
 # 30 bands of 6 slots bring a pair of likeness 0.8 together with probability 0.9999.
 BANDS, BAND_SLOTS = 30, 6
 # Shingles of the documents that are compared in one task; a document counts for some more.
 POOL_SIZE, DOCUMENT_SIZE = 250_000, 200
+# Bits of one bitmap that Spark builds, bits for each document in a set of them, and the most bitmaps for a set (32 MB).
+_BITMAP_BITS, _BITS_EACH, _MOST_BITMAPS = 1 << 15, 32, 1 << 13
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,8 +105,17 @@ def _signed(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, "doc_id bigint, set_a bigint, set_b bigint, bands array<bigint>")
 
 
-def _shingle_sets(docs: DataFrame, words_each: int) -> DataFrame:
-    """``doc_id`` with its shingles (32 bits of each id suffice within a pair) and weights."""
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
+    """``doc_id`` with its shingles (32 bits of each id suffice within a pair) and
+    weights, for the documents in ``wanted`` and few others.
+
+    Documents are looked up in a broadcast bitmap of hashed ids, so no text is shuffled.
+    """
+    parts = min(max(-(-_BITS_EACH * wanted.count() // _BITMAP_BITS), 1), _MOST_BITMAPS)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(parts * _BITMAP_BITS))
+    number, bit = F.floor(place / _BITMAP_BITS).alias("number"), place % _BITMAP_BITS
+    bitmaps = wanted.groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +127,9 @@ def _shingle_sets(docs: DataFrame, words_each: int) -> DataFrame:
                 arrays.append(pa.ListArray.from_arrays(stops, pa.array(weights.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "ids", "weights"])
 
-    return docs.mapInArrow(sets, "doc_id bigint, ids array<int>, weights array<int>")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = docs.select("*", number).join(F.broadcast(bitmaps), "number").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id bigint, ids array<int>, weights array<int>")
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -298,15 +311,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, words_each:
     """
     signed = stored(_signed(docs, words_each))
     owners = stored(signed.where("doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("owner")))
-    # Bands of one document per distinct shingle set.
-    owned = signed.join(owners, (signed.doc_id == owners.owner) & (signed.set_a == owners.set_a) & (signed.set_b == owners.set_b), "left_semi")
-    bands = owned.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).distinct()
-    several = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(bands.join(several, "band"))
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi")
-    links = _links(members, stored(_shingle_sets(texts, words_each)), similarity)
+    written = fresh_dir(docs.sparkSession, "groups")
+    with scratch_tables(docs.sparkSession):
+        # Bands of one document per distinct shingle set.
+        owned = signed.join(owners, (signed.doc_id == owners.owner) & (signed.set_a == owners.set_a) & (signed.set_b == owners.set_b), "left_semi")
+        bands = owned.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).distinct()
+        several = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        members = stored(bands.join(several, "band"))
+        wanted = members.select(F.col("doc").alias("doc_id")).distinct()
+        links = _links(members, stored(_shingle_sets(docs, wanted, words_each)), similarity)
+        connected_components(links).select(F.col("node").alias("owner"), "component").write.parquet(written)
+    groups = docs.sparkSession.read.schema("owner bigint, component bigint").parquet(written)
     named = signed.select("doc_id", "set_a", "set_b").join(owners, ["set_a", "set_b"], "left")
-    groups = connected_components(links).select(F.col("node").alias("owner"), "component")
     named = named.join(groups, "owner", "left").withColumn("owner", F.coalesce("component", "owner"))
     return named.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("owner")).alias("group_id"))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nightowl.llm.contamination import common_subsequence, find_leaks
 from nightowl.llm.fingerprints import kept_hashes, kept_positions, likeness, winnow
 from nightowl.llm.fluency import score_fluency
@@ -22,6 +23,7 @@ from nightowl.llm.near_duplicates import links_in_pool, near_duplicate_groups, p
 from nightowl.llm.packing import pack_documents, plan_sequences
 from nightowl.llm.repeats import _in_ordered_blocks, remove_repeated_passages
 from nightowl.llm.text_arrays import word_fingerprints, words_of_texts
+from nightowl.session import shared_dir
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "sö") for b in ("na", "pi", "do", "s", "x", "vem")]
 
@@ -79,6 +81,30 @@ def test_near_duplicates(docs):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9, 10: 10, 11: 11}
 
 
+def test_near_duplicates_leave_only_tables_that_the_result_reads(spark, docs):
+    folder = shared_dir(spark).removeprefix("file://")
+    before = set(os.listdir(folder))
+    groups = near_duplicate_groups(docs)
+    assert len([x for x in set(os.listdir(folder)) - before if x.startswith(("stored", "groups"))]) == 3
+    assert groups.count() == 11
+
+
+def test_corpus_steps_keep_one_result(spark, docs, monkeypatch):
+    folder, seen = shared_dir(spark).removeprefix("file://"), []
+    before = set(os.listdir(folder))
+
+    def stage(spark, docs, _):
+        seen.append(len([x for x in set(os.listdir(folder)) - before if x.startswith("corpus")]))
+        return docs.withColumn("n_words", F.col("n_words") + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", stage), ("two", stage), ("three", stage), ("four", stage)])
+    assert {r.n_words for r in corpus_pipeline.run(spark, "").collect()} == {4}
+    # Each step finds the result before it and no older one.
+    assert seen == [0, 1, 1, 1]
+    assert len([x for x in set(os.listdir(folder)) - before if x.startswith("corpus")]) == 1
+
+
 def test_near_duplicates_among_texts_that_quote_one_passage(spark):
     passage = prose(20, 60).split()
     texts = {}
