@@ -27,6 +27,8 @@ from nightowl.session import shared_dir
 
 # Pieces that are encoded at once.
 _ENCODED = 2000
+# Bytes of text that are cut into pieces at once.
+_PART_BYTES = 1 << 19
 _WRITTEN = dict(enumerate(byte_symbols()))
 
 
@@ -86,7 +88,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
         tokens = _TOKENIZERS.get(tokenizer_path) or _TOKENIZERS.setdefault(tokenizer_path, WordEndTokenizer(tokenizer_path))
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in row_chunks(batch, "text"):
+            for part in row_chunks(batch, "text", _PART_BYTES):
                 rows, piece, start, length, crc, ids = [], [], [], [], [], []
                 every, ends = tokens.encode(part.column("text"))
                 for row, own_ids in enumerate(np.split(every, ends[:-1])):

@@ -37,6 +37,8 @@ GRAM = 26
 # Low bits of a run's identifier that tell its bytes; the bits above tell its q-gram.
 RUN_BITS = np.uint64(36)
 _NO_ID = np.iinfo(np.int64).max
+# Bytes of text whose strings are looked at at once; their arrays take about 80 times as much.
+_PART_BYTES = 1 << 18
 
 
 def _joined(ids: np.ndarray, offset: int) -> np.ndarray:
@@ -171,6 +173,21 @@ def _among(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, ids), len(known) - 1)] == ids
 
 
+def _repeated(ids: np.ndarray, rows: np.ndarray, docs: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each id is one of the ``known`` or also stands in a smaller document.
+
+    ``docs`` has the document of every row; ids come by growing document. A
+    sixteenth of them is looked at at a time, as sorting takes several times their size.
+    """
+    found, part = np.zeros(len(ids), bool), (ids >> np.uint64(60)).astype(np.uint8)
+    for k in range(16):
+        at = np.flatnonzero(part == k)
+        own, holders = ids[at], docs[rows[at]]
+        _, first, back = np.unique(own, return_index=True, return_inverse=True)
+        found[at] = _among(own, known) | (holders[first][back] < holders)
+    return found
+
+
 def _in_ordered_blocks(docs: DataFrame, count: int) -> DataFrame:
     """``docs`` with a ``block``, shuffled by it once. Every document of a block has a
     smaller ``doc_id`` than those of later blocks, and blocks hold about equally much text."""
@@ -199,7 +216,7 @@ def _in_ordered_blocks(docs: DataFrame, count: int) -> DataFrame:
 
 def _parts(block: pa.Table, length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Runs]]:
     for batch in _ordered(block).combine_chunks().to_batches():
-        for part in row_chunks(batch, "text", 1 << 20):
+        for part in row_chunks(batch, "text", _PART_BYTES):
             data, ends = text_bytes(part.column("text"))
             yield part, data, ends, find_runs(data, ends, length)
 
@@ -249,56 +266,46 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, keep_text: bool
 
     def cut(block: pa.Table, told: pa.Table) -> pa.Table:
         answers = _Answers(told)
-        # Smallest documents inside this block, by run and by string of mixed runs.
-        seen, seen_docs, parts = [], [], []
-        for part, data, ends, runs in _parts(block, length):
-            own = _doc_ids(part)
+        # All runs, and all strings of mixed runs; a text's places and a block's rows fit 32 bits.
+        seen, seen_rows, docs_of_rows, parts, count_before = [], [], [], [], 0
+        for part, _, ends, runs in _parts(block, length):
             starts, rows = _mixed_strings(runs, answers)
             whole = ~_among(runs.ids, answers.mixed)
-            ids = np.concatenate([runs.ids[whole], runs.strings[starts]])
-            begin = np.concatenate([runs.first[whole], starts])
-            stop = np.concatenate([runs.last[whole], starts]) + length
-            holder = own[np.concatenate([runs.row[whole], rows])]
-            seen.append(ids)
-            seen_docs.append(holder)
+            seen.append(np.concatenate([runs.ids[whole], runs.strings[starts]]))
+            seen_rows.append((np.concatenate([runs.row[whole], rows]) + count_before).astype(np.int32))
+            begin = np.concatenate([runs.first[whole], starts]).astype(np.int32)
+            stop = (np.concatenate([runs.last[whole], starts]) + length).astype(np.int32)
             parts.append((part, ends, begin, stop))
+            docs_of_rows.append(_doc_ids(part))
+            count_before += part.num_rows
         if not parts:
-            return schema_table([], [])
-        ids, holders = np.concatenate(seen), np.concatenate(seen_docs)
-        _, at, back = np.unique(ids, return_index=True, return_inverse=True)
-        repeated = _among(ids, answers.repeated) | (holders[at][back] < holders)
-        done, columns, start = [], [], 0
+            return pa.table([pa.array([]) for _ in schema.names], names=schema.names)
+        repeated = _repeated(*(np.concatenate(x) for x in (seen, seen_rows, docs_of_rows)), answers.repeated)
+        del seen, seen_rows
+        done, start = [], 0
         for part, ends, begin, stop in parts:
             gone = repeated[start : start + len(begin)]
             start += len(begin)
-            data, _ = text_bytes(part.column("text"))
-            depth = np.bincount(begin[gone], minlength=len(data) + 1) - np.bincount(stop[gone], minlength=len(data) + 1)
-            removed = np.cumsum(depth[:-1]) > 0
-            begins = np.concatenate([[0], ends[:-1]])
-            kept = []
-            for a, b in zip(begins.tolist(), ends.tolist()):
-                here = removed[a:b]
-                left = data[a:b][~here].tobytes()
-                spans = int(np.count_nonzero(here[1:] & ~here[:-1]) + (b > a and here[0]))
-                kept.append((left, b - a, b - a - len(left), spans, hashlib.sha256(left).hexdigest()))
-            done.append(part)
-            columns.append(kept)
-        return schema_table(done, columns)
-
-    def schema_table(parts: list[pa.RecordBatch], results: list[list[tuple]]) -> pa.Table:
-        rows = [r for part in results for r in part]
-        source = pa.Table.from_batches(parts) if parts else None
-        arrays = []
-        for name in schema.names:
-            if name in more:
-                kind = pa.string() if name == "kept_sha256" else pa.int64()
-                arrays.append(pa.array([r[1 + more.index(name)] for r in rows], kind))
-            elif name == "text":
-                nulls = source.column("text").is_null().to_pylist() if source else []
-                arrays.append(pa.array([None if n else r[0].decode("utf-8", "ignore") for n, r in zip(nulls, rows)], pa.string()))
-            else:
-                arrays.append(source.column(name) if source else pa.array([]))
-        return pa.table(arrays, names=schema.names)
+            done.append(without(part, ends, begin[gone], stop[gone]))
+        return pa.Table.from_batches(done)
+
+    def without(part: pa.RecordBatch, ends: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+        """The rows of ``part`` once the bytes from each ``begin`` to its ``stop`` are cut."""
+        data, _ = text_bytes(part.column("text"))
+        depth = np.bincount(begin, minlength=len(data) + 1) - np.bincount(stop, minlength=len(data) + 1)
+        removed = np.cumsum(depth[:-1]) > 0
+        kept, facts = [], []
+        for a, b, null in zip([0, *ends[:-1].tolist()], ends.tolist(), part.column("text").is_null().to_pylist()):
+            here = removed[a:b]
+            left = data[a:b][~here].tobytes()
+            spans = int(np.count_nonzero(here[1:] & ~here[:-1]) + (b > a and here[0]))
+            facts.append((b - a, b - a - len(left), spans, hashlib.sha256(left).hexdigest()))
+            if keep_text:
+                kept.append(None if null else left.decode("utf-8", "ignore"))
+        columns = {name: pa.array(x, pa.string() if name == "kept_sha256" else pa.int64()) for name, x in zip(more, zip(*facts))}
+        if keep_text:
+            columns["text"] = pa.array(kept, pa.string())
+        return pa.RecordBatch.from_arrays([columns[n] if n in columns else part.column(n) for n in schema.names], names=schema.names)
 
     asked = "block int, bucket int, ids array<bigint>, several array<bigint>"
     told = "block int, repeated array<bigint>, mixed array<bigint>"

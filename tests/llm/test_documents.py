@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -21,7 +22,7 @@ from nightowl.llm.languages import identify_languages, train_language_model
 from nightowl.llm.licenses import scan_licenses
 from nightowl.llm.near_duplicates import links_in_pool, near_duplicate_groups, probability_jaccard
 from nightowl.llm.packing import pack_documents, plan_sequences
-from nightowl.llm.repeats import _in_ordered_blocks, remove_repeated_passages
+from nightowl.llm.repeats import _in_ordered_blocks, _repeated, remove_repeated_passages
 from nightowl.llm.text_arrays import word_fingerprints, words_of_texts
 from nightowl.session import shared_dir
 
@@ -330,3 +331,19 @@ def test_blocks_of_passages_follow_document_ids(spark):
     assert 7 <= len(blocks) <= 9
     assert all(a["last"] < b["first"] for a, b in zip(blocks, blocks[1:]))
     assert max(b["size"] for b in blocks) < 2 * 220000 / 8
+
+
+def test_repeated_strings_are_found_in_little_memory():
+    random = np.random.default_rng(3)
+    ids = random.integers(0, 100_000, 300_000, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rows = np.sort(random.integers(0, 900, len(ids))).astype(np.int32)
+    docs = np.arange(900) // 2  # two rows have the same document
+    known = np.sort(ids[:50])
+    tracemalloc.start()
+    found = _repeated(ids, rows, docs, known)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    first: dict[int, int] = {}
+    told = set(known.tolist())
+    assert found.tolist() == [i in told or first.setdefault(i, d) < d for i, d in zip(ids.tolist(), docs[rows].tolist())]
+    assert most < 2 * ids.nbytes
