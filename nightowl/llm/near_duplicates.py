@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from nightowl.llm.text_arrays import mix, row_chunks, word_runs, words_of_texts
-from nightowl.operators.graph import connected_components, join_by_node
+from nightowl.operators.graph import both_ways, connected_components, join_by_node
 from nightowl.session import fresh_dir, scratch_tables, stored
 
 SHINGLE_WORDS = 5
@@ -167,8 +167,7 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     for _ in range(2):
         ends = links.join(labels, "doc").join(labels.select(F.col("doc").alias("centre"), F.col("label").alias("least")), "centre")
         ends = ends.where(F.col("label") != F.col("least")).select("label", "least").distinct()
-        both = ends.unionByName(ends.select(F.col("least").alias("label"), F.col("label").alias("least")))
-        told = both.groupBy("label").agg(F.min("least").alias("least"))
+        told = both_ways(ends, "label", "least").groupBy("label").agg(F.min("least").alias("least"))
         labels = stored(labels.join(told, "label", "left").select("doc", F.least("label", "least").alias("label")))
     return labels
 
